@@ -83,9 +83,13 @@ class SchoolWarehouse:
     # -- fact and indicators -------------------------------------------------
     @cached_property
     def fait_notes(self) -> DataFrame:
+        return self.fact_with(self.dim_temps, self.dim_type_evaluation)
+
+    def fact_with(self, dim_temps: DataFrame, dim_type_evaluation: DataFrame) -> DataFrame:
+        """The fact keyed against given (for example, published) date and type dimensions."""
         s = self.sources
         return star.build_fait_notes(
-            s.note, s.etudiant, s.classe, s.matiere, self.dim_temps, self.dim_type_evaluation
+            s.note, s.etudiant, s.classe, s.matiere, dim_temps, dim_type_evaluation
         )
 
     def agg_moyenne_par_matiere(self, fact: DataFrame | None = None) -> DataFrame:
@@ -245,7 +249,7 @@ def refresh_warehouse(
     if gate_dimensions and allowed:
         dimensions()
     if allowed:
-        fact = publish("fait_notes", wh.fait_notes)
+        fact = publish("fait_notes", wh.fact_with(store.read("dim_temps"), store.read("dim_type_evaluation")))
         publish("agg_moyenne_par_matiere", wh.agg_moyenne_par_matiere(fact))
         publish("agg_moyenne_par_etudiant", wh.agg_moyenne_par_etudiant(fact))
     return _counts_frame(wh.spark, rows, "table_cible string, nb_lignes bigint")
