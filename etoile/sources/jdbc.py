@@ -50,9 +50,10 @@ def jdbc_partitioned_scan(
     bounds = jdbc_query_scan(
         spark, url, f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}", properties
     ).first()
-    if bounds is None or bounds["lo"] is None:
+    # Read by position: databases differ in the case they give unquoted aliases.
+    if bounds is None or bounds[0] is None:
         return jdbc_table_scan(spark, url, table, properties, fetch_size)
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    lo, hi = int(bounds[0]), int(bounds[1])
     partitions = max(1, min(max_partitions, hi - lo + 1))
     opts = _options(url, properties, fetch_size)
     return (
