@@ -102,28 +102,47 @@ def predict_student_failure(
     return score_failure_risk(model, latest_half_year(features))
 
 
-def grade_baseline(graded_rows: DataFrame, shrinkage: float = 5.0) -> tuple[float, DataFrame, DataFrame]:
+def _shrunk_effects(residuals: DataFrame, key: str, out: str, noise: float) -> DataFrame:
+    """Per-group mean residual shrunk by its estimated reliability.
+
+    With ``noise`` the variance of one grade around its group's true effect,
+    the spread of the true effects is estimated as
+    ``tau2 = max(0, var(group means) - mean(noise / n))`` and each group mean
+    is multiplied by ``tau2 / (tau2 + noise / n)`` (empirical Bayes): groups
+    with few grades, or effects that are mostly noise, stay near zero.
+    """
+    groups = residuals.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.avg("_r").alias("_m"))
+    spread = groups.agg(F.var_pop("_m").alias("v"), F.avg(F.lit(noise) / F.col("_n")).alias("e")).first()
+    tau2 = max(0.0, (spread["v"] or 0.0) - (spread["e"] or 0.0))
+    factor = F.lit(tau2) / (F.lit(tau2) + F.lit(noise) / F.col("_n")) if tau2 > 0 else F.lit(0.0)
+    return groups.select(key, (F.col("_m") * factor).alias(out))
+
+
+def grade_baseline(graded_rows: DataFrame) -> tuple[float, DataFrame, DataFrame]:
     """Additive baseline ``mean + subject effect + student effect``.
 
-    Each effect is the shrunk mean residual (sum / (n + shrinkage)), so groups
-    with few grades stay close to the overall mean.  Returns the overall mean
-    (one scalar) and the two effect tables.
+    Effects are shrunk mean residuals (see :func:`_shrunk_effects`).  Returns
+    the overall mean (one scalar) and the two effect tables.
     """
-    mu = graded_rows.agg(F.avg("note")).first()[0]
-    mu = float(mu) if mu is not None else 0.0
-    subject = graded_rows.groupBy("id_DimMatiere_FK").agg(
-        (F.sum(F.col("note") - mu) / (F.count(F.lit(1)) + shrinkage)).alias("_b_m")
+    overall = graded_rows.agg(F.avg("note").alias("mu"), F.var_pop("note").alias("v")).first()
+    mu = float(overall["mu"]) if overall["mu"] is not None else 0.0
+    noise = float(overall["v"] or 0.0)
+    subject = _shrunk_effects(
+        graded_rows.select("id_DimMatiere_FK", (F.col("note") - mu).alias("_r")), "id_DimMatiere_FK", "_b_m", noise
     )
     with_subject = graded_rows.join(subject, "id_DimMatiere_FK")
-    student = with_subject.groupBy("id_DimEtudiant_FK").agg(
-        (F.sum(F.col("note") - mu - F.col("_b_m")) / (F.count(F.lit(1)) + shrinkage)).alias("_b_s")
+    student = _shrunk_effects(
+        with_subject.select("id_DimEtudiant_FK", (F.col("note") - mu - F.col("_b_m")).alias("_r")),
+        "id_DimEtudiant_FK",
+        "_b_s",
+        noise,
     )
     return mu, subject, student
 
 
-def impute_missing_grades(fact: DataFrame, shrinkage: float = 5.0) -> DataFrame:
+def impute_missing_grades(fact: DataFrame) -> DataFrame:
     """An estimated grade for every fact row whose grade is NULL."""
-    mu, subject, student = grade_baseline(graded(fact), shrinkage)
+    mu, subject, student = grade_baseline(graded(fact))
     missing = fact.where(F.col("note").isNull())
     est = F.lit(mu) + F.coalesce(F.col("_b_m"), F.lit(0.0)) + F.coalesce(F.col("_b_s"), F.lit(0.0))
     return (
