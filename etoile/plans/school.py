@@ -385,6 +385,12 @@ def incremental_refresh_indicators(spark: SparkSession, source_dir: str) -> Data
     return incremental.refresh_indicators(Sources(spark, source_dir), warehouse_store(spark, source_dir))
 
 
+def grade_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Grades added, changed, deleted and left unchanged by the whole feed."""
+    s = Sources(spark, source_dir)
+    return changes.change_summary(s.note, changes.apply_grade_changes(s.note, s.saisie_note))
+
+
 def late_entry_report(spark: SparkSession, source_dir: str, min_delay_days: float = 1.0) -> DataFrame:
     """Feed events received more than ``min_delay_days`` after entry, with whole days of delay."""
     events = changes.unique_events(Sources(spark, source_dir).saisie_note)
@@ -444,6 +450,16 @@ def fact_class_at_grade_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.class_at_date(rows, wh.student_history, "id_DimEtudiant_FK", "date_evaluation")
 
 
+def agg_moyenne_par_classe_a_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-class indicators where each grade counts for the class the student was in
+    on the assessment date (NULL class when no enrolment period covers it)."""
+    wh = _wh(spark, source_dir)
+    t = F.broadcast(wh.dim_temps.select("id_DimTemps", "date_evaluation"))
+    rows = wh.fait_notes.join(t, F.col("id_DimTemps_Fk") == F.col("id_DimTemps"))
+    dated = history.class_at_date(rows, wh.student_history, "id_DimEtudiant_FK", "date_evaluation")
+    return indicators.grade_stats(dated, "id_classe_a_date")
+
+
 def enrollment_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Moves into and out of each class."""
     return history.enrollment_transfers(dim_etudiant_history(spark, source_dir))
