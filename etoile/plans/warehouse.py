@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -113,6 +114,17 @@ class SchoolWarehouse:
         return attr() if callable(attr) else attr
 
 
+def run_concurrently(tasks: dict[str, Callable[[], object]], workers: int = 6) -> dict[str, object]:
+    """Run independent Spark jobs from separate threads; results keyed like ``tasks``.
+
+    Small tables do not fill a cluster on their own, so independent
+    publications share it.  The first failure is raised after all finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _counts_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A small job report (one row per table written) as a DataFrame."""
     return spark.createDataFrame(rows, schema)
@@ -157,9 +169,13 @@ def load_dimensions(wh: SchoolWarehouse, store: TableStore) -> DataFrame:
     Returns (table_cible, nb_extraites, nb_stockees) per dimension.  The
     profile is counted during the writes and never blocks the load.
     """
+    dims = wh.dimensions()
+    done = run_concurrently(
+        {name: (lambda n=name, d=df: publish_profiled(store, n, d)) for name, df in dims.items()}
+    )
     rows, profile = [], []
-    for name, df in wh.dimensions().items():
-        written, stored, prof = publish_profiled(store, name, df)
+    for name in dims:
+        written, stored, prof = done[name]
         rows.append((name, written, stored))
         profile += prof
     store.publish(PROFILE_TABLE, _counts_frame(wh.spark, profile, PROFILE_SCHEMA))
@@ -201,11 +217,12 @@ def run_fact_load(wh: SchoolWarehouse, store: TableStore) -> DataFrame:
     store.publish("fait_notes", wh.fait_notes)
     fact = store.read("fait_notes")
     rows.append(("fait_notes", fact.count()))
-    for name, df in (
-        ("agg_moyenne_par_matiere", wh.agg_moyenne_par_matiere(fact)),
-        ("agg_moyenne_par_etudiant", wh.agg_moyenne_par_etudiant(fact)),
-    ):
-        store.publish(name, df)
+    indicators_of_fact = {
+        "agg_moyenne_par_matiere": wh.agg_moyenne_par_matiere(fact),
+        "agg_moyenne_par_etudiant": wh.agg_moyenne_par_etudiant(fact),
+    }
+    run_concurrently({name: (lambda n=name, d=df: store.publish(n, d)) for name, df in indicators_of_fact.items()})
+    for name in indicators_of_fact:
         rows.append((name, store.stored_count(name)))
     return _counts_frame(wh.spark, rows, "table_cible string, nb_lignes bigint")
 
@@ -233,9 +250,13 @@ def refresh_warehouse(
         return stored
 
     def dimensions() -> None:
+        dims = wh.dimensions()
+        done = run_concurrently(
+            {name: (lambda n=name, d=df: publish_profiled(store, n, d, before_swap)) for name, df in dims.items()}
+        )
         profile = []
-        for name, df in wh.dimensions().items():
-            _, stored, prof = publish_profiled(store, name, df, before_swap)
+        for name in dims:
+            _, stored, prof = done[name]
             rows.append((name, stored))
             profile += prof
         store.publish(PROFILE_TABLE, _counts_frame(wh.spark, profile, PROFILE_SCHEMA), before_swap)
@@ -250,8 +271,18 @@ def refresh_warehouse(
         dimensions()
     if allowed:
         fact = publish("fait_notes", wh.fact_with(store.read("dim_temps"), store.read("dim_type_evaluation")))
-        publish("agg_moyenne_par_matiere", wh.agg_moyenne_par_matiere(fact))
-        publish("agg_moyenne_par_etudiant", wh.agg_moyenne_par_etudiant(fact))
+        run_concurrently(
+            {
+                "agg_moyenne_par_matiere": lambda: store.publish(
+                    "agg_moyenne_par_matiere", wh.agg_moyenne_par_matiere(fact), before_swap=before_swap
+                ),
+                "agg_moyenne_par_etudiant": lambda: store.publish(
+                    "agg_moyenne_par_etudiant", wh.agg_moyenne_par_etudiant(fact), before_swap=before_swap
+                ),
+            }
+        )
+        for name in ("agg_moyenne_par_matiere", "agg_moyenne_par_etudiant"):
+            rows.append((name, store.stored_count(name)))
     return _counts_frame(wh.spark, rows, "table_cible string, nb_lignes bigint")
 
 
