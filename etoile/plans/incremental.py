@@ -1,18 +1,26 @@
 """Incremental refresh of the per-subject indicators from the grade-entry feed.
 
-State kept in the table store, beside the refreshed table:
-
-* ``saisie_note_decisions`` -- one deciding event per grade seen so far;
-* ``saisie_note_hwm`` -- the highest ``recu_le`` consumed (the high-water mark).
-
-A run reads only events received after the mark, reduces them to deciding
-events and merges them into the stored decisions.  The merge is a ``max``
-over (saisi_le, id_evenement), which is associative, commutative and
-idempotent: any split of the feed, in any number of runs, and any replay of
-events already applied (after a stop between two writes, say) leads to the
-same decisions as one run over everything.  The indicators are then computed
-from the grades with those decisions applied, exactly as a full rebuild
-would.  The mark is written last, so a run that stops early is simply redone.
+The refresh keeps one table set in the store, published atomically as a whole:
+
+* ``decisions`` -- the deciding event of every grade the feed has touched;
+* ``counts`` -- graded fact rows per (subject, grade value), a table bounded by
+  the number of subjects times the number of distinct grade values;
+* ``hwm`` -- the highest ``recu_le`` consumed (the high-water mark);
+* ``indicators`` -- the per-subject indicators derived from ``counts``.
+
+A run reads only the events received after the mark and reduces them to
+deciding events.  For each grade whose deciding event changes, it removes the
+fact contribution of the grade's previous version (the previous deciding event,
+or the source row when the feed had not touched the grade before) and adds the
+contribution of the new version, then derives the indicators from the updated
+counts.  Deciding events merge with an associative, commutative and idempotent
+``max``, so any split of the feed gives the same state as one run over it, and
+because the whole set is swapped in at once a stopped run leaves the previous
+state intact and is simply redone.
+
+The first run (or ``rebuild=True``) builds the state from the whole feed.
+The state assumes the source grade, student, class and subject tables stay as
+they were when it was built; rebuild after reloading them.
 """
 
 from __future__ import annotations
@@ -20,41 +28,143 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from etoile.operators import changes, indicators, star
+from etoile.functions.expressions import PASS_MARK, cents, mean_of_cents, percentage
+from etoile.operators import changes, star
+from etoile.operators.indicators import graded
 from etoile.sinks.store import TableStore
 from etoile.sources.tables import Sources
 
-DECISIONS = "saisie_note_decisions"
-HIGH_WATER_MARK = "saisie_note_hwm"
-REFRESHED = "agg_moyenne_par_matiere_incremental"
+STATE = "saisie_note_etat"
+REFRESHED_PART = "indicators"
+_VERSION_COLUMNS = ["id_note", "type_evaluation", "date_evaluation", "valeur", "id_etudiant", "id_matiere"]
+
+
+def fact_contributions(versions: DataFrame, sources: Sources) -> DataFrame:
+    """(id_DimMatiere_FK, note) of the grade versions that are graded fact rows.
+
+    A version is in the fact when its date and type are set and its subject,
+    student (exact id) and that student's class exist; it counts for the
+    indicators when its grade is not NULL.
+    """
+    kept = versions.where(
+        F.col("date_evaluation").isNotNull()
+        & F.col("type_evaluation").isNotNull()
+        & F.col("valeur").isNotNull()
+        & F.col("id_matiere").isNotNull()
+        & F.col("id_etudiant").isNotNull()
+    )
+    subjects = sources.matiere.select("id_matiere")
+    students = star.graded_students(sources.etudiant, sources.classe).select("id_etudiant")
+    return (
+        kept.join(subjects, "id_matiere", "left_semi")
+        .join(students, "id_etudiant", "left_semi")
+        .select(F.col("id_matiere").alias("id_DimMatiere_FK"), F.col("valeur").alias("note"))
+    )
+
+
+def counts_of(contributions: DataFrame, sign: int = 1) -> DataFrame:
+    return contributions.groupBy("id_DimMatiere_FK", "note").agg((F.count(F.lit(1)) * sign).alias("n"))
 
 
-def indicators_from_decisions(sources: Sources, decided: DataFrame, mark: float = 10.0) -> DataFrame:
-    """Per-subject indicators over the grade table with ``decided`` applied."""
+def indicators_from_counts(counts: DataFrame, mark: float = PASS_MARK) -> DataFrame:
+    """Per-subject indicators from (subject, grade value, rows) counts."""
+    rows = counts.where(F.col("n") > 0)
+    sums = rows.groupBy("id_DimMatiere_FK").agg(
+        F.sum("n").alias("nb_notes"),
+        F.sum(cents("note") * F.col("n")).alias("_s"),
+        F.min("note").alias("note_min"),
+        F.max("note").alias("note_max"),
+        F.sum(F.when(F.col("note") >= mark, F.col("n")).otherwise(0)).alias("nb_reussites"),
+    )
+    return sums.select(
+        "id_DimMatiere_FK",
+        F.col("nb_notes").cast("long"),
+        mean_of_cents("_s", "nb_notes").alias("moyenne"),
+        "note_min",
+        "note_max",
+        F.col("nb_reussites").cast("long"),
+        percentage("nb_reussites", "nb_notes").alias("taux_reussite_pct"),
+    )
+
+
+def _publish_state(store: TableStore, decisions: DataFrame, counts: DataFrame, hwm, mark: float) -> None:
+    spark = store.spark
+    store.publish_set(
+        STATE,
+        {
+            "decisions": decisions,
+            "counts": counts,
+            "hwm": spark.createDataFrame([(hwm,)], "recu_le timestamp"),
+            REFRESHED_PART: indicators_from_counts(counts, mark),
+        },
+    )
+
+
+def _build_state(sources: Sources, store: TableStore, feed: DataFrame, mark: float) -> None:
+    hwm = feed.agg(F.max("recu_le")).first()[0]
+    decided = changes.deciding_events(feed)
     grades = changes.apply_decisions(sources.note, decided)
     fact = star.build_fait_notes(grades, sources.etudiant, sources.classe, sources.matiere)
-    return indicators.agg_moyenne_par_matiere(fact, mark)
+    counts = graded(fact).groupBy("id_DimMatiere_FK", "note").agg(F.count(F.lit(1)).alias("n"))
+    _publish_state(store, decided, counts, hwm, mark)
+
+
+def _apply_new_events(sources: Sources, store: TableStore, new: DataFrame, hwm, mark: float) -> None:
+    previous = store.read_part(STATE, "decisions")
+    arriving = changes.deciding_events(new)
+    touched = arriving.select("id_note")
+    before = previous.join(touched, "id_note", "left_semi")
+    after = changes.merge_deciding(before, arriving)
+    old_key = before.select(
+        "id_note", F.col("saisi_le").alias("_old_t"), F.col("id_evenement").alias("_old_e")
+    )
+    compared = after.join(old_key, "id_note", "left")
+    changed = compared.where(
+        F.col("_old_t").isNull()
+        | (F.col("saisi_le") != F.col("_old_t"))
+        | (F.col("id_evenement") != F.col("_old_e"))
+    ).drop("_old_t", "_old_e")
+    changed_ids = changed.select("id_note")
+
+    new_versions = changed.where(F.col("operation") != "DELETE").select(*_VERSION_COLUMNS)
+    old_from_events = (
+        before.join(changed_ids, "id_note", "left_semi")
+        .where(F.col("operation") != "DELETE")
+        .select(*_VERSION_COLUMNS)
+    )
+    first_touch = compared.where(F.col("_old_t").isNull()).select("id_note")
+    old_from_source = (
+        sources.note.select(*_VERSION_COLUMNS).join(first_touch, "id_note", "left_semi").distinct()
+    )
+    delta = counts_of(fact_contributions(new_versions, sources), 1).unionByName(
+        counts_of(fact_contributions(old_from_events.unionByName(old_from_source), sources), -1)
+    )
+    counts = (
+        store.read_part(STATE, "counts")
+        .unionByName(delta)
+        .groupBy("id_DimMatiere_FK", "note")
+        .agg(F.sum("n").alias("n"))
+        .where(F.col("n") != 0)
+    )
+    decisions = previous.join(changed_ids, "id_note", "left_anti").unionByName(changed)
+    _publish_state(store, decisions, counts, hwm, mark)
 
 
 def refresh_indicators(
-    sources: Sources, store: TableStore, feed: DataFrame | None = None, mark: float = 10.0
+    sources: Sources,
+    store: TableStore,
+    feed: DataFrame | None = None,
+    mark: float = PASS_MARK,
+    rebuild: bool = False,
 ) -> DataFrame:
-    """Apply the feed events received since the last run and republish the indicators."""
+    """Apply the feed events received since the last run; return the per-subject indicators."""
     feed = sources.saisie_note if feed is None else feed
-    mark_row = store.read(HIGH_WATER_MARK).first() if store.exists(HIGH_WATER_MARK) else None
-    since = mark_row["recu_le"] if mark_row is not None else None
+    if rebuild or not store.exists(STATE):
+        _build_state(sources, store, feed, mark)
+        return store.read_part(STATE, REFRESHED_PART)
+    since = store.read_part(STATE, "hwm").first()["recu_le"]
     new = feed if since is None else feed.where(F.col("recu_le") > F.lit(since))
-    newest = new.agg(F.max("recu_le").alias("recu_le"))
-    newest_value = newest.first()["recu_le"]
-    if newest_value is None and store.exists(REFRESHED):
-        return store.read(REFRESHED)
-
-    decided = changes.deciding_events(new)
-    if store.exists(DECISIONS):
-        decided = changes.merge_deciding(store.read(DECISIONS), decided)
-    store.publish(DECISIONS, decided)
-    refreshed = indicators_from_decisions(sources, store.read(DECISIONS), mark)
-    store.publish(REFRESHED, refreshed)
-    if newest_value is not None:
-        store.publish(HIGH_WATER_MARK, newest)
-    return store.read(REFRESHED)
+    newest = new.agg(F.max("recu_le")).first()[0]
+    if newest is not None:
+        _apply_new_events(sources, store, new, newest, mark)
+    return store.read_part(STATE, REFRESHED_PART)

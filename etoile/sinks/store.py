@@ -90,6 +90,36 @@ class TableStore:
         df.write.mode("errorifexists").parquet(staging)
         if before_swap is not None:
             before_swap(name)
+        return self._swap_in(name, staging)
+
+    def publish_set(
+        self,
+        name: str,
+        parts: dict[str, DataFrame],
+        before_swap: Callable[[str], None] | None = None,
+    ) -> str:
+        """Publish several DataFrames as one version of ``name``, all or nothing.
+
+        Each part is written under the same staging folder, which is then
+        swapped in with one rename; read a part with :meth:`read_part`.
+        """
+        table_dir = self._table_dir(name)
+        staging = f"{table_dir}/{_STAGING}{uuid.uuid4().hex}"
+        for part, df in parts.items():
+            df.write.mode("errorifexists").parquet(f"{staging}/{part}")
+        if before_swap is not None:
+            before_swap(name)
+        return self._swap_in(name, staging)
+
+    def read_part(self, name: str, part: str) -> DataFrame:
+        """One part of the latest published version of a table set."""
+        path = self.current_path(name)
+        if path is None:
+            raise LookupError(f"table set {name!r} has never been published in {self.root}")
+        return self.spark.read.parquet(f"{path}/{part}")
+
+    def _swap_in(self, name: str, staging: str) -> str:
+        table_dir = self._table_dir(name)
         while True:
             versions = self._versions(name)
             target = f"{table_dir}/{_VERSION}{(versions[-1] if versions else 0) + 1:012d}"

@@ -78,7 +78,42 @@ def test_incremental_refresh_equals_full_recompute(spark, small_dir, cuts):
     result = incremental.refresh_indicators(sources, store, feed)
     expected = duck_for(small_dir).execute(ORACLE_SQL["incremental_refresh_indicators"]).df()
     assert_same_rows(result, expected)
-    version = store.current_path(incremental.REFRESHED)
+    version = store.current_path(incremental.STATE)
     again = incremental.refresh_indicators(sources, store, feed)
-    assert store.current_path(incremental.REFRESHED) == version
+    assert store.current_path(incremental.STATE) == version
     assert_same_rows(again, expected)
+
+
+def test_incremental_refresh_on_odd_rows_in_three_runs(spark, odd_dir):
+    sources = Sources(spark, odd_dir)
+    feed = sources.saisie_note
+    times = sorted(r[0] for r in feed.select("recu_le").distinct().collect())
+    store = TableStore(spark, tempfile.mkdtemp(prefix="incr-odd-"))
+    for q in (0.3, 0.7):
+        upto = times[int(q * (len(times) - 1))]
+        incremental.refresh_indicators(sources, store, feed.where(F.col("recu_le") <= F.lit(upto)))
+    result = incremental.refresh_indicators(sources, store, feed)
+    expected = duck_for(odd_dir).execute(ORACLE_SQL["incremental_refresh_indicators"]).df()
+    assert_same_rows(result, expected)
+
+
+def test_stopped_incremental_run_is_redone(spark, small_dir):
+    sources = Sources(spark, small_dir)
+    feed = sources.saisie_note
+    times = sorted(r[0] for r in feed.select("recu_le").distinct().collect())
+    store = TableStore(spark, tempfile.mkdtemp(prefix="incr-stop-"))
+    incremental.refresh_indicators(sources, store, feed.where(F.col("recu_le") <= F.lit(times[len(times) // 2])))
+    kept = store.current_path(incremental.STATE)
+    original = store.publish_set
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the swap")
+
+    store.publish_set = stop
+    with pytest.raises(RuntimeError):
+        incremental.refresh_indicators(sources, store, feed)
+    store.publish_set = original
+    assert store.current_path(incremental.STATE) == kept
+    result = incremental.refresh_indicators(sources, store, feed)
+    expected = duck_for(small_dir).execute(ORACLE_SQL["incremental_refresh_indicators"]).df()
+    assert_same_rows(result, expected)
