@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from etoile.session import ensure_checkpoint_dir
+from etoile.session import reliable_checkpoint
 
 
 def propagate_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
@@ -22,18 +22,17 @@ def propagate_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     their own; ``edges``: (src, dst), read in both directions.  A component
     without any seed keeps NULL.  Returns (node, label).
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     )
-    both = both.checkpoint(eager=True)
-    labels = nodes.groupBy("node").agg(F.min("seed").alias("label")).checkpoint(eager=True)
+    both = reliable_checkpoint(both)
+    labels = reliable_checkpoint(nodes.groupBy("node").agg(F.min("seed").alias("label")))
     for _ in range(max_rounds):
         incoming = both.join(labels, both["src"] == labels["node"]).select(
             F.col("dst").alias("node"), F.col("label")
         )
         updated = labels.unionByName(incoming).groupBy("node").agg(F.min("label").alias("label"))
-        updated = updated.checkpoint(eager=True)
+        updated = reliable_checkpoint(updated)
         changed = (
             updated.alias("n")
             .join(labels.alias("o"), "node")

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from etoile.session import ensure_checkpoint_dir
+from etoile.session import reliable_checkpoint
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -45,10 +45,9 @@ def sequential_key(
 
     The sort is distributed; only one small row per partition is broadcast.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     order = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order_by]
     tagged = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id())
-    tagged = tagged.checkpoint(eager=True)
+    tagged = reliable_checkpoint(tagged)
     part = F.shiftright(F.col("_row_id"), _POSITION_BITS)
     pos = F.col("_row_id").bitwiseAND((1 << _POSITION_BITS) - 1)
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))

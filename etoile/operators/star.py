@@ -25,17 +25,6 @@ from pyspark.sql import functions as F
 from etoile.functions.expressions import semester
 from etoile.operators.keys import dense_key, sequential_key
 
-FACT_COLUMNS = [
-    "id_fait",
-    "note",
-    "credit",
-    "id_DimTemps_Fk",
-    "id_DimTypeEvaluation_FK",
-    "id_DimEtudiant_FK",
-    "id_DimMatiere_FK",
-    "id_DimClasse_FK",
-]
-
 FACT_SCHEMA_DDL = (
     "id_fait bigint, note double, credit int, id_DimTemps_Fk int, id_DimTypeEvaluation_FK int, "
     "id_DimEtudiant_FK string, id_DimMatiere_FK bigint, id_DimClasse_FK bigint"

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
@@ -60,3 +62,20 @@ def test_normalisations(spark):
     df = spark.createDataFrame([(" devoir", " Insert", "f"), ("DEVOIR", "update ", "M "), (None, "x", "?")], "t string, o string, s string")
     got = df.select(X.normalized_type("t"), X.normalized_operation("o"), X.normalized_sex("s")).collect()
     assert [tuple(r) for r in got] == [("devoir", "INSERT", "F"), ("devoir", "UPDATE", "M"), (None, "X", None)]
+
+
+def _half_away(num: int, den: int, decimals: int) -> float:
+    """Reference rounding with exact fractions."""
+    scaled = Fraction(num, den) * 10**decimals
+    q = int(abs(scaled) + Fraction(1, 2))
+    return (q if scaled >= 0 else -q) / 10**decimals
+
+
+def test_rounded_ratio_matches_exact_fractions(spark):
+    rnd = random.Random(17)
+    rows = [(rnd.randrange(-10**12, 10**12), rnd.randrange(1, 10**6)) for _ in range(3000)]
+    rows += [(2 * k + 1, 200) for k in range(-50, 50)]  # exact ties at the third decimal
+    df = spark.createDataFrame(rows, "n long, d long")
+    for decimals in (1, 2, 4):
+        got = [r[0] for r in df.select(X.rounded_ratio("n", "d", decimals)).collect()]
+        assert got == [_half_away(n, d, decimals) for n, d in rows]

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from etoile.operators import quality
 from etoile.plans import warehouse
 from etoile.plans.warehouse import SchoolWarehouse
 from etoile.sinks.store import TableStore
@@ -100,8 +101,10 @@ def test_dimension_load_reports_counts_and_profile(spark, small_dir):
     report = {r.table_cible: (r.nb_extraites, r.nb_stockees) for r in warehouse.load_dimensions(SchoolWarehouse(Sources(spark, small_dir)), store).collect()}
     assert set(report) == set(warehouse.DIMENSIONS)
     assert all(a == b for a, b in report.values())
-    profile = {(r.table_cible, r.colonne) for r in store.read("null_profile").collect()}
-    assert ("dim_temps", "date_evaluation") in profile or report["dim_temps"][0] > 0
+    counted = {tuple(r) for r in store.read("null_profile").collect()}
+    recomputed = quality.null_profile({name: store.read(name) for name in warehouse.DIMENSIONS})
+    assert counted == {tuple(r) for r in recomputed.collect()}
+    assert ("dim_temps", "date_evaluation") in {(t, c) for t, c, *_ in counted}
 
 
 def test_migrate_table_round_trip(spark, small_dir):
@@ -112,3 +115,14 @@ def test_migrate_table_round_trip(spark, small_dir):
     assert row.nb_colonnes_null >= 1  # one track (filiere) is NULL
     docs = store.read("classes").collect()
     assert any('"filiere":null' in r.document for r in docs)
+
+
+def test_publish_counted_reports_written_and_stored_rows(spark):
+    store = fresh_store(spark)
+    assert store.publish_counted("t", spark.range(42).where("id % 2 = 0")) == (21, 21)
+
+
+def test_lookup_by_key(spark):
+    store = fresh_store(spark)
+    store.publish("r", spark.createDataFrame([("a", 1), ("b", 2)], "_id string, v long"))
+    assert [r.v for r in store.lookup("r", "_id", "b").collect()] == [2]
