@@ -18,10 +18,23 @@ from etoile.operators.indicators import graded
 from etoile.operators.keys import sequential_key
 
 
-def rank_within(df: DataFrame, group: str, value: str, rank: str = "rang", descending: bool = True) -> DataFrame:
-    """Add ``rank`` = 1 + rows of the same ``group`` with a strictly better ``value``."""
+def rank_within(
+    df: DataFrame,
+    group: str,
+    value: str,
+    rank: str = "rang",
+    descending: bool = True,
+    tiebreak: list[str] | None = None,
+) -> DataFrame:
+    """Add ``rank`` = 1 + rows of the same ``group`` with a strictly better ``value``.
+
+    ``tiebreak`` columns only order rows inside a block of equal values, so
+    that a very large tie block can still be spread over several sort ranges;
+    they do not change any rank.
+    """
     direction = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    numbered = sequential_key(df, [F.col(group).asc_nulls_last(), direction], "_seq")
+    order = [F.col(group).asc_nulls_last(), direction, *[F.col(c).asc_nulls_last() for c in tiebreak or []]]
+    numbered = sequential_key(df, order, "_seq")
     group_start = numbered.groupBy(group).agg(F.min("_seq").alias("_g0"))
     tie_start = numbered.groupBy(group, value).agg(F.min("_seq").alias("_t0"))
     starts = tie_start.join(group_start, group, "inner").select(
@@ -47,7 +60,9 @@ def student_means_by_class(fact: DataFrame) -> DataFrame:
 
 def class_student_ranking(fact: DataFrame) -> DataFrame:
     """Students of each class ranked by exact mean, best first, ties sharing a rank."""
-    ranked = rank_within(student_means_by_class(fact), "id_DimClasse_FK", "_exact", "rang")
+    ranked = rank_within(
+        student_means_by_class(fact), "id_DimClasse_FK", "_exact", "rang", tiebreak=["id_DimEtudiant_FK"]
+    )
     return ranked.select("id_DimClasse_FK", "id_DimEtudiant_FK", "moyenne", "rang")
 
 

@@ -44,6 +44,8 @@ def test_rank_within_matches_sql_rank(spark):
     df = spark.createDataFrame(rows, "g long, s string, v double").repartition(7)
     got = {(r.g, r.s): r.rang for r in rank_within(df, "g", "v").collect()}
     assert got == brute_rank(rows)
+    with_ties_split = {(r.g, r.s): r.rang for r in rank_within(df, "g", "v", tiebreak=["s"]).collect()}
+    assert with_ties_split == brute_rank(rows)
 
 
 def test_rank_within_ascending(spark):
