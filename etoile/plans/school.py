@@ -381,8 +381,14 @@ def apply_grade_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_refresh_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-subject indicators after applying the feed events received since the last run."""
-    return incremental.refresh_indicators(Sources(spark, source_dir), warehouse_store(spark, source_dir))
+    """Per-subject indicators with the whole feed applied, from a fresh refresh state.
+
+    A scheduled refresh keeps its state between runs instead: call
+    :func:`etoile.plans.incremental.refresh_indicators` with a persistent store,
+    and each run applies only the events received since the previous one.
+    """
+    store = TableStore(spark, work_dir(spark, "incremental", uuid.uuid4().hex))
+    return incremental.refresh_indicators(Sources(spark, source_dir), store)
 
 
 def grade_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
