@@ -116,12 +116,7 @@ def build_fait_notes(
     if dim_type_evaluation is None:
         dim_type_evaluation = build_dim_type_evaluation(note)
 
-    grades = distinct_rows(note).where(
-        F.col("date_evaluation").isNotNull()
-        & F.col("type_evaluation").isNotNull()
-        & F.col("id_matiere").isNotNull()
-        & F.col("id_etudiant").isNotNull()
-    )
+    grades = _resolvable_grades(note)
     dates = F.broadcast(
         dim_temps.where(F.col("date_evaluation").isNotNull()).select("date_evaluation", "id_DimTemps")
     )
@@ -130,19 +125,8 @@ def build_fait_notes(
             "type_evaluation", "id_DimTypeEvaluation"
         )
     )
-    subjects = matiere.select(
-        F.col("id_matiere").alias("_m_id"),
-        F.col("coefficient").try_cast("int").alias("credit"),
-    )
-    students = graded_students(etudiant, classe).select(
-        F.col("id_etudiant").alias("_e_id"), F.col("id_classe").alias("_e_classe")
-    )
-    joined = (
-        grades.join(dates, "date_evaluation")
-        .join(types, "type_evaluation")
-        .join(subjects, F.col("id_matiere") == F.col("_m_id"))
-        .join(students, F.col("id_etudiant") == F.col("_e_id"))
-    )
+    keyed = grades.join(dates, "date_evaluation").join(types, "type_evaluation")
+    joined = _with_subject_and_student(keyed, etudiant, classe, matiere)
     return joined.select(
         F.col("id_note").alias("id_fait"),
         F.col("valeur").alias("note"),
@@ -155,6 +139,52 @@ def build_fait_notes(
     )
 
 
+def build_unkeyed_fact(
+    note: DataFrame, etudiant: DataFrame, classe: DataFrame, matiere: DataFrame
+) -> DataFrame:
+    """The grade fact without its date and type keys, for reports that do not use them.
+
+    Every observed date and type has a key, so a grade resolves to both exactly
+    when they are non-NULL: the two dimension joins become two filters, saving
+    the scans and aggregations that build those dimensions.  Rows are the same
+    as in :func:`build_fait_notes`.
+    """
+    joined = _with_subject_and_student(_resolvable_grades(note), etudiant, classe, matiere)
+    return joined.select(
+        F.col("id_note").alias("id_fait"),
+        F.col("valeur").alias("note"),
+        F.col("credit"),
+        F.col("_e_id").alias("id_DimEtudiant_FK"),
+        F.col("_m_id").alias("id_DimMatiere_FK"),
+        F.col("_e_classe").alias("id_DimClasse_FK"),
+    )
+
+
+def _resolvable_grades(note: DataFrame) -> DataFrame:
+    """Distinct grades with a date, a type, a subject id and a student id."""
+    return distinct_rows(note).where(
+        F.col("date_evaluation").isNotNull()
+        & F.col("type_evaluation").isNotNull()
+        & F.col("id_matiere").isNotNull()
+        & F.col("id_etudiant").isNotNull()
+    )
+
+
+def _with_subject_and_student(
+    grades: DataFrame, etudiant: DataFrame, classe: DataFrame, matiere: DataFrame
+) -> DataFrame:
+    subjects = matiere.select(
+        F.col("id_matiere").alias("_m_id"),
+        F.col("coefficient").try_cast("int").alias("credit"),
+    )
+    students = graded_students(etudiant, classe).select(
+        F.col("id_etudiant").alias("_e_id"), F.col("id_classe").alias("_e_classe")
+    )
+    return grades.join(subjects, F.col("id_matiere") == F.col("_m_id")).join(
+        students, F.col("id_etudiant") == F.col("_e_id")
+    )
+
+
 def wide_fact(
     fact: DataFrame,
     dim_temps: DataFrame,

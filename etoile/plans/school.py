@@ -100,37 +100,37 @@ def agg_moyenne_par_etudiant(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def agg_moyenne_par_classe(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-class grade indicators."""
-    return indicators.agg_moyenne_par_classe(_wh(spark, source_dir).fait_notes)
+    return indicators.agg_moyenne_par_classe(_wh(spark, source_dir).fact_rows)
 
 
 def subject_pass_rate_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pass count and rate per (class, subject)."""
-    return indicators.subject_pass_rate_by_class(_wh(spark, source_dir).fait_notes)
+    return indicators.subject_pass_rate_by_class(_wh(spark, source_dir).fact_rows)
 
 
 def count_passing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number of fact grades at or above the pass mark."""
-    return indicators.count_passing(_wh(spark, source_dir).fait_notes)
+    return indicators.count_passing(_wh(spark, source_dir).fact_rows)
 
 
 def global_average(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unrounded mean of all fact grades."""
-    return indicators.global_average(_wh(spark, source_dir).fait_notes)
+    return indicators.global_average(_wh(spark, source_dir).fact_rows)
 
 
 def grade_histogram_by_subject(spark: SparkSession, source_dir: str) -> DataFrame:
     """Grades per subject in one-point bins."""
-    return indicators.grade_histogram(_wh(spark, source_dir).fait_notes)
+    return indicators.grade_histogram(_wh(spark, source_dir).fact_rows)
 
 
 def median_grade_per_subject(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact median grade per subject."""
-    return indicators.exact_median(_wh(spark, source_dir).fait_notes)
+    return indicators.exact_median(_wh(spark, source_dir).fact_rows)
 
 
 def approx_grade_quantiles_per_subject(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate grade quartiles per subject."""
-    return indicators.approx_quartiles(_wh(spark, source_dir).fait_notes)
+    return indicators.approx_quartiles(_wh(spark, source_dir).fact_rows)
 
 
 def approx_distinct_students_per_subject(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def approx_distinct_students_per_subject(spark: SparkSession, source_dir: str) -
 
 def weighted_student_average(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credit-weighted mean grade per student."""
-    return indicators.weighted_student_average(_wh(spark, source_dir).fait_notes)
+    return indicators.weighted_student_average(_wh(spark, source_dir).fact_rows)
 
 
 def monthly_grade_volume(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -176,20 +176,20 @@ def subject_type_means(spark: SparkSession, source_dir: str) -> DataFrame:
 def subject_means_by_sex(spark: SparkSession, source_dir: str) -> DataFrame:
     """Grade count and mean per subject and normalised sex."""
     wh = _wh(spark, source_dir)
-    return breakdowns.subject_means_by_sex(wh.fait_notes, wh.sources.etudiant)
+    return breakdowns.subject_means_by_sex(wh.fact_rows, wh.sources.etudiant)
 
 
 def teacher_subject_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Subjects, classes reached and graded facts per teacher."""
     wh = _wh(spark, source_dir)
     s = wh.sources
-    return breakdowns.teacher_subject_load(s.professeur, s.enseigner, s.concerner, wh.fait_notes)
+    return breakdowns.teacher_subject_load(s.professeur, s.enseigner, s.concerner, wh.fact_rows)
 
 
 def class_subject_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scheduled and graded (class, subject) pairs with labels and counts."""
     wh = _wh(spark, source_dir)
-    return breakdowns.class_subject_catalog(wh.sources.concerner, wh.sources.matiere, wh.fait_notes)
+    return breakdowns.class_subject_catalog(wh.sources.concerner, wh.sources.matiere, wh.fact_rows)
 
 
 def wide_grade_view(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -205,7 +205,7 @@ def wide_grade_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def class_student_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Students ranked by mean within their class."""
-    return ranking.class_student_ranking(_wh(spark, source_dir).fait_notes)
+    return ranking.class_student_ranking(_wh(spark, source_dir).fact_rows)
 
 
 def top_k_students_per_class(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
@@ -488,4 +488,4 @@ def predict_student_failure(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def impute_missing_grades(spark: SparkSession, source_dir: str) -> DataFrame:
     """An estimate for every NULL fact grade from its student's and subject's grades."""
-    return modeling.impute_missing_grades(_wh(spark, source_dir).fait_notes)
+    return modeling.impute_missing_grades(_wh(spark, source_dir).fact_rows)

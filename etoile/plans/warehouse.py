@@ -86,6 +86,12 @@ class SchoolWarehouse:
     def fait_notes(self) -> DataFrame:
         return self.fact_with(self.dim_temps, self.dim_type_evaluation)
 
+    @cached_property
+    def fact_rows(self) -> DataFrame:
+        """The fact rows without date and type keys (cheaper when the keys are not used)."""
+        s = self.sources
+        return star.build_unkeyed_fact(s.note, s.etudiant, s.classe, s.matiere)
+
     def fact_with(self, dim_temps: DataFrame, dim_type_evaluation: DataFrame) -> DataFrame:
         """The fact keyed against given (for example, published) date and type dimensions."""
         s = self.sources
@@ -94,10 +100,10 @@ class SchoolWarehouse:
         )
 
     def agg_moyenne_par_matiere(self, fact: DataFrame | None = None) -> DataFrame:
-        return indicators.agg_moyenne_par_matiere(self.fait_notes if fact is None else fact, self.mark)
+        return indicators.agg_moyenne_par_matiere(self.fact_rows if fact is None else fact, self.mark)
 
     def agg_moyenne_par_etudiant(self, fact: DataFrame | None = None) -> DataFrame:
-        return indicators.agg_moyenne_par_etudiant(self.fait_notes if fact is None else fact, self.mark)
+        return indicators.agg_moyenne_par_etudiant(self.fact_rows if fact is None else fact, self.mark)
 
     def qc_report(self, max_null_rate: float = quality.DEFAULT_MAX_NULL_RATE, now: str | None = None) -> DataFrame:
         return quality.qc_report(self.sources.note, max_null_rate, now)
