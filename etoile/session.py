@@ -45,16 +45,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder; a local session with neither gets a fresh temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a client session without a local context: the setting must be present
     if not root:
-        current = sc.getCheckpointDir()
+        current = sc.getCheckpointDir() if sc is not None else None
         if current:
             return current.rsplit("/", 1)[0]
-        if not sc.master.startswith("local"):
+        if sc is None or not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="etoile-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if not sc.getCheckpointDir():
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 

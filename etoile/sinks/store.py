@@ -23,6 +23,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from etoile.sinks.files import Files
+
 _VERSION = "v"
 _STAGING = "_staging-"
 
@@ -33,24 +35,15 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._files = Files(spark, self.root)
 
     # -- layout ---------------------------------------------------------------
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def _versions(self, name: str) -> list[int]:
-        path = self._Path(self._table_dir(name))
-        if not self._fs.exists(path):
-            return []
-        found = []
-        for status in self._fs.listStatus(path):
-            base = status.getPath().getName()
-            if status.isDirectory() and base.startswith(_VERSION) and base[1:].isdigit():
-                found.append(int(base[1:]))
-        return sorted(found)
+        names = self._files.list_dirs(self._table_dir(name))
+        return sorted(int(n[1:]) for n in names if n.startswith(_VERSION) and n[1:].isdigit())
 
     def current_path(self, name: str) -> str | None:
         versions = self._versions(name)
@@ -123,9 +116,9 @@ class TableStore:
         while True:
             versions = self._versions(name)
             target = f"{table_dir}/{_VERSION}{(versions[-1] if versions else 0) + 1:012d}"
-            if self._fs.rename(self._Path(staging), self._Path(target)):
+            if self._files.rename(staging, target):
                 return target
-            if not self._fs.exists(self._Path(staging)):
+            if not self._files.exists(staging):
                 raise RuntimeError(f"staged write of {name!r} disappeared before publication")
 
     def publish_counted(self, name: str, df: DataFrame) -> tuple[int, int]:

@@ -37,6 +37,7 @@ from etoile.functions.expressions import (
     passed,
     utc_day,
 )
+from etoile.sinks.files import Files
 from etoile.sources.tables import source_schema
 
 FEED_COLUMNS = [
@@ -64,12 +65,10 @@ def read_feed_stream(
     reader = spark.readStream.schema(source_schema("saisie_note"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.isFile(hpath):
-        reader = reader.option("pathGlobFilter", hpath.getName())
-        path = hpath.getParent().toString()
+    if Files(spark, path).is_file(path):
+        folder, name = Files.parent_and_name(path)
+        reader = reader.option("pathGlobFilter", name)
+        path = folder
     return reader.parquet(path)
 
 
@@ -80,28 +79,19 @@ class BatchSink:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _fs(self, spark: SparkSession):
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        jvm, fs = self._fs(spark)
-        target = jvm.org.apache.hadoop.fs.Path(f"{self.root}/batch_id={batch_id}")
-        if fs.exists(target):
+        files = Files(batch.sparkSession, self.root)
+        target = f"{self.root}/batch_id={batch_id}"
+        if files.exists(target):
             return  # a replay of a batch that was already published
         staging = f"{self.root}/_staging-{batch_id}-{uuid.uuid4().hex}"
         batch.write.parquet(staging)
-        if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target) and not fs.exists(target):
+        if not files.rename(staging, target) and not files.exists(target):
             raise RuntimeError(f"could not publish batch {batch_id} to {self.root}")
 
     def has_batches(self) -> bool:
-        jvm, fs = self._fs(self.spark)
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not fs.exists(path):
-            return False
-        return any(s.getPath().getName().startswith("batch_id=") for s in fs.listStatus(path))
+        names = Files(self.spark, self.root).list_dirs(self.root)
+        return any(n.startswith("batch_id=") for n in names)
 
     def read_all(self, schema: StructType | str) -> DataFrame:
         """Every row written by every batch (for append-mode queries)."""

@@ -126,3 +126,24 @@ def test_lookup_by_key(spark):
     store = fresh_store(spark)
     store.publish("r", spark.createDataFrame([("a", 1), ("b", 2)], "_id string, v long"))
     assert [r.v for r in store.lookup("r", "_id", "b").collect()] == [2]
+
+
+class _ClientOnlySession:
+    """Stands in for a session that has no local JVM gateway."""
+
+    @property
+    def sparkContext(self):
+        raise RuntimeError("no local context")
+
+
+def test_file_operations_without_a_jvm_gateway(tmp_path):
+    from etoile.sinks.files import Files
+
+    files = Files(_ClientOnlySession(), str(tmp_path))
+    (tmp_path / "a").mkdir()
+    (tmp_path / "b").mkdir()
+    assert sorted(files.list_dirs(str(tmp_path))) == ["a", "b"]
+    assert files.rename(f"file://{tmp_path}/a", f"file://{tmp_path}/c")
+    assert not files.rename(str(tmp_path / "b"), str(tmp_path / "c"))
+    assert files.exists(str(tmp_path / "c")) and not files.exists(str(tmp_path / "a"))
+    assert files.list_dirs(str(tmp_path / "missing")) == []
