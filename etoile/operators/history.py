@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from etoile.operators.skew import join_splitting_hot_keys
 from etoile.operators.star import distinct_rows
 
 
@@ -37,13 +38,20 @@ def build_student_history(inscription: DataFrame) -> DataFrame:
 
 
 def class_at_date(
-    rows: DataFrame, history: DataFrame, student: str, date: str, out: str = "id_classe_a_date"
+    rows: DataFrame,
+    history: DataFrame,
+    student: str,
+    date: str,
+    out: str = "id_classe_a_date",
+    student_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Add the class of ``student`` on ``date`` from the history, NULL when no period covers it.
 
     Periods of one student never overlap, so each row matches at most one.
-    This is an equi-join on the student plus a range condition; a student
-    holding many rows is split across tasks by adaptive skew-join handling.
+    This is an equi-join on the student plus a range condition.  With
+    ``student_keys`` (a ``student`` column with the rows' key distribution),
+    students holding a large share of the rows are joined map-side against a
+    broadcast of their periods only.
     """
     h = history.select(
         F.col("id_etudiant").alias("_h_id"),
@@ -51,12 +59,14 @@ def class_at_date(
         F.col("fin").alias("_h_fin"),
         F.col("id_classe").alias(out),
     )
-    cond = (
-        (F.col(student) == F.col("_h_id"))
-        & (F.col("_h_debut") <= F.col(date))
-        & (F.col("_h_fin").isNull() | (F.col("_h_fin") >= F.col(date)))
-    )
-    return rows.join(h, cond, "left").drop("_h_id", "_h_debut", "_h_fin")
+    in_period = (F.col("_h_debut") <= F.col(date)) & (F.col("_h_fin").isNull() | (F.col("_h_fin") >= F.col(date)))
+    if student_keys is not None:
+        joined = join_splitting_hot_keys(
+            rows, h, student, "_h_id", "left", extra=in_period, detect_on=student_keys
+        )
+    else:
+        joined = rows.join(h, (F.col(student) == F.col("_h_id")) & in_period, "left")
+    return joined.drop("_h_id", "_h_debut", "_h_fin")
 
 
 def enrollment_transfers(history: DataFrame) -> DataFrame:

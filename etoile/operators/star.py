@@ -11,10 +11,11 @@ Join strategy for the fact:
 * subjects and classes are left to the planner, which broadcasts them when
   their measured size is under ``spark.sql.autoBroadcastJoinThreshold``;
 * the student join can be large on both sides and its key is skewed (one
-  catch-all account holds a large share of the grades), so it is a plain
-  equi-join that adaptive execution turns into a broadcast when the student
-  side is small, and otherwise splits the oversized key partitions
-  (``spark.sql.adaptive.skewJoin.enabled``).
+  catch-all account holds a large share of the grades): students holding a
+  large share of the grades are found first and joined map-side against a
+  broadcast of just their rows; the other grades take the shuffle join,
+  which the planner may still turn into a broadcast when the student table
+  measures small.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from etoile.functions.expressions import semester
 from etoile.operators.keys import dense_key, sequential_key
+from etoile.operators.skew import join_splitting_hot_keys
 
 FACT_SCHEMA_DDL = (
     "id_fait bigint, note double, credit int, id_DimTemps_Fk int, id_DimTypeEvaluation_FK int, "
@@ -103,6 +105,7 @@ def build_fait_notes(
     matiere: DataFrame,
     dim_temps: DataFrame | None = None,
     dim_type_evaluation: DataFrame | None = None,
+    split_hot_students: bool = True,
 ) -> DataFrame:
     """The grade fact: one row per distinct grade resolving to every dimension.
 
@@ -126,7 +129,7 @@ def build_fait_notes(
         )
     )
     keyed = grades.join(dates, "date_evaluation").join(types, "type_evaluation")
-    joined = _with_subject_and_student(keyed, etudiant, classe, matiere)
+    joined = _with_subject_and_student(keyed, etudiant, classe, matiere, note, split_hot_students)
     return joined.select(
         F.col("id_note").alias("id_fait"),
         F.col("valeur").alias("note"),
@@ -140,7 +143,11 @@ def build_fait_notes(
 
 
 def build_unkeyed_fact(
-    note: DataFrame, etudiant: DataFrame, classe: DataFrame, matiere: DataFrame
+    note: DataFrame,
+    etudiant: DataFrame,
+    classe: DataFrame,
+    matiere: DataFrame,
+    split_hot_students: bool = True,
 ) -> DataFrame:
     """The grade fact without its date and type keys, for reports that do not use them.
 
@@ -149,7 +156,9 @@ def build_unkeyed_fact(
     the scans and aggregations that build those dimensions.  Rows are the same
     as in :func:`build_fait_notes`.
     """
-    joined = _with_subject_and_student(_resolvable_grades(note), etudiant, classe, matiere)
+    joined = _with_subject_and_student(
+        _resolvable_grades(note), etudiant, classe, matiere, note, split_hot_students
+    )
     return joined.select(
         F.col("id_note").alias("id_fait"),
         F.col("valeur").alias("note"),
@@ -171,7 +180,12 @@ def _resolvable_grades(note: DataFrame) -> DataFrame:
 
 
 def _with_subject_and_student(
-    grades: DataFrame, etudiant: DataFrame, classe: DataFrame, matiere: DataFrame
+    grades: DataFrame,
+    etudiant: DataFrame,
+    classe: DataFrame,
+    matiere: DataFrame,
+    note: DataFrame,
+    split_hot_students: bool,
 ) -> DataFrame:
     subjects = matiere.select(
         F.col("id_matiere").alias("_m_id"),
@@ -180,9 +194,12 @@ def _with_subject_and_student(
     students = graded_students(etudiant, classe).select(
         F.col("id_etudiant").alias("_e_id"), F.col("id_classe").alias("_e_classe")
     )
-    return grades.join(subjects, F.col("id_matiere") == F.col("_m_id")).join(
-        students, F.col("id_etudiant") == F.col("_e_id")
-    )
+    with_subject = grades.join(subjects, F.col("id_matiere") == F.col("_m_id"))
+    if split_hot_students:
+        return join_splitting_hot_keys(
+            with_subject, students, "id_etudiant", "_e_id", detect_on=note.select("id_etudiant")
+        )
+    return with_subject.join(students, F.col("id_etudiant") == F.col("_e_id"))
 
 
 def wide_fact(
@@ -192,18 +209,30 @@ def wide_fact(
     dim_etudiant: DataFrame,
     dim_matiere: DataFrame,
     dim_classe: DataFrame,
+    student_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Each fact row with the attributes of its date, type, student, subject and class."""
+    """Each fact row with the attributes of its date, type, student, subject and class.
+
+    ``student_keys`` (one ``id_DimEtudiant_FK`` column with the grades' key
+    distribution, such as the raw grade column) enables the hot-key split of
+    the student join.
+    """
     t = F.broadcast(dim_temps.select("id_DimTemps", "date_evaluation", "annee", "semestre"))
     ty = F.broadcast(dim_type_evaluation)
     s = dim_etudiant.select(F.col("id_etudiant").alias("_s_id"), "nom", "prenom")
     m = dim_matiere.select(F.col("id_matiere").alias("_m_id"), "libelle")
     c = dim_classe.select(F.col("id_classe").alias("_c_id"), "niveau", "filiere")
+    keyed = fact.join(t, F.col("id_DimTemps_Fk") == F.col("id_DimTemps"), "left").join(
+        ty, F.col("id_DimTypeEvaluation_FK") == F.col("id_DimTypeEvaluation"), "left"
+    )
+    if student_keys is not None:
+        with_student = join_splitting_hot_keys(
+            keyed, s, "id_DimEtudiant_FK", "_s_id", "left", detect_on=student_keys
+        )
+    else:
+        with_student = keyed.join(s, F.col("id_DimEtudiant_FK") == F.col("_s_id"), "left")
     return (
-        fact.join(t, F.col("id_DimTemps_Fk") == F.col("id_DimTemps"), "left")
-        .join(ty, F.col("id_DimTypeEvaluation_FK") == F.col("id_DimTypeEvaluation"), "left")
-        .join(s, F.col("id_DimEtudiant_FK") == F.col("_s_id"), "left")
-        .join(m, F.col("id_DimMatiere_FK") == F.col("_m_id"), "left")
+        with_student.join(m, F.col("id_DimMatiere_FK") == F.col("_m_id"), "left")
         .join(c, F.col("id_DimClasse_FK") == F.col("_c_id"), "left")
         .select(
             "id_fait",

@@ -50,6 +50,11 @@ def _wh(spark: SparkSession, source_dir: str) -> SchoolWarehouse:
     return SchoolWarehouse.from_dir(spark, source_dir)
 
 
+def _student_keys(wh: SchoolWarehouse) -> DataFrame:
+    """The raw grades' student column: where hot students are looked for."""
+    return wh.sources.note.select(F.col("id_etudiant").alias("id_DimEtudiant_FK"))
+
+
 # -- dimensions, fact and indicators ---------------------------------------------
 
 
@@ -196,7 +201,13 @@ def wide_grade_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each fact row with the attributes of all its dimensions."""
     wh = _wh(spark, source_dir)
     return star.wide_fact(
-        wh.fait_notes, wh.dim_temps, wh.dim_type_evaluation, wh.sources.etudiant, wh.dim_matiere, wh.dim_classe
+        wh.fait_notes,
+        wh.dim_temps,
+        wh.dim_type_evaluation,
+        wh.sources.etudiant,
+        wh.dim_matiere,
+        wh.dim_classe,
+        student_keys=_student_keys(wh),
     )
 
 
@@ -453,7 +464,9 @@ def fact_class_at_grade_date(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = wh.fait_notes.join(t, F.col("id_DimTemps_Fk") == F.col("id_DimTemps")).select(
         "id_fait", "id_DimEtudiant_FK", "date_evaluation", F.col("id_DimClasse_FK").alias("id_classe_actuelle")
     )
-    return history.class_at_date(rows, wh.student_history, "id_DimEtudiant_FK", "date_evaluation")
+    return history.class_at_date(
+        rows, wh.student_history, "id_DimEtudiant_FK", "date_evaluation", student_keys=_student_keys(wh)
+    )
 
 
 def agg_moyenne_par_classe_a_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -462,7 +475,9 @@ def agg_moyenne_par_classe_a_date(spark: SparkSession, source_dir: str) -> DataF
     wh = _wh(spark, source_dir)
     t = F.broadcast(wh.dim_temps.select("id_DimTemps", "date_evaluation"))
     rows = wh.fait_notes.join(t, F.col("id_DimTemps_Fk") == F.col("id_DimTemps"))
-    dated = history.class_at_date(rows, wh.student_history, "id_DimEtudiant_FK", "date_evaluation")
+    dated = history.class_at_date(
+        rows, wh.student_history, "id_DimEtudiant_FK", "date_evaluation", student_keys=_student_keys(wh)
+    )
     return indicators.grade_stats(dated, "id_classe_a_date")
 
 
