@@ -11,6 +11,7 @@ from etoile.plans.warehouse import SchoolWarehouse
 from etoile.sources.tables import SOURCE_SCHEMAS, FrameSources
 
 D = dt.date
+# Made-up grades for the test, one per rule they exercise.
 GRADES = [
     (1, "devoir", D(2025, 1, 15), 10.00, "E1", 1, None),  # exactly the pass mark
     (2, "examen", D(2025, 6, 30), 9.99, "E1", 1, None),  # just fails; last day of half-year 1
@@ -106,3 +107,11 @@ def test_fractional_credit_is_truncated_in_the_fact(spark):
     wh = SchoolWarehouse(FrameSources(spark, **frames))
     assert wh.fait_notes.first().credit == 2
     assert wh.dim_matiere.first().credit == 2.7
+
+
+def test_unkeyed_fact_has_the_same_rows(spark, odd_dir):
+    from etoile.sources.tables import Sources
+
+    wh = SchoolWarehouse(Sources(spark, odd_dir))
+    keyed = wh.fait_notes.drop("id_DimTemps_Fk", "id_DimTypeEvaluation_FK")
+    assert sorted(map(tuple, keyed.collect()), key=str) == sorted(map(tuple, wh.fact_rows.collect()), key=str)
