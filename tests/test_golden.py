@@ -8,7 +8,7 @@ import pytest
 
 from etoile.operators import quality, ranking
 from etoile.plans.warehouse import SchoolWarehouse
-from etoile.sources.tables import SOURCE_SCHEMAS, FrameSources
+from etoile.sources.tables import SOURCE_SCHEMAS, FrameSources, Sources
 
 D = dt.date
 # Made-up grades for the test, one per rule they exercise.
@@ -110,8 +110,6 @@ def test_fractional_credit_is_truncated_in_the_fact(spark):
 
 
 def test_unkeyed_fact_has_the_same_rows(spark, odd_dir):
-    from etoile.sources.tables import Sources
-
     wh = SchoolWarehouse(Sources(spark, odd_dir))
     keyed = wh.fait_notes.drop("id_DimTemps_Fk", "id_DimTypeEvaluation_FK")
     assert sorted(map(tuple, keyed.collect()), key=str) == sorted(map(tuple, wh.fact_rows.collect()), key=str)

@@ -147,3 +147,22 @@ def test_file_operations_without_a_jvm_gateway(tmp_path):
     assert not files.rename(str(tmp_path / "b"), str(tmp_path / "c"))
     assert files.exists(str(tmp_path / "c")) and not files.exists(str(tmp_path / "a"))
     assert files.list_dirs(str(tmp_path / "missing")) == []
+
+
+def test_every_published_fact_key_resolves(spark, odd_dir):
+    store = fresh_store(spark)
+    warehouse.refresh_warehouse(SchoolWarehouse(Sources(spark, odd_dir)), store, 0.5)
+    fact = store.read("fait_notes")
+    links = [
+        ("id_DimTemps_Fk", "dim_temps", "id_DimTemps"),
+        ("id_DimTypeEvaluation_FK", "dim_type_evaluation", "id_DimTypeEvaluation"),
+        ("id_DimEtudiant_FK", "dim_etudiant", "id_etudiant"),
+        ("id_DimMatiere_FK", "dim_matiere", "id_DimMatiere"),
+        ("id_DimClasse_FK", "dim_classe", "id_DimClasse"),
+    ]
+    assert fact.count() > 0
+    for column, dim, key in links:
+        keys = store.read(dim).select(F.col(key).alias("_k"))
+        assert fact.join(keys, F.col(column) == F.col("_k"), "left_anti").count() == 0, column
+    keys = [r[0] for r in store.read("dim_etudiant").select("id_DimEtudiant").collect()]
+    assert sorted(keys) == list(range(1, len(keys) + 1))
