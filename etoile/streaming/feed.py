@@ -120,14 +120,20 @@ def start_stream(
     checkpoint: str,
     output_mode: str = "append",
     query_name: str | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Start ``df`` into ``sink``, consuming what is available now, then stopping."""
+    """Start ``df`` into ``sink``.
+
+    Without ``every`` the query consumes what is available now and stops (a
+    scheduled catch-up run); with ``every`` (for example ``"1 minute"``) it
+    keeps running with a micro-batch at that interval.
+    """
     writer = (
         df.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(sink.write_batch)
-        .trigger(availableNow=True)
     )
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     if query_name:
         writer = writer.queryName(query_name)
     return writer.start()
@@ -143,9 +149,21 @@ def run_to_end(df: DataFrame, sink: BatchSink, checkpoint: str, output_mode: str
 # -- streaming transformations ----------------------------------------------------
 
 
-def dedup_feed(feed: DataFrame) -> DataFrame:
-    """Each event once, with its ten columns unchanged."""
-    return feed.dropDuplicates(["id_evenement"]).select(*FEED_COLUMNS)
+def dedup_feed(feed: DataFrame, arrival_ordered_within: str | None = None) -> DataFrame:
+    """Each event once, with its ten columns unchanged.
+
+    By default every event id stays in the state, which is exact whatever the
+    delivery order.  When the feed is known to arrive in ``recu_le`` order,
+    pass a delay (for example ``"1 hour"``): the state then keeps only the ids
+    received within that delay of the latest arrival.  It stays exact because
+    an original is never behind the watermark, and a redelivered copy carries
+    its original's ``recu_le``, so it is either still in the state or behind
+    the watermark, and dropped either way.
+    """
+    if arrival_ordered_within is None:
+        return feed.dropDuplicates(["id_evenement"]).select(*FEED_COLUMNS)
+    watermarked = feed.withWatermark("recu_le", arrival_ordered_within)
+    return watermarked.dropDuplicatesWithinWatermark(["id_evenement"]).select(*FEED_COLUMNS)
 
 
 def daily_entry_counts(feed: DataFrame, max_delay_days: int = 7) -> DataFrame:

@@ -46,6 +46,12 @@ def test_dedup_stream_passes_each_event_once(spark, small_dir, feed_folder):
     assert_same_rows(sink.read_all(source_schema("saisie_note")), expected)
 
 
+def test_bounded_state_dedup_is_exact_for_an_arrival_ordered_feed(spark, small_dir, feed_folder):
+    sink = _run(spark, feed_folder, lambda feed: stream.dedup_feed(feed, "1 hour"), "append")
+    expected = duck_for(small_dir).execute(ORACLE_SQL["stream_dedup_grade_entries"]).df()
+    assert_same_rows(sink.read_all(source_schema("saisie_note")), expected)
+
+
 def test_daily_counts_stream(spark, small_dir, feed_folder):
     sink = _run(spark, feed_folder, stream.daily_entry_counts, "update")
     expected = duck_for(small_dir).execute(ORACLE_SQL["stream_daily_entry_counts"]).df()
