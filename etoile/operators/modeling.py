@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from etoile.functions.expressions import PASS_MARK, cents, mean_of_cents, normalized_type
@@ -78,17 +77,36 @@ def latest_half_year(features: DataFrame) -> DataFrame:
     return features.join(last, ["id_DimEtudiant_FK", "periode"])
 
 
+def failure_probability(model: PipelineModel) -> Column:
+    """The fitted model as a column expression: ``sigmoid(b + sum w_i (x_i - mean_i) / std_i)``.
+
+    Scoring with plain arithmetic keeps it inside generated code and ships
+    only a few numbers to the executors, not the fitted model object.
+    """
+    scaler, lr = model.stages[1], model.stages[2]
+    mean, std = scaler.mean.toArray(), scaler.std.toArray()
+    z: Column = F.lit(float(lr.intercept))
+    for name, w, m, sd in zip(FEATURES, lr.coefficients.toArray(), mean, std):
+        if sd > 0:  # a constant feature is scaled to 0 and adds nothing
+            z = z + F.lit(float(w) / float(sd)) * (F.col(name).cast("double") - F.lit(float(m)))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+
+
+def failure_threshold(model: PipelineModel) -> float:
+    return float(model.stages[2].getThreshold())
+
+
 def score_failure_risk(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Probability that each student averages below the mark next half-year."""
-    scored = model.transform(features)
-    return scored.select(
+    p = failure_probability(model)
+    return features.select(
         "id_DimEtudiant_FK",
         F.col("annee").cast("int"),
         F.col("semestre").cast("int"),
         F.col("nb_notes").cast("long"),
         mean_of_cents("_s", F.col("nb_notes").cast("long")).alias("moyenne"),
-        F.round(vector_to_array("probability")[1], 4).alias("proba_echec"),
-        (F.col("prediction") == 1.0).alias("echec_predit"),
+        F.round(p, 4).alias("proba_echec"),
+        (p > F.lit(failure_threshold(model))).alias("echec_predit"),
     )
 
 

@@ -4,8 +4,10 @@ and plan checks (no Python UDF, no cartesian product, pushed-down filters)."""
 from __future__ import annotations
 
 import random
+import tempfile
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from etoile.operators import modeling
@@ -66,8 +68,15 @@ def test_failure_model_beats_majority_on_held_out_half_year(spark, medium_dir):
     last = labelled.agg(F.max("periode")).first()[0]
     train, test = labelled.where(F.col("periode") < last), labelled.where(F.col("periode") == last)
     model = modeling.train_failure_model(train)
-    scored = model.transform(test)
-    accuracy = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    predicted = (modeling.failure_probability(model) > modeling.failure_threshold(model)).cast("double")
+    accuracy = test.agg(F.avg((predicted == F.col("label")).cast("double"))).first()[0]
+    # The expression scores exactly as the fitted pipeline does (a reloaded copy,
+    # which carries no training summary tied to the session).
+    folder = tempfile.mkdtemp(prefix="model-")
+    model.write().overwrite().save(folder)
+    reloaded = PipelineModel.load(folder)
+    reference = reloaded.transform(test).select(F.col("prediction"), predicted.alias("p")).collect()
+    assert reference and all(r.prediction == r.p for r in reference)
     majority = max(test.agg(F.avg("label")).first()[0], 1 - test.agg(F.avg("label")).first()[0])
     assert test.count() > 50
     assert accuracy >= majority - 0.02
