@@ -6,45 +6,30 @@ finds such keys first and joins their rows map-side against a broadcast of
 only the matching rows of the other side; the remaining rows take the normal
 shuffle join.  The result is the same as one join.
 
-Hot keys are those holding at least ``fraction`` of the rows, estimated from a
-sample (the whole input when it is small).  At most ``1 / fraction`` keys can
-qualify, so the broadcast side is bounded by that many keys' rows: one row
-per key for a dimension table.
+Hot keys are found in one pass with frequent-items counters: every key
+holding at least ``fraction`` of the rows is found, possibly with a few
+others, and never more than ``1 / fraction`` keys in all, so the broadcast
+side is bounded by that many keys' rows: one row per key for a dimension
+table.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_FRACTION = 0.02
-SAMPLE_FRACTION = 0.01
-MIN_SAMPLE_ROWS = 20_000
 
 
-def hot_keys(df: DataFrame, key: str, fraction: float = DEFAULT_FRACTION, seed: int = 17) -> list:
-    """Non-NULL values of ``key`` holding at least ``fraction`` of the rows."""
-    keys = df.select(F.col(key).alias("_k"))
-    sampled = keys.sample(fraction=SAMPLE_FRACTION, seed=seed)
-    total = sampled.count()
-    if total < MIN_SAMPLE_ROWS:
-        sampled = keys
-        total = sampled.count()
-    if total == 0:
-        return []
-    limit = math.floor(1 / fraction) + 1
-    rows = (
-        sampled.where(F.col("_k").isNotNull())
-        .groupBy("_k")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= fraction * total)
-        .orderBy(F.col("_n").desc())
-        .limit(limit)
-        .collect()
-    )
-    return [r["_k"] for r in rows]
+def hot_keys(df: DataFrame, key: str, fraction: float = DEFAULT_FRACTION) -> list:
+    """Non-NULL values of ``key`` that may hold at least ``fraction`` of the rows.
+
+    One pass with Spark's frequent-items counters: every value above the
+    threshold is returned, possibly with a few others, and never more than
+    ``1 / fraction`` values in all.
+    """
+    row = df.select(key).stat.freqItems([key], support=fraction).first()
+    return [k for k in (row[0] if row is not None else []) if k is not None]
 
 
 def join_splitting_hot_keys(

@@ -23,8 +23,10 @@ def _frames(spark):
 
 def test_hot_keys_found_and_bounded(spark):
     left, _ = _frames(spark)
-    assert set(hot_keys(left, "k", fraction=0.05)) == {"HOT", "GONE"}
-    assert len(hot_keys(left, "k", fraction=0.0001)) <= 10001
+    found = hot_keys(left, "k", fraction=0.05)
+    assert {"HOT", "GONE"} <= set(found) and None not in found
+    assert len(found) <= 20
+    assert len(hot_keys(left, "k", fraction=0.001)) <= 1000
 
 
 def test_split_join_equals_plain_join(spark):
