@@ -166,3 +166,16 @@ def test_every_published_fact_key_resolves(spark, odd_dir):
         assert fact.join(keys, F.col(column) == F.col("_k"), "left_anti").count() == 0, column
     keys = [r[0] for r in store.read("dim_etudiant").select("id_DimEtudiant").collect()]
     assert sorted(keys) == list(range(1, len(keys) + 1))
+
+
+def test_gating_dimensions_too_withholds_them(spark, small_dir):
+    store = fresh_store(spark)
+    rows = warehouse.refresh_warehouse(
+        SchoolWarehouse(Sources(spark, small_dir)), store, 0.01, gate_dimensions=True
+    ).collect()
+    assert [r.table_cible for r in rows] == ["qc_report"]
+    assert not any(store.exists(name) for name in [*warehouse.DIMENSIONS, *warehouse.FACT_SIDE])
+    allowed = warehouse.refresh_warehouse(
+        SchoolWarehouse(Sources(spark, small_dir)), store, 0.20, gate_dimensions=True
+    ).collect()
+    assert {r.table_cible for r in allowed} == {"qc_report", *warehouse.DIMENSIONS, *warehouse.FACT_SIDE}
