@@ -1,7 +1,7 @@
 """Dimensions and the grade fact of the school star schema.
 
 Every builder is a pure ``DataFrame -> DataFrame`` function.  Output column
-names follow the warehouse's published data contract (French names kept as
+names are the warehouse's published column names (French names kept as
 in the source database).
 
 Join strategy for the fact:
