@@ -123,3 +123,16 @@ def test_stopped_incremental_run_is_redone(spark, small_dir):
     result = incremental.refresh_indicators(sources, store, feed)
     expected = duck_for(small_dir).execute(ORACLE_SQL["incremental_refresh_indicators"]).df()
     assert_same_rows(result, expected)
+
+
+def test_long_running_stream_with_interval_trigger(spark, small_dir, feed_folder):
+    work = tempfile.mkdtemp(prefix="stream-every-")
+    sink = stream.BatchSink(spark, f"{work}/sink")
+    feed = stream.read_feed_stream(spark, f"{feed_folder}/chunk*", max_files_per_trigger=2)
+    query = stream.start_stream(stream.dedup_feed(feed), sink, f"{work}/checkpoint", every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = duck_for(small_dir).execute(ORACLE_SQL["stream_dedup_grade_entries"]).df()
+    assert_same_rows(sink.read_all(source_schema("saisie_note")), expected)
