@@ -136,3 +136,16 @@ def test_long_running_stream_with_interval_trigger(spark, small_dir, feed_folder
         query.stop()
     expected = duck_for(small_dir).execute(ORACLE_SQL["stream_dedup_grade_entries"]).df()
     assert_same_rows(sink.read_all(source_schema("saisie_note")), expected)
+
+
+def test_daily_counts_stream_keeps_only_recent_days_in_state(spark, feed_folder):
+    work = tempfile.mkdtemp(prefix="stream-state-")
+    sink = stream.BatchSink(spark, f"{work}/sink")
+    feed = stream.read_feed_stream(spark, f"{feed_folder}/chunk*", max_files_per_trigger=1)
+    query = stream.start_stream(stream.daily_entry_counts(feed), sink, f"{work}/checkpoint", "update")
+    query.awaitTermination()
+    days = sink.read_latest(stream.DAILY_SCHEMA, ["jour"]).count()
+    state_rows = [op["numRowsTotal"] for op in query.lastProgress["stateOperators"]]
+    assert days > 100
+    # The last batch keeps only the days (and event ids) inside the lateness bound.
+    assert max(state_rows) < days / 3
