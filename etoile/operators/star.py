@@ -113,6 +113,8 @@ def build_fait_notes(
     student (compared exactly) or that student's current class is unknown.
     NULL grades are kept.  Pass the published date and type dimensions so
     the fact keys match them; they are rebuilt from ``note`` otherwise.
+    With ``split_hot_students`` (the default), building the plan runs one
+    pass over the grades' student column to find very frequent students.
     """
     if dim_temps is None:
         dim_temps = build_dim_temps(note)

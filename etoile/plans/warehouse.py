@@ -255,11 +255,14 @@ def refresh_warehouse(
         rows.append((name, stored.count()))
         return stored
 
-    def dimensions() -> None:
+    def dimensions(with_report: bool = False) -> None:
         dims = wh.dimensions()
-        done = run_concurrently(
-            {name: (lambda n=name, d=df: publish_profiled(store, n, d, before_swap)) for name, df in dims.items()}
-        )
+        tasks: dict[str, Callable[[], object]] = {
+            name: (lambda n=name, d=df: publish_profiled(store, n, d, before_swap)) for name, df in dims.items()
+        }
+        if with_report:
+            tasks[REPORT_TABLE] = quality_check
+        done = run_concurrently(tasks, workers=len(tasks))
         profile = []
         for name in dims:
             _, stored, prof = done[name]
@@ -267,10 +270,14 @@ def refresh_warehouse(
             profile += prof
         store.publish(PROFILE_TABLE, _counts_frame(wh.spark, profile, PROFILE_SCHEMA), before_swap)
 
-    if not gate_dimensions:
-        dimensions()
-    report = wh.qc_report(max_null_rate, now)
-    store.upsert(REPORT_TABLE, report, "_id")
+    def quality_check() -> None:
+        store.upsert(REPORT_TABLE, wh.qc_report(max_null_rate, now), "_id")
+
+    if gate_dimensions:
+        quality_check()
+    else:
+        # The report does not depend on the dimensions: compute it alongside them.
+        dimensions(with_report=True)
     rows.append((REPORT_TABLE, store.stored_count(REPORT_TABLE)))
     allowed = load_authorised(store)
     if gate_dimensions and allowed:
