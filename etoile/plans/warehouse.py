@@ -6,8 +6,9 @@
 and atomically, and report the row counts read back after each write.
 
 Publication order follows the warehouse's operating rules: the six
-dimensions first, then the quality report, then -- only when the report of
-*this* run is not ``ANOMALIE`` -- the fact and its two indicator tables.
+dimensions and the quality report (independent, so computed side by side),
+then -- only when the report of *this* run is not ``ANOMALIE`` -- the fact
+and its two indicator tables.
 Indicators are computed from the fact as written (read back), so the three
 fact-side tables always agree with each other.
 """
