@@ -6,8 +6,9 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from etoile.llm import exact_dedup, license_scan, source_mix, token_files, word_shuffle_bpe
+from etoile.llm import exact_dedup, license_scan, max_score, ngram_join, pu_quality, source_mix, suffix_tree_lm, token_files, word_shuffle_bpe
 from etoile.session import work_dir
 
 
@@ -45,3 +46,35 @@ def packed_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licences named in documents."""
     return license_scan.find_notices(documents(spark, folder))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = max_score.integer_weights(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return max_score.top_k(vectors.filter("vec_id % 50 = 0"), vectors, k=5)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents with similar sets of five-word shingles."""
+    return ngram_join.similar_components(documents(spark, folder))
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> pu_quality.Classifier | None:
+    """A quality classifier fitted on four of five folds, with good labels as trusted texts."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    learned = suffix_tree_lm.fold(5) != 0
+    return pu_quality.fit(docs.filter(learned), labels.filter(learned & (F.col("quality") == 1)))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document; a fifth of them is held out from learning."""
+    docs = documents(spark, folder)
+    scored = pu_quality.score(docs, quality_model(spark, docs, folder))
+    return scored.select("doc_id", (suffix_tree_lm.fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of all documents; a seventh of them is held out from learning."""
+    docs = documents(spark, folder)
+    held_out = suffix_tree_lm.fold(7) == 2
+    return suffix_tree_lm.score(docs, *suffix_tree_lm.fit(docs.filter(~held_out))).withColumn("held_out", held_out)

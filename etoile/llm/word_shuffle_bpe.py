@@ -206,7 +206,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, limit: int = FREQUENT_WOR
                 listed = ids.tolist()
                 text = b"".join([table[i] for i in listed])
                 digest = hashlib.sha256(",".join([names[i] for i in listed]).encode()).hexdigest()
-                out.append((len(listed), digest, hashlib.sha256(text).hexdigest(), listed if keep_ids else None))
+                out.append((len(listed), digest, hashlib.sha256(text).hexdigest(), ids if keep_ids else None))
             counts, ids_digests, text_digests, lists = zip(*out, strict=True) if out else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string()), pa.array(lists, pa.list_(pa.int32()))],
