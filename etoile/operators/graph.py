@@ -1,10 +1,9 @@
 """Connected components of the teaching network (teachers - subjects - classes).
 
-Labels are propagated with joins and ``min`` aggregations until no label
-changes: each round is one join of the edge list with the current labels and
-one grouped ``min``, so the work per round is linear in the edges and spread
-over the cluster.  Each round's labels (one row per node) are written to the
-shared checkpoint folder, which cuts the lineage and survives executor loss.
+Components grow by joins and ``min`` aggregations until no edge changes, so the
+work per round is linear in the edges and spread over the cluster.  Each
+round's edges are written to the shared checkpoint folder, which cuts the
+lineage and survives executor loss.
 """
 
 from __future__ import annotations
@@ -12,38 +11,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from etoile.session import reliable_checkpoint
+from etoile.session import stored
 
 
-def propagate_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The smallest node reachable from each node of ``edges`` (``src``, ``dst``).
+
+    Returns (node, component) for every node with an edge to another node.
+    Rounds link each node's larger neighbours, then its smaller ones, to the
+    smallest node around it.  The rounds grow with the logarithm of the longest
+    path, and they end when no edge changes.
+    """
+    ends = edges.where("src is not null and dst is not null and src <> dst")
+    pairs = stored(ends.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+    before = None
+    while True:
+        mark = pairs.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if mark == before:
+            return pairs.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(
+                pairs.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
+            )
+        before = mark
+        both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        around = both.groupBy("src").agg(F.min("dst").alias("least")).select("src", F.least("src", "least").alias("least"))
+        large = both.where("dst > src").join(around, "src").select(F.col("dst").alias("src"), F.col("least").alias("dst")).distinct()
+        below = large.groupBy("src").agg(F.min("dst").alias("least"))
+        small = large.join(below, "src").select(F.col("dst").alias("src"), F.col("least").alias("dst")).where("src <> dst")
+        pairs = stored(small.unionByName(below.select("src", F.col("least").alias("dst"))).distinct())
+
+
+def propagate_min_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest seed reachable from it.
 
     ``nodes``: (node, seed) with seed NULL for nodes that carry no label of
     their own; ``edges``: (src, dst), read in both directions.  A component
     without any seed keeps NULL.  Returns (node, label).
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    seeds = nodes.groupBy("node").agg(F.min("seed").alias("seed"))
+    grouped = seeds.join(connected_components(edges), "node", "left").select(
+        "node", "seed", F.coalesce("component", "node").alias("component")
     )
-    both = reliable_checkpoint(both)
-    labels = reliable_checkpoint(nodes.groupBy("node").agg(F.min("seed").alias("label")))
-    for _ in range(max_rounds):
-        incoming = both.join(labels, both["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), F.col("label")
-        )
-        updated = labels.unionByName(incoming).groupBy("node").agg(F.min("label").alias("label"))
-        updated = reliable_checkpoint(updated)
-        changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(~F.col("n.label").eqNullSafe(F.col("o.label")))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    labels = grouped.groupBy("component").agg(F.min("seed").alias("label"))
+    return grouped.join(labels, "component").select("node", "label")
 
 
 def teaching_network_components(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -81,3 +82,14 @@ def reliable_checkpoint(df, eager: bool = True):
     """Write ``df`` to the shared checkpoint folder and cut its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def stored(df):
+    """Write ``df`` once as a table in the shared work folder and read it back.
+
+    Cuts the lineage like a checkpoint, but computes ``df`` only once and tells
+    the planner the table's true size.
+    """
+    path = work_dir(df.sparkSession, "stored", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
