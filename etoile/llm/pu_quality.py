@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from etoile.llm.spans import TextSlice, text_slices, words
+from etoile.llm.spans import TextSlice, map_texts, text_slices, words
 
 #: About how many trusted and how many unlabelled texts the classifier is fitted on.
 SAMPLE_ROWS = 20_000
@@ -131,7 +131,7 @@ def fit(docs: DataFrame, trusted: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     # The unlabelled sample is one of all texts, as the prior asks for.
     some = texts.filter(place >= 1 - sample_rows / max(docs.count(), 1)).select("text", F.lit(False).alias("trusted"))
     sample = texts.join(F.broadcast(some_good), "doc_id").select("text", "trusted").unionByName(some)
-    table = sample.mapInArrow(_features_of, "trusted boolean, features array<double>").toArrow()
+    table = map_texts(sample, _features_of, "trusted boolean, features array<double>").toArrow()
     if not len(table):
         return None
     rows = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
@@ -166,7 +166,7 @@ def score(docs: DataFrame, model: Classifier | None) -> DataFrame:
                 own = batch.column("doc_id").slice(part.first, part.last - part.first)
                 yield pa.RecordBatch.from_arrays([own, pa.array(model.scores(features(part)))], ["doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(rate, "doc_id bigint, score double")
+    return map_texts(docs.select("doc_id", "text"), rate, "doc_id bigint, score double")
 
 
 def keep_good(docs: DataFrame, model: Classifier | None, threshold: float = 0.3) -> DataFrame:

@@ -1,26 +1,43 @@
 """Split text columns into words or pre-tokens with array operations.
 
 Python tasks receive text as Arrow columns.  These helpers cut a column into
-slices of about a megabyte, find all word boundaries of a slice at once and
+slices that fit the processor's cache, find all word boundaries of a slice at once and
 give every span a 64-bit hash, so that no Python code runs per word.  Two
 different spans share a hash with a probability of about 2**-56.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark.sql import DataFrame
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
+#: Rows handed to Python at a time; texts can be long.
+BATCH_ROWS = 1000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD6E8FEB86659FD95  # odd, so that it has an inverse modulo 2**64
 
 
+def map_texts(docs: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """mapInArrow in batches small enough for long texts."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return docs.mapInArrow(function, schema)
+
+
+def batched(items: Iterable, count: int) -> Iterator[list]:
+    """Lists of ``count`` items, the last one shorter."""
+    items = iter(items)
+    while group := list(islice(items, count)):
+        yield group
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all their bits."""
     x = x ^ (x >> np.uint64(30))
@@ -43,7 +60,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of ``symbols[start:end]`` for every span."""
-    size = 1 << max(20, int(len(symbols)).bit_length())
+    size = 1 << max(18, int(len(symbols)).bit_length())
     powers, inverses = _powers(size)
     sums = np.zeros(len(symbols) + 1, dtype=np.uint64)
     values = mixed(np.arange(256, dtype=np.uint64) + _MULTIPLIER)[symbols] if symbols.dtype == np.uint8 else mixed(symbols.astype(np.uint64) + _MULTIPLIER)
@@ -184,3 +201,33 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     total = int(lengths.sum())
     before = np.cumsum(lengths) - lengths
     return np.repeat(starts - before, lengths) + np.arange(total)
+
+
+class HashIndex:
+    """Finds 64-bit hashes among ``keys`` by open addressing, all at once."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys
+        bits = max(8, int(2 * len(keys)).bit_length())
+        self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
+        self.slots = np.full(1 << bits, -1, np.int32)
+        left, place = np.arange(len(keys), dtype=np.int32), (keys >> self.shift).astype(np.int64)
+        while len(left):
+            free = self.slots[place] < 0
+            self.slots[place[free]] = left[free]
+            lost = self.slots[place] != left
+            left, place = left[lost], (place[lost] + 1) & self.mask
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each hash in ``keys``, -1 where absent."""
+        place = (hashes >> self.shift).astype(np.int64)
+        found = self.slots[place].astype(np.int64)
+        if not len(self.keys):
+            return found
+        open_ones = np.flatnonzero((found >= 0) & (self.keys[found] != hashes))
+        while len(open_ones):
+            place[open_ones] = (place[open_ones] + 1) & self.mask
+            at = self.slots[place[open_ones]]
+            found[open_ones] = at
+            open_ones = open_ones[(at >= 0) & (self.keys[at] != hashes[open_ones])]
+        return found

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from etoile.llm.spans import text_slices
+from etoile.llm.spans import map_texts, text_slices
 from etoile.llm.word_encoder import WordEncoder
 
 BLOCK_SCHEMA = "part int, block int, doc_ids array<bigint>, n_tokens array<bigint>, n_ids bigint, bits int, payload binary"
@@ -102,7 +102,7 @@ def write_token_table(
     """
     bits = max(1, (vocabulary - 1).bit_length())
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(_block_writer(tokenizer_path, bits, end_id, block_ids), BLOCK_SCHEMA).write.parquet(path)
+    map_texts(ordered, _block_writer(tokenizer_path, bits, end_id, block_ids), BLOCK_SCHEMA).write.parquet(path)
 
 
 def block_starts(blocks: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from etoile.llm.spans import pre_tokens, ragged, text_slices
+from etoile.llm.spans import HashIndex, batched, map_texts, pre_tokens, ragged, span_hashes, text_slices
 
 #: Most words whose ids every task holds; about 20 MB.
 FREQUENT_WORDS = 1 << 19
@@ -59,48 +59,47 @@ def _word_ids(path: str, words: list[str]) -> list[bytes]:
 
 def _repeated_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words that occur more than once in about 16 MB of text, with their counts."""
-    for batch in batches:
-        for part in text_slices(batch.column("text"), 1 << 24):
+    parts = (part for batch in batches for part in text_slices(batch.column("text")))
+    for group in batched(parts, 64):
+        found = []
+        for part in group:
             tokens = pre_tokens(part)
-            _, sample, counts = np.unique(tokens.hashes, return_index=True, return_counts=True)
-            often = np.flatnonzero(counts > 1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([tokens.word(i) for i in sample[often].tolist()], pa.string()), pa.array(counts[often])], ["word", "n"]
-            )
+            distinct, sample, counts = np.unique(tokens.hashes, return_index=True, return_counts=True)
+            found.append((distinct, counts, tokens.text, tokens.starts[sample], tokens.ends[sample]))
+        hashes, counts = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+        _, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+        total = np.bincount(place, counts).astype(np.int64)
+        often = np.sort(first[total > 1])
+        owner = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])[often].tolist()
+        starts, ends = (np.concatenate([f[i] for f in found])[often].tolist() for i in (3, 4))
+        words = [found[o][2][a:b] for o, a, b in zip(owner, starts, ends, strict=True)]
+        yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(total[place[often]])], ["word", "n"])
 
 
 def _hashes(words: list[str]) -> np.ndarray:
     """The hashes that pre_tokens gives to these words."""
-    from etoile.llm.spans import span_hashes
-
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     ends = np.cumsum(lengths)
     return span_hashes(np.frombuffer("".join(words).encode("utf-32-le"), np.uint32), ends - lengths, ends)
 
 
 class FrequentWords:
-    """Ids of the words that every task knows, ordered by word hash."""
+    """Ids of the words that every task knows, most frequent first."""
 
     def __init__(self, words: list[str], ids: list[bytes]):
-        hashes = _hashes(words) if words else np.zeros(0, np.uint64)
-        order = np.argsort(hashes)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))[order] // 4
-        self.hashes, self.lengths = hashes[order], lengths
-        self.starts = np.cumsum(lengths) - lengths
-        self.ids = np.frombuffer(b"".join(ids[i] for i in order.tolist()), "<u4")
+        self.index = HashIndex(_hashes(words) if words else np.zeros(0, np.uint64))
+        self.lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.ids = np.frombuffer(b"".join(ids), "<u4")
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Each word's number from 1, or 0 for a word that is not among them."""
-        distinct, place = np.unique(hashes, return_inverse=True)
-        if not len(self.hashes):
-            return np.zeros(len(hashes), np.uint32)
-        at = np.minimum(np.searchsorted(self.hashes, distinct), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == distinct, at + 1, 0).astype(np.uint32)[place]
+        return self.index.find(hashes) + 1
 
 
 def frequent_words(docs: DataFrame, ranks_path: str, limit: int = FREQUENT_WORDS) -> FrequentWords:
     """The ``limit`` most frequent pre-tokens of the corpus with their ids."""
-    counts = docs.select("text").mapInArrow(_repeated_words, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = map_texts(docs.select("text"), _repeated_words, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,14 +111,29 @@ def frequent_words(docs: DataFrame, ranks_path: str, limit: int = FREQUENT_WORDS
     return FrequentWords(found["word"].to_pylist(), found["ids"].to_pylist())
 
 
-def _compressed(codes: np.ndarray) -> bytes:
-    """Word numbers, byte plane by byte plane, which compresses well."""
-    return zstandard.ZstdCompressor(level=1).compress(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+def _compressed(codes: np.ndarray, firsts: np.ndarray) -> list[bytes]:
+    """Each row's word numbers in one to three bytes of seven bits, compressed."""
+    sizes = 1 + (codes >= 1 << 7) + (codes >= 1 << 14)
+    starts = np.concatenate(([0], np.cumsum(sizes)))
+    out = np.zeros(starts[-1], np.uint8)
+    for i in range(3):
+        own = np.flatnonzero(sizes > i)
+        out[starts[own] + i] = (codes[own] >> 7 * i) & 127 | (sizes[own] > i + 1) << 7
+    data, compress = out.tobytes(), zstandard.ZstdCompressor(level=1).compress
+    edges = starts[firsts].tolist()
+    return [compress(data[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
 
 
 def _expanded(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
+    """The word numbers of one row."""
+    packed = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).astype(np.int64)
+    ends = np.flatnonzero(packed < 128)
+    starts = np.concatenate(([0], ends[:-1] + 1))[: len(ends)]
+    codes = packed[starts] & 127
+    for i in (1, 2):
+        own = np.flatnonzero(ends - starts >= i)
+        codes[own] |= (packed[starts[own] + i] & 127) << 7 * i
+    return codes
 
 
 def encode_and_decode(docs: DataFrame, ranks_path: str, limit: int = FREQUENT_WORDS) -> DataFrame:
@@ -143,8 +157,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, limit: int = FREQUENT_WOR
         for batch in batches:
             for part in text_slices(batch.column("text")):
                 tokens = pre_tokens(part)
-                codes = known.value.find(tokens.hashes)
-                packed = [_compressed(codes[a:b]) for a, b in zip(tokens.firsts[:-1].tolist(), tokens.firsts[1:].tolist(), strict=True)]
+                packed = _compressed(known.value.find(tokens.hashes), tokens.firsts)
                 own = batch.slice(part.first, part.last - part.first)
                 yield pa.RecordBatch.from_arrays([own.column("doc_id"), own.column("check"), pa.array(packed, pa.binary())], ["doc_id", "check", "codes"])
 
@@ -172,8 +185,8 @@ def encode_documents(docs: DataFrame, ranks_path: str, limit: int = FREQUENT_WOR
             ids = pa.array(_word_ids(ranks_path, runs.dictionary.to_pylist()), pa.binary()).take(runs.indices)
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("doc_id", "check", "position")] + [ids], ["doc_id", "check", "position", "ids"])
 
-    numbered = rows.mapInArrow(number_words, "doc_id bigint, check bigint, codes binary")
-    rare = rows.mapInArrow(rare_words, "word string, doc_id bigint, check bigint, position int")
+    numbered = map_texts(rows, number_words, "doc_id bigint, check bigint, codes binary")
+    rare = map_texts(rows, rare_words, "word string, doc_id bigint, check bigint, position int")
     # A very frequent word is never rare, so no word gathers many rows in one task.
     encoded = rare.repartition("word").sortWithinPartitions("word").mapInArrow(encode_once, "doc_id bigint, check bigint, position int, ids binary")
     # Repeated rows bring the same positions and ids; the set holds them once.
@@ -186,7 +199,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, limit: int = FREQUENT_WOR
         for batch in batches:
             out = []
             for codes, rare_column in zip(batch.column("codes"), batch.column("rare"), strict=True):
-                codes = _expanded(codes.as_py()).astype(np.int64) - 1
+                codes = _expanded(codes.as_py()) - 1
                 flat, starts, lengths = words.ids, words.starts, words.lengths
                 if rare_column.is_valid:
                     own = rare_column.values
@@ -214,5 +227,5 @@ def encode_documents(docs: DataFrame, ranks_path: str, limit: int = FREQUENT_WOR
             )
 
     joined = numbered.join(placed, ["doc_id", "check"], "left").select("doc_id", "codes", "rare")
-    return joined.mapInArrow(reassemble, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string, ids array<int>")
+    return map_texts(joined, reassemble, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string, ids array<int>")
 
