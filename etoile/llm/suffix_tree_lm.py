@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from etoile.llm.spans import TextSlice, mixed, text_slices, words
+from etoile.llm.spans import HashIndex, TextSlice, batched, map_texts, mixed, text_slices, words
 from etoile.session import stored
 
 #: Share of all tokens that a sequence needs to enter the tree.
@@ -33,7 +33,8 @@ COMMON_WORDS = 1 << 18
 LONGEST_CONTEXT = 2
 #: Weight of the shorter context's prediction, in occurrences.
 SMOOTHING = 10.0
-COUNT_BYTES = 1 << 25
+#: Text slices counted together before their counts leave a task; about 16 MB.
+COUNTED_SLICES = 64
 _RADIX = 1 << 20
 _END = mixed(np.array([20], np.uint64))
 
@@ -65,8 +66,7 @@ class SuffixTree:
     """Counts of common words, the words that the tree knows, and its levels."""
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray, total: int, distinct: int, least: float):
-        order = np.argsort(hashes)
-        self.hashes, self.counts = hashes[order], counts[order]
+        self.index, self.counts = HashIndex(hashes), counts
         self.total, self.distinct = total, distinct
         self.base = np.log10((self.counts + 1) / self.ground)
         #: Numbers of the words in the tree, -1 for others.
@@ -137,15 +137,15 @@ def _counted(values: np.ndarray, name: str) -> pa.RecordBatch:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch.column("text"), COUNT_BYTES):
-            yield _counted(tokens(part)[0], "word")
+    parts = (part for batch in batches for part in text_slices(batch.column("text")))
+    for group in batched(parts, COUNTED_SLICES):
+        yield _counted(np.concatenate([tokens(part)[0] for part in group]), "word")
 
 
 def fit(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
     """The tree learned from ``docs`` (``text``) and the counts of all words (``word``, ``n``)."""
     spark = docs.sparkSession
-    counts = stored(_summed(docs.select("text").mapInArrow(_count_words, "word bigint, n bigint"), "word"))
+    counts = stored(_summed(map_texts(docs.select("text"), _count_words, "word bigint, n bigint"), "word"))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
     least = max(5.0, LEAST_SHARE * total)
@@ -156,20 +156,20 @@ def fit(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
 
         def count_sequences(batches: Iterator[pa.RecordBatch], known=known, length=length) -> Iterator[pa.RecordBatch]:
             tree, contexts = known.value
-            for batch in batches:
+            parts = (part for batch in batches for part in text_slices(batch.column("text")))
+            for group in batched(parts, COUNTED_SLICES):
                 found = []
-                for part in text_slices(batch.column("text")):
+                for part in group:
                     hashes, firsts = tokens(part)
-                    numbers = tree.number[_sorted_find(tree.hashes, hashes)]
+                    numbers = tree.number[tree.index.find(hashes)]
                     context = tree.sequences(numbers, np.repeat(np.arange(len(firsts) - 1), np.diff(firsts)), length)
-                    good = (numbers >= 0) & (context >= 0)
+                    good = np.flatnonzero((numbers >= 0) & (context >= 0))
                     if length > 1:
-                        good &= _sorted_find(contexts, context) >= 0
+                        good = good[_sorted_find(contexts, context[good]) >= 0]
                     found.append(context[good] * _RADIX + numbers[good])
-                if found:
-                    yield _counted(np.concatenate(found), "sequence")
+                yield _counted(np.concatenate(found), "sequence")
 
-        grown = _summed(docs.select("text").mapInArrow(count_sequences, "sequence bigint, n bigint"), "sequence")
+        grown = _summed(map_texts(docs.select("text"), count_sequences, "sequence bigint, n bigint"), "sequence")
         grown = grown.filter(F.col("n") >= least).toArrow()
         sequences, numbers = grown["sequence"].to_numpy(), grown["n"].to_numpy()
         tree.grow(sequences, numbers, frequent)
@@ -194,7 +194,7 @@ def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
                 hashes, firsts = tokens(part)
                 rows = len(firsts) - 1
                 row = np.repeat(np.arange(rows), np.diff(firsts))
-                at = _sorted_find(tree.hashes, hashes)
+                at = tree.index.find(hashes)
                 numbers = tree.number[at]
                 gain = tree.gains(numbers, [tree.sequences(numbers, row, i + 1) for i in range(len(tree.levels))])
                 common = at >= 0
@@ -217,8 +217,8 @@ def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
                 }
                 yield pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in columns.values()], list(columns))
 
-    rated = docs.select("doc_id", "text").mapInArrow(
-        rate, "row bigint, doc_id bigint, word bigint, n_tokens bigint, n_known bigint, base double, gain double"
+    rated = map_texts(
+        docs.select("doc_id", "text"), rate, "row bigint, doc_id bigint, word bigint, n_tokens bigint, n_known bigint, base double, gain double"
     )
     joined = rated.join(counts, "word", "left")
     count = F.coalesce("n", F.lit(0))
