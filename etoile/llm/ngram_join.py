@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from etoile.llm.spans import TextSlice, mixed, ragged, text_slices, words
+from etoile.llm.spans import TextSlice, map_texts, mixed, ragged, text_slices, words
 from etoile.operators.graph import connected_components
 from etoile.session import stored
 
@@ -225,7 +225,7 @@ def similar_components(docs: DataFrame) -> DataFrame:
     links.  Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
     id that links lead to, for every row.  Other columns are ignored.
     """
-    found = stored(docs.select("doc_id", "text").mapInArrow(_prefixes, "doc_id bigint, n_shingles bigint, digest bigint, other bigint, prefix array<bigint>"))
+    found = stored(map_texts(docs.select("doc_id", "text"), _prefixes, "doc_id bigint, n_shingles bigint, digest bigint, other bigint, prefix array<bigint>"))
     same = ["n_shingles", "digest", "other"]
     narrow = found.select("doc_id", *same)
     firsts = narrow.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
@@ -243,9 +243,10 @@ def similar_components(docs: DataFrame) -> DataFrame:
     placed = stored(placed.select(F.col("node").alias("doc_id"), pairs.alias("units")))
     texts = docs.select("doc_id", "text").join(placed, "doc_id")
     unit = "struct<component:bigint,one:bigint,two:bigint>"
-    whole = texts.mapInArrow(_whole_sets, f"doc_id bigint, units array<{unit}>, shingles binary")
+    whole = map_texts(texts, _whole_sets, f"doc_id bigint, units array<{unit}>, shingles binary")
     units = whole.select("doc_id", "shingles", F.explode("units").alias("unit")).select("doc_id", "shingles", F.concat_ws(" ", "unit.component", "unit.one", "unit.two").alias("unit"))
-    links = units.repartition("unit").sortWithinPartitions("unit").mapInArrow(_link_units, "src bigint, dst bigint")
+    ordered = units.repartition("unit").sortWithinPartitions("unit")
+    links = map_texts(ordered, _link_units, "src bigint, dst bigint")
     components = connected_components(links).select(F.col("node").alias("first_id"), "component")
     return members.join(components, "first_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
 
