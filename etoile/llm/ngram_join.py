@@ -31,9 +31,10 @@ from etoile.session import stored
 SHINGLE_WORDS = 5
 #: Two sets are similar if 100 * intersection >= PERCENT * union.
 PERCENT = 80
-#: Shared shingles asked of the compared prefixes; more of them part documents
-#: better that have only a passage in common, and make the prefixes longer.
-SHARED = 33
+#: Shared shingles asked of the compared prefixes: this many, or this share of a
+#: larger set.  More of them part documents better that have only passages in
+#: common, and make the prefixes longer.
+SHARED, SHARED_SHARE = 33, 0.1
 #: Shingles in a block of a large group.
 BLOCK_SHINGLES = 1_000_000
 
@@ -57,9 +58,15 @@ def shingle_sets(part: TextSlice) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
-def asked(size: int) -> int:
-    """Shingles that the prefixes of two similar sets share at least."""
-    return min(-(-size * PERCENT // 100), SHARED)
+def prefix_length(size: int) -> int:
+    """How many of its first shingles a set is compared by.
+
+    A similar set lacks at most ``size - ceil(0.8 * size)`` of them and is at most
+    1.25 times as large.  So the prefixes of two similar sets share as many as
+    either set asks for, or all that the sets share.
+    """
+    largest_partner = size * 100 // PERCENT
+    return min(size, size - -(-size * PERCENT // 100) + max(SHARED, int(np.ceil(largest_partner * SHARED_SHARE))))
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,8 +78,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sizes.append(size)
                 digests.append(own.sum())
                 others.append(mixed(own).sum())
-                # At most size - ceil(0.8 * size) shingles are missing in a similar set.
-                prefixes.append(own[: size - -(-size * PERCENT // 100) + asked(size)].view(np.int64))
+                prefixes.append(own[: prefix_length(size)].view(np.int64))
             ends = np.concatenate(([0], np.cumsum([len(p) for p in prefixes]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -93,7 +99,8 @@ def _candidate_groups(sets: DataFrame) -> DataFrame:
     held = shingles.join(spread, "shingle").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("docs", "shingle"))).alias("shared"))
     held = held.join(sets.select("doc_id", "n_shingles"), "doc_id")
     # A partner shares as many as asked for, so the rarest of them is among these.
-    least = F.least(F.ceil(F.col("n_shingles") * PERCENT / 100), F.lit(SHARED)).cast("int")
+    asked = F.greatest(F.lit(SHARED), F.ceil(F.col("n_shingles") * SHARED_SHARE))
+    least = F.least(F.ceil(F.col("n_shingles") * PERCENT / 100), asked).cast("int")
     rare = held.withColumn("most", F.size("shared") - least + 1).filter("most > 0")
     rare = stored(rare.select("doc_id", F.explode(F.slice("shared", 1, F.col("most"))["shingle"]).alias("shingle")))
     hubs = rare.groupBy("shingle").agg(F.min("doc_id").alias("hub"))
