@@ -136,6 +136,13 @@ def _expanded(data: bytes) -> np.ndarray:
     return codes
 
 
+def _id_lists(lists: list[np.ndarray | None]) -> pa.Array:
+    if not len(lists) or lists[0] is None:
+        return pa.nulls(len(lists), pa.list_(pa.int32()))
+    ends = np.concatenate(([0], np.cumsum([len(ids) for ids in lists]))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(lists).astype(np.int32)))
+
+
 def encode_and_decode(docs: DataFrame, ranks_path: str, limit: int = FREQUENT_WORDS) -> DataFrame:
     """Token ids of every text and the bytes they decode to, both as digests.
 
@@ -222,7 +229,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, limit: int = FREQUENT_WOR
                 out.append((len(listed), digest, hashlib.sha256(text).hexdigest(), ids if keep_ids else None))
             counts, ids_digests, text_digests, lists = zip(*out, strict=True) if out else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string()), pa.array(lists, pa.list_(pa.int32()))],
+                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string()), _id_lists(lists)],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"],
             )
 
