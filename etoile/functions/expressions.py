@@ -15,6 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PASS_MARK = 10.0
+#: Signs removed around codes typed by hand.
+WHITE_SPACE = " \t\n\r\x0b\x0c\u00a0"
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -97,15 +99,15 @@ def whole_days_between(start: Column | str, end: Column | str) -> Column:
 
 def normalized_operation(op: Column | str) -> Column:
     """Feed operation with surrounding white space removed, upper-cased."""
-    return F.upper(F.trim(_col(op)))
+    return F.upper(F.trim(_col(op), F.lit(WHITE_SPACE)))
 
 
 def normalized_type(t: Column | str) -> Column:
     """Assessment type with surrounding white space removed, lower-cased."""
-    return F.lower(F.trim(_col(t)))
+    return F.lower(F.trim(_col(t), F.lit(WHITE_SPACE)))
 
 
 def normalized_sex(s: Column | str) -> Column:
     """Recorded sex as 'F' or 'M'; anything else becomes NULL."""
-    v = F.upper(F.trim(_col(s)))
+    v = F.upper(F.trim(_col(s), F.lit(WHITE_SPACE)))
     return F.when(v.isin("F", "M"), v)

@@ -8,6 +8,8 @@ the executors like every other job.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -22,12 +24,12 @@ FEATURES = ["nb_notes", "moyenne_exacte", "note_min", "note_max", "part_reussite
 
 
 def half_year_features(
-    fact: DataFrame, dim_temps: DataFrame, dim_type_evaluation: DataFrame, mark: float = PASS_MARK
+    fact: DataFrame, dim_temps: DataFrame, dim_type_evaluation: DataFrame, as_of: date, mark: float = PASS_MARK
 ) -> DataFrame:
     """Per (student, half-year): grade count, exact mean, range, pass share,
-    spread and share of exams.  Dates after today (junk future dates) are left
+    spread and share of exams.  Dates after ``as_of`` (junk future dates) are left
     out.  ``periode`` = 2 * year + (half - 1), so consecutive half-years differ by 1."""
-    t = F.broadcast(dim_temps.where(F.col("date_evaluation") <= F.current_date()).select(
+    t = F.broadcast(dim_temps.where(F.col("date_evaluation") <= F.lit(as_of)).select(
         "id_DimTemps", "annee", "semestre"
     ))
     ty = F.broadcast(dim_type_evaluation.select(
@@ -111,13 +113,24 @@ def score_failure_risk(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def predict_student_failure(
-    fact: DataFrame, dim_temps: DataFrame, dim_type_evaluation: DataFrame, mark: float = PASS_MARK
+    fact: DataFrame,
+    dim_temps: DataFrame,
+    dim_type_evaluation: DataFrame,
+    dim_etudiant: DataFrame,
+    as_of: date,
+    mark: float = PASS_MARK,
 ) -> DataFrame:
-    """Train on every (half-year, next half-year) pair, then score each student's latest half-year."""
-    features = half_year_features(fact, dim_temps, dim_type_evaluation, mark)
+    """Train on every (half-year, next half-year) pair, then score each student's latest half-year.
+
+    Returns every student of ``dim_etudiant``; the risk of a student without
+    grades up to ``as_of`` is NULL.
+    """
+    features = half_year_features(fact, dim_temps, dim_type_evaluation, as_of, mark)
     features = reliable_checkpoint(features)
     model = train_failure_model(failure_training_set(features, mark))
-    return score_failure_risk(model, latest_half_year(features))
+    scored = score_failure_risk(model, latest_half_year(features))
+    students = dim_etudiant.select(F.col("id_etudiant").alias("id_DimEtudiant_FK"))
+    return students.join(scored, "id_DimEtudiant_FK", "left")
 
 
 def _shrunk_effects(residuals: DataFrame, key: str, out: str, noise: float) -> DataFrame:

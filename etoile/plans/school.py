@@ -11,6 +11,7 @@ your own :class:`~etoile.sinks.store.TableStore` to the functions of
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -496,9 +497,14 @@ def teaching_network_components(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def predict_student_failure(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Risk that each student averages below 10 in the half-year after their latest one."""
+    """Risk that each student averages below 10 in the half-year after their latest one.
+
+    Grades count up to the day of the feed's last arrival, the date of the extract.
+    """
     wh = _wh(spark, source_dir)
-    return modeling.predict_student_failure(wh.fait_notes, wh.dim_temps, wh.dim_type_evaluation)
+    last_arrival = Sources(spark, source_dir).saisie_note.agg(F.max("recu_le")).first()[0]
+    as_of = last_arrival.date() if last_arrival else date.max
+    return modeling.predict_student_failure(wh.fait_notes, wh.dim_temps, wh.dim_type_evaluation, wh.dim_etudiant, as_of)
 
 
 def impute_missing_grades(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,21 +11,23 @@ from __future__ import annotations
 import os
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 
 class Files:
     def __init__(self, spark: SparkSession, root: str):
-        self._jvm = None
         try:
             sc = spark.sparkContext
-            jvm = sc._jvm
-            if jvm is not None:
-                self._Path = jvm.org.apache.hadoop.fs.Path
-                self._fs = self._Path(root).getFileSystem(sc._jsc.hadoopConfiguration())
-                self._jvm = jvm
-        except Exception:
+        except (PySparkAttributeError, PySparkNotImplementedError, RuntimeError):  # a client session has no context of its own
             self._jvm = None
+            if urlparse(root).scheme not in ("file", ""):
+                raise
+            return
+        self._jvm = sc._jvm
+        self._Path = self._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(root).getFileSystem(sc._jsc.hadoopConfiguration())
 
     @staticmethod
     def _local(path: str) -> str:
@@ -62,6 +64,24 @@ class Files:
         os.rename(self._local(src), self._local(dst))
         return True
 
+    def claim(self, path: str) -> bool:
+        """Create the empty file ``path``; False if it exists, whoever made it."""
+        if self._jvm is not None:
+            if self._fs.exists(self._Path(path)):
+                return False
+            try:
+                self._fs.create(self._Path(path), False).close()
+            except Py4JJavaError:
+                if self._fs.exists(self._Path(path)):
+                    return False
+                raise
+            return True
+        try:
+            os.close(os.open(self._local(path), os.O_CREAT | os.O_EXCL))
+        except FileExistsError:
+            return False
+        return True
+
     @staticmethod
     def parent_and_name(path: str) -> tuple[str, str]:
         trimmed = path.rstrip("/")

@@ -112,14 +112,20 @@ class TableStore:
         return self.spark.read.parquet(f"{path}/{part}")
 
     def _swap_in(self, name: str, staging: str) -> str:
+        """Move a staged folder to the next free version.
+
+        A version number belongs to the writer that creates its claim file, so
+        two writers never move their folders to the same name.
+        """
         table_dir = self._table_dir(name)
-        while True:
-            versions = self._versions(name)
-            target = f"{table_dir}/{_VERSION}{(versions[-1] if versions else 0) + 1:012d}"
-            if self._files.rename(staging, target):
-                return target
-            if not self._files.exists(staging):
-                raise RuntimeError(f"staged write of {name!r} disappeared before publication")
+        versions = self._versions(name)
+        number = (versions[-1] if versions else 0) + 1
+        while not self._files.claim(f"{table_dir}/_claim-{number:012d}"):
+            number += 1
+        target = f"{table_dir}/{_VERSION}{number:012d}"
+        if not self._files.rename(staging, target):
+            raise RuntimeError(f"could not move the staged write of {name!r} to {target}")
+        return target
 
     def publish_counted(self, name: str, df: DataFrame) -> tuple[int, int]:
         """Publish and return (rows written by the job, rows read back)."""

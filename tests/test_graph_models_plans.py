@@ -3,6 +3,8 @@ and plan checks (no Python UDF, no cartesian product, pushed-down filters)."""
 
 from __future__ import annotations
 
+from datetime import date
+
 import random
 import tempfile
 
@@ -11,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from etoile.operators import modeling
-from etoile.operators.graph import propagate_min_labels, teaching_network_components
+from etoile.operators.graph import connected_components, propagate_min_labels, teaching_network_components
 from etoile.plans import school
 from etoile.plans.warehouse import SchoolWarehouse
 from etoile.sources.tables import Sources
@@ -63,7 +65,7 @@ def test_teaching_network_components(spark):
 
 def test_failure_model_beats_majority_on_held_out_half_year(spark, medium_dir):
     wh = SchoolWarehouse(Sources(spark, medium_dir))
-    features = modeling.half_year_features(wh.fait_notes, wh.dim_temps, wh.dim_type_evaluation).cache()
+    features = modeling.half_year_features(wh.fait_notes, wh.dim_temps, wh.dim_type_evaluation, date(2025, 7, 31)).cache()
     labelled = modeling.failure_training_set(features).cache()
     last = labelled.agg(F.max("periode")).first()[0]
     train, test = labelled.where(F.col("periode") < last), labelled.where(F.col("periode") == last)
@@ -141,3 +143,17 @@ def test_fact_scan_pushes_null_filters_and_prunes_columns(spark, small_dir):
     plan = school.fait_notes(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(date_evaluation), IsNotNull(type_evaluation)" in plan
     assert "ReadSchema: struct<id_etudiant:string,id_classe:bigint>" in plan
+
+
+def test_components_of_a_path_longer_than_a_thousand_nodes(spark):
+    path = spark.range(1500).selectExpr("id as src", "id + 1 as dst")
+    found = connected_components(path.unionByName(spark.createDataFrame([(5000, 4000), (7, 7)], path.schema)))
+    assert {(r.component, r["count"]) for r in found.groupBy("component").count().collect()} == {(0, 1501), (4000, 2)}
+
+
+def test_every_student_gets_a_row_whatever_the_clock_says(spark, small_dir):
+    from etoile.plans import school
+
+    risk = school.predict_student_failure(spark, small_dir)
+    assert risk.count() == school.dim_etudiant(spark, small_dir).count()
+    assert risk.filter("proba_echec is not null").count() > 0

@@ -179,3 +179,14 @@ def test_gating_dimensions_too_withholds_them(spark, small_dir):
         SchoolWarehouse(Sources(spark, small_dir)), store, 0.20, gate_dimensions=True
     ).collect()
     assert {r.table_cible for r in allowed} == {"qc_report", *warehouse.DIMENSIONS, *warehouse.FACT_SIDE}
+
+
+def test_a_claimed_version_is_left_to_its_writer(spark, tmp_path):
+    from etoile.sinks.store import TableStore
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    first = store.publish("t", spark.range(1))
+    # Another writer has claimed the next version and is about to move its folder there.
+    assert store._files.claim(f"{tmp_path}/store/t/_claim-000000000002")
+    second = store.publish("t", spark.range(2))
+    assert first.endswith("1") and second.endswith("3") and store.read("t").count() == 2
