@@ -114,7 +114,7 @@ def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
 def _features_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch.column("text")):
-            rows = pa.FixedSizeListArray.from_arrays(pa.array(features(part).ravel()), FEATURES).cast(pa.list_(pa.float64()))
+            rows = pa.FixedSizeListArray.from_arrays(pa.array(features(part).ravel().astype(np.float32)), FEATURES).cast(pa.list_(pa.float32()))
             yield pa.RecordBatch.from_arrays([batch.column("trusted").slice(part.first, part.last - part.first), rows], ["trusted", "features"])
 
 
@@ -131,19 +131,20 @@ def fit(docs: DataFrame, trusted: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     # The unlabelled sample is one of all texts, as the prior asks for.
     some = texts.filter(place >= 1 - sample_rows / max(docs.count(), 1)).select("text", F.lit(False).alias("trusted"))
     sample = texts.join(F.broadcast(some_good), "doc_id").select("text", "trusted").unionByName(some)
-    table = map_texts(sample, _features_of, "trusted boolean, features array<double>").toArrow()
+    table = map_texts(sample, _features_of, "trusted boolean, features array<float>").toArrow()
     if not len(table):
         return None
-    rows = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
+    rows = np.concatenate([chunk.flatten().to_numpy() for chunk in table["features"].chunks]).reshape(-1, FEATURES)
     is_good = table["trusted"].to_numpy()
+    del table
     # The order of rows differs between runs; the model must not.
     order = np.lexsort((*rows.T[::8], is_good))
     rows, is_good = rows[order], is_good[order]
     if is_good.all() or not is_good.any():
         return None
-    model = Classifier(rows.mean(axis=0), rows.std(axis=0) + 1e-3, np.zeros(FEATURES + 1))
-    inputs = model.inputs(rows)
-    positive, unlabelled = inputs[is_good], inputs[~is_good]
+    model = Classifier(rows.mean(axis=0, dtype=np.float64), rows.std(axis=0, dtype=np.float64) + 1e-3, np.zeros(FEATURES + 1))
+    positive, unlabelled = model.inputs(rows[is_good]), model.inputs(rows[~is_good])
+    del rows
     # Every other text tells the samples apart, the rest measure the prior.
     apart = _minimise(positive[::2], unlabelled[::2], None)
     held = [half[1::2] if len(half) > 1 else half for half in (positive, unlabelled)]

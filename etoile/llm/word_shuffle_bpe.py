@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,11 +87,10 @@ def _hashes(words: list[str]) -> np.ndarray:
 class FrequentWords:
     """Ids of the words that every task knows, most frequent first."""
 
-    def __init__(self, words: list[str], ids: list[bytes]):
-        self.index = HashIndex(_hashes(words) if words else np.zeros(0, np.uint64))
-        self.lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.ids = np.frombuffer(b"".join(ids), "<u4")
+    def __init__(self, hashes: np.ndarray, lengths: np.ndarray, ids: np.ndarray):
+        self.index = HashIndex(hashes)
+        self.lengths, self.ids = lengths, ids
+        self.starts = np.cumsum(lengths) - lengths
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Each word's number from 1, or 0 for a word that is not among them."""
@@ -103,12 +103,17 @@ def frequent_words(docs: DataFrame, ranks_path: str, limit: int = FREQUENT_WORDS
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = _word_ids(ranks_path, batch.column("word").to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids, pa.binary())], ["word", "ids"])
+            words = batch.column("word").to_pylist()
+            if words:
+                ids = pa.array(_word_ids(ranks_path, words), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(_hashes(words).view(np.int64)), ids], ["hash", "ids"])
 
     top = counts.orderBy(F.desc("n"), "word").limit(limit).select("word")
-    found = top.mapInArrow(encode, "word string, ids binary").toArrow()
-    return FrequentWords(found["word"].to_pylist(), found["ids"].to_pylist())
+    found = top.mapInArrow(encode, "hash bigint, ids binary").toArrow()
+    # Python objects for every word would take the driver many times the memory.
+    lengths = pc.binary_length(found["ids"]).to_numpy().astype(np.int64) // 4
+    ids = [np.frombuffer(b"".join(chunk.to_pylist()), "<u4") for chunk in found["ids"].chunks]
+    return FrequentWords(found["hash"].to_numpy().view(np.uint64), lengths, np.concatenate([np.zeros(0, "<u4"), *ids]))
 
 
 def _compressed(codes: np.ndarray, firsts: np.ndarray) -> list[bytes]:
