@@ -30,17 +30,19 @@ def rank_within(
 
     ``tiebreak`` columns only order rows inside a block of equal values, so
     that a very large tie block can still be spread over several sort ranges;
-    they do not change any rank.
+    they do not change any rank.  Rows without a group form one group, and a
+    NULL value ranks after all others.
     """
     direction = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     order = [F.col(group).asc_nulls_last(), direction, *[F.col(c).asc_nulls_last() for c in tiebreak or []]]
     numbered = sequential_key(df, order, "_seq")
-    group_start = numbered.groupBy(group).agg(F.min("_seq").alias("_g0"))
-    tie_start = numbered.groupBy(group, value).agg(F.min("_seq").alias("_t0"))
-    starts = tie_start.join(group_start, group, "inner").select(
-        group, value, (F.col("_t0") - F.col("_g0") + 1).cast("int").alias(rank)
+    group_start = numbered.groupBy(F.col(group).alias("_g")).agg(F.min("_seq").alias("_g0"))
+    tie_start = numbered.groupBy(F.col(group).alias("_tg"), F.col(value).alias("_tv")).agg(F.min("_seq").alias("_t0"))
+    starts = tie_start.join(group_start, F.col("_tg").eqNullSafe(F.col("_g"))).select(
+        "_tg", "_tv", (F.col("_t0") - F.col("_g0") + 1).cast("int").alias(rank)
     )
-    return numbered.drop("_seq").join(starts, [group, value], "inner")
+    same = F.col(group).eqNullSafe(F.col("_tg")) & F.col(value).eqNullSafe(F.col("_tv"))
+    return numbered.join(starts, same).drop("_seq", "_tg", "_tv")
 
 
 def student_means_by_class(fact: DataFrame) -> DataFrame:

@@ -54,6 +54,13 @@ def test_rank_within_ascending(spark):
     assert got == {"b": 1, "c": 1, "a": 3, "d": 1}
 
 
+def test_rank_within_keeps_null_groups_and_values(spark):
+    rows = [(1, "a", 3.0), (1, "b", None), (1, "c", None), (None, "d", 5.0), (None, "e", 7.0), (None, "f", None)]
+    df = spark.createDataFrame(rows, "g long, s string, v double")
+    got = {r.s: r.rang for r in rank_within(df, "g", "v").collect()}
+    assert got == {"a": 1, "b": 2, "c": 2, "e": 1, "d": 2, "f": 3}
+
+
 def test_keys_do_not_depend_on_input_partitioning(spark):
     base = spark.range(500).select(F.format_string("k%05d", (F.col("id") * 7919) % 500).alias("id"))
     a = {r.id: r.k for r in sequential_key(base.repartition(3), ["id"], "k").collect()}
