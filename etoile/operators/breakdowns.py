@@ -12,21 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from etoile.functions.expressions import cents, mean_of_cents, normalized_sex, school_year
+from etoile.functions.expressions import PASS_MARK, cents, mean_of_cents, normalized_sex, percentage, school_year, semester
 from etoile.operators.indicators import grade_stats, graded
 
 
-def _with_calendar(fact: DataFrame, dim_temps: DataFrame) -> DataFrame:
-    t = F.broadcast(
-        dim_temps.select("id_DimTemps", "date_evaluation", "annee", "mois", "semestre")
-    )
-    return fact.join(t, F.col("id_DimTemps_Fk") == F.col("id_DimTemps"))
-
-
-def student_semester_means(fact: DataFrame, dim_temps: DataFrame) -> DataFrame:
+def student_semester_means(dated_fact: DataFrame) -> DataFrame:
     """Grade count and rounded mean per (student, calendar year, half-year)."""
     stats = grade_stats(
-        _with_calendar(fact, dim_temps),
+        dated_fact.withColumns({"annee": F.year("date_evaluation"), "semestre": semester("date_evaluation")}),
         ["id_DimEtudiant_FK", "annee", "semestre"],
         with_range=False,
         with_passes=False,
@@ -53,11 +46,9 @@ def student_progress(semester_means: DataFrame) -> DataFrame:
     return both.select("id_DimEtudiant_FK", "annee", "moyenne_s1", "moyenne_s2", diff.alias("progression"))
 
 
-def subject_mean_by_school_year(fact: DataFrame, dim_temps: DataFrame) -> DataFrame:
+def subject_mean_by_school_year(dated_fact: DataFrame) -> DataFrame:
     """Grade count and rounded mean per (subject, school year starting in September)."""
-    rows = _with_calendar(fact, dim_temps).withColumn(
-        "annee_rentree", school_year("date_evaluation").cast("int")
-    )
+    rows = dated_fact.withColumn("annee_rentree", school_year("date_evaluation").cast("int"))
     return grade_stats(
         rows,
         ["id_DimMatiere_FK", "annee_rentree"],
@@ -67,11 +58,53 @@ def subject_mean_by_school_year(fact: DataFrame, dim_temps: DataFrame) -> DataFr
     )
 
 
-def subject_type_means(fact: DataFrame, dim_type_evaluation: DataFrame) -> DataFrame:
+def subject_type_means(dated_fact: DataFrame) -> DataFrame:
     """Grade count, rounded mean and pass rate per (subject, raw assessment type)."""
-    ty = F.broadcast(dim_type_evaluation)
-    rows = fact.join(ty, F.col("id_DimTypeEvaluation_FK") == F.col("id_DimTypeEvaluation"))
-    return grade_stats(rows, ["id_DimMatiere_FK", "type_evaluation"], with_range=False, with_passes=False)
+    return grade_stats(dated_fact, ["id_DimMatiere_FK", "type_evaluation"], with_range=False, with_passes=False)
+
+
+CUBE_AXES = ["annee_rentree", "niveau", "filiere", "id_matiere"]
+
+
+def dashboard_cube(dated_fact: DataFrame, classe: DataFrame, mark: float = PASS_MARK) -> DataFrame:
+    """Grade indicators for every subset of school year, study level, track and subject.
+
+    ``axes`` names the subset ('' for the grand total); the other axes are NULL.
+    Grades are first summed per student and full set of axes, so only those sums
+    are repeated for the subsets, and students are counted without sets of ids.
+    """
+    grades = graded(dated_fact).groupBy(
+        school_year("date_evaluation").cast("int").alias("annee_rentree"),
+        "id_DimClasse_FK",
+        F.col("id_DimMatiere_FK").alias("id_matiere"),
+        "id_DimEtudiant_FK",
+    )
+    sums = grades.agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(cents("note")).alias("_s"), F.count_if(F.col("note") >= mark).alias("_p")
+    ).join(classe.select(F.col("id_classe").alias("id_DimClasse_FK"), "niveau", "filiere"), "id_DimClasse_FK")
+    subsets = [[a for i, a in enumerate(CUBE_AXES) if mask >> i & 1] for mask in range(2 ** len(CUBE_AXES))]
+    types = dict(sums.dtypes)
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(",".join(kept)).alias("axes"),
+                *[(F.col(a) if a in kept else F.lit(None).cast(types[a])).alias(a) for a in CUBE_AXES],
+            )
+            for kept in subsets
+        ]
+    )
+    key = ["axes", *CUBE_AXES]
+    per_student = (
+        sums.select(F.inline(cells), "id_DimEtudiant_FK", "_n", "_s", "_p")
+        .groupBy(*key, "id_DimEtudiant_FK")
+        .agg(*[F.sum(c).alias(c) for c in ("_n", "_s", "_p")])
+    )
+    totals = per_student.groupBy(*key).agg(
+        F.sum("_n").alias("nb_notes"), F.count(F.lit(1)).alias("nb_etudiants"), F.sum("_s").alias("_s"), F.sum("_p").alias("_p")
+    )
+    return totals.select(
+        *key, "nb_notes", "nb_etudiants", mean_of_cents("_s", "nb_notes").alias("moyenne"), percentage("_p", "nb_notes").alias("taux_reussite_pct")
+    )
 
 
 def subject_means_by_sex(fact: DataFrame, etudiant: DataFrame) -> DataFrame:

@@ -212,11 +212,8 @@ def weighted_student_average(fact: DataFrame) -> DataFrame:
     )
 
 
-def monthly_volume(fact: DataFrame, dim_temps: DataFrame) -> DataFrame:
+def monthly_volume(dated_fact: DataFrame) -> DataFrame:
     """Fact rows and graded fact rows per calendar month of the assessment date."""
-    t = F.broadcast(dim_temps.select("id_DimTemps", "annee", "mois"))
-    return (
-        fact.join(t, F.col("id_DimTemps_Fk") == F.col("id_DimTemps"))
-        .groupBy("annee", "mois")
-        .agg(F.count(F.lit(1)).alias("nb_faits"), F.count("note").alias("nb_notees"))
-    )
+    return dated_fact.groupBy(
+        F.year("date_evaluation").alias("annee"), F.month("date_evaluation").alias("mois")
+    ).agg(F.count(F.lit(1)).alias("nb_faits"), F.count("note").alias("nb_notees"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from etoile.functions.expressions import PASS_MARK, cents, mean_of_cents, normalized_type
 from etoile.operators.indicators import graded
+from etoile.operators.skew import join_splitting_hot_keys
 from etoile.session import reliable_checkpoint
 
 FEATURES = ["nb_notes", "moyenne_exacte", "note_min", "note_max", "part_reussite", "ecart_type", "part_examens"]
@@ -136,13 +137,13 @@ def predict_student_failure(
 def _shrunk_effects(residuals: DataFrame, key: str, out: str, noise: float) -> DataFrame:
     """Per-group mean residual shrunk by its estimated reliability.
 
-    With ``noise`` the variance of one grade around its group's true effect,
-    the spread of the true effects is estimated as
-    ``tau2 = max(0, var(group means) - mean(noise / n))`` and each group mean
-    is multiplied by ``tau2 / (tau2 + noise / n)`` (empirical Bayes): groups
-    with few grades, or effects that are mostly noise, stay near zero.
+    ``residuals`` holds sums ``_r`` over ``_n`` grades each.  With ``noise`` the
+    variance of one grade around its group's true effect, the spread of the true
+    effects is estimated as ``tau2 = max(0, var(group means) - mean(noise / n))``
+    and each group mean is multiplied by ``tau2 / (tau2 + noise / n)`` (empirical
+    Bayes): groups with few grades, or effects that are mostly noise, stay near zero.
     """
-    groups = residuals.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.avg("_r").alias("_m"))
+    groups = residuals.groupBy(key).agg(F.sum("_n").alias("_n"), (F.sum("_r") / F.sum("_n")).alias("_m"))
     spread = groups.agg(F.var_pop("_m").alias("v"), F.avg(F.lit(noise) / F.col("_n")).alias("e")).first()
     tau2 = max(0.0, (spread["v"] or 0.0) - (spread["e"] or 0.0))
     factor = F.lit(tau2) / (F.lit(tau2) + F.lit(noise) / F.col("_n")) if tau2 > 0 else F.lit(0.0)
@@ -152,33 +153,42 @@ def _shrunk_effects(residuals: DataFrame, key: str, out: str, noise: float) -> D
 def grade_baseline(graded_rows: DataFrame) -> tuple[float, DataFrame, DataFrame]:
     """Additive baseline ``mean + subject effect + student effect``.
 
-    Effects are shrunk mean residuals (see :func:`_shrunk_effects`).  Returns
-    the overall mean (one scalar) and the two effect tables.
+    Effects are shrunk mean residuals (see :func:`_shrunk_effects`).  The grades
+    are read once, into sums per student and subject that give everything else.
+    Returns the overall mean (one scalar) and the two effect tables.
     """
-    overall = graded_rows.agg(F.avg("note").alias("mu"), F.var_pop("note").alias("v")).first()
-    mu = float(overall["mu"]) if overall["mu"] is not None else 0.0
-    noise = float(overall["v"] or 0.0)
-    subject = _shrunk_effects(
-        graded_rows.select("id_DimMatiere_FK", (F.col("note") - mu).alias("_r")), "id_DimMatiere_FK", "_b_m", noise
+    sums = reliable_checkpoint(
+        graded_rows.groupBy("id_DimEtudiant_FK", "id_DimMatiere_FK").agg(
+            F.count(F.lit(1)).alias("_n"), F.sum("note").alias("_s"), F.sum(F.col("note") * F.col("note")).alias("_q")
+        )
     )
-    with_subject = graded_rows.join(subject, "id_DimMatiere_FK")
+    overall = sums.agg(F.sum("_n").alias("n"), F.sum("_s").alias("s"), F.sum("_q").alias("q")).first()
+    mu = overall["s"] / overall["n"] if overall["n"] else 0.0
+    noise = max(0.0, overall["q"] / overall["n"] - mu * mu) if overall["n"] else 0.0
+    subject = _shrunk_effects(sums.withColumn("_r", F.col("_s") - F.col("_n") * mu), "id_DimMatiere_FK", "_b_m", noise)
+    with_subject = sums.join(subject, "id_DimMatiere_FK")
     student = _shrunk_effects(
-        with_subject.select("id_DimEtudiant_FK", (F.col("note") - mu - F.col("_b_m")).alias("_r")),
-        "id_DimEtudiant_FK",
-        "_b_s",
-        noise,
+        with_subject.withColumn("_r", F.col("_s") - F.col("_n") * (F.col("_b_m") + mu)), "id_DimEtudiant_FK", "_b_s", noise
     )
     return mu, subject, student
 
 
-def impute_missing_grades(fact: DataFrame) -> DataFrame:
-    """An estimated grade for every fact row whose grade is NULL."""
+def impute_missing_grades(fact: DataFrame, student_keys: DataFrame | None = None) -> DataFrame:
+    """An estimated grade for every fact row whose grade is NULL.
+
+    ``student_keys`` (one ``id_DimEtudiant_FK`` column with the grades' key
+    distribution) is where very frequent students are looked for; it is the fact
+    itself otherwise.
+    """
     mu, subject, student = grade_baseline(graded(fact))
     missing = fact.where(F.col("note").isNull())
     est = F.lit(mu) + F.coalesce(F.col("_b_m"), F.lit(0.0)) + F.coalesce(F.col("_b_s"), F.lit(0.0))
+    effects = student.withColumnRenamed("id_DimEtudiant_FK", "_student")
+    with_student = join_splitting_hot_keys(
+        missing, effects, "id_DimEtudiant_FK", "_student", "left", detect_on=missing if student_keys is None else student_keys
+    )
     return (
-        missing.join(subject, "id_DimMatiere_FK", "left")
-        .join(student, "id_DimEtudiant_FK", "left")
+        with_student.join(subject, "id_DimMatiere_FK", "left")
         .select(
             "id_fait",
             "id_DimEtudiant_FK",

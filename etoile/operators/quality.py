@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from etoile.functions.expressions import null_rate, normalized_type, rounded_ratio
+from etoile.operators.skew import join_splitting_hot_keys
 from etoile.operators.star import distinct_rows
 
 REPORT_KEY = "dernier_rapport"
@@ -44,7 +45,7 @@ def qc_report(
     The rate is rounded to 4 decimals (halves away from zero) *before* the
     inclusive comparison with the threshold; an empty table has rate 1.0.
     """
-    counts = distinct_rows(note).agg(
+    counts = distinct_rows(note.select("id_note", "valeur")).agg(
         F.count(F.lit(1)).alias("note_total"),
         F.count_if(F.col("valeur").isNull()).alias("valeur_null"),
     )
@@ -109,10 +110,9 @@ def _with_reference_flags(
     students = etudiant.join(classes, F.col("id_classe") == F.col("_c_id"), "left").select(
         F.col("id_etudiant").alias("_e_id"), "_c_ok"
     )
-    return (
-        distinct_rows(note)
-        .join(subjects, F.col("id_matiere") == F.col("_m_id"), "left")
-        .join(students, F.col("id_etudiant") == F.col("_e_id"), "left")
+    with_subject = distinct_rows(note).join(subjects, F.col("id_matiere") == F.col("_m_id"), "left")
+    return join_splitting_hot_keys(
+        with_subject, students, "id_etudiant", "_e_id", "left", detect_on=note.select("id_etudiant")
     )
 
 
@@ -144,11 +144,8 @@ def classify_grades(
     return flagged.select(*note.columns, _first_reason(check_range).alias("motif"))
 
 
-def quarantine_split(
-    note: DataFrame, etudiant: DataFrame, classe: DataFrame, matiere: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """(clean grades, quarantined grades with their first failing reason)."""
-    classified = classify_grades(note, etudiant, classe, matiere, check_range=True)
+def quarantine_split(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean grades, quarantined grades with their reason) of :func:`classify_grades`."""
     clean = classified.where(F.col("motif").isNull()).drop("motif")
     quarantined = classified.where(F.col("motif").isNotNull())
     return clean, quarantined
@@ -202,8 +199,8 @@ def orphan_keys(
 ) -> DataFrame:
     """NULL and dangling references for each foreign key of the sources."""
     checks = [
-        reference_check(note, "id_etudiant", etudiant, "id_etudiant", "note.id_etudiant"),
-        reference_check(note, "id_matiere", matiere, "id_matiere", "note.id_matiere"),
+        reference_check(note.select("id_note", "id_etudiant"), "id_etudiant", etudiant, "id_etudiant", "note.id_etudiant"),
+        reference_check(note.select("id_note", "id_matiere"), "id_matiere", matiere, "id_matiere", "note.id_matiere"),
         reference_check(etudiant, "id_classe", classe, "id_classe", "etudiant.id_classe"),
         reference_check(inscription, "id_etudiant", etudiant, "id_etudiant", "inscription.id_etudiant"),
         reference_check(inscription, "id_classe", classe, "id_classe", "inscription.id_classe"),
@@ -216,7 +213,7 @@ def orphan_keys(
 
 def out_of_range_profile(note: DataFrame, low: float = 0.0, high: float = 20.0) -> DataFrame:
     """Per raw subject id: graded rows, rows below ``low`` and rows above ``high``."""
-    rows = distinct_rows(note).where(F.col("valeur").isNotNull())
+    rows = distinct_rows(note.select("id_note", "id_matiere", "valeur")).where(F.col("valeur").isNotNull())
     return rows.groupBy("id_matiere").agg(
         F.count(F.lit(1)).alias("nb_notes"),
         F.count_if(F.col("valeur") < low).alias("nb_sous_zero"),
@@ -227,7 +224,7 @@ def out_of_range_profile(note: DataFrame, low: float = 0.0, high: float = 20.0)
 def normalize_evaluation_types(note: DataFrame) -> DataFrame:
     """Each raw type spelling with its normalised form and row count."""
     return (
-        distinct_rows(note)
+        distinct_rows(note.select("id_note", "type_evaluation"))
         .groupBy(F.col("type_evaluation").alias("type_brut"))
         .agg(F.count(F.lit(1)).alias("nb_lignes"))
         .select("type_brut", normalized_type("type_brut").alias("type_normalise"), "nb_lignes")

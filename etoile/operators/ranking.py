@@ -10,7 +10,7 @@ its group, plus one.  Both are plain aggregations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from etoile.functions.expressions import cents, mean_of_cents
@@ -68,9 +68,14 @@ def class_student_ranking(fact: DataFrame) -> DataFrame:
     return ranked.select("id_DimClasse_FK", "id_DimEtudiant_FK", "moyenne", "rang")
 
 
-def top_k_per_group(ranked: DataFrame, k: int, rank: str = "rang") -> DataFrame:
-    """Rows ranked within the first ``k``; ties at the cut are all kept."""
-    return ranked.where(F.col(rank) <= k)
+def top_k_students_per_class(fact: DataFrame, k: int) -> DataFrame:
+    """Students ranked within the first ``k`` of their class; ties at the cut are all kept.
+
+    The limit on the rank lets Spark drop most rows of a class before the shuffle.
+    """
+    best_first = Window.partitionBy("id_DimClasse_FK").orderBy(F.col("_exact").desc_nulls_last())
+    ranked = student_means_by_class(fact).withColumn("rang", F.rank().over(best_first))
+    return ranked.where(F.col("rang") <= k).select("id_DimClasse_FK", "id_DimEtudiant_FK", "moyenne", "rang")
 
 
 def students_below(agg_etudiant: DataFrame, threshold: float = 8.0) -> DataFrame:

@@ -53,11 +53,12 @@ def join_splitting_hot_keys(
     if extra is not None:
         cond = cond & extra
     hot = hot_keys(left if detect_on is None else detect_on, left_key, fraction)
-    if not hot:
+    if not hot and how == "inner":
         return left.join(right, cond, how)
-    is_hot = F.col(left_key).isin(hot)
+    # Rows without a key match nothing: a left join keeps them where they are.
+    is_hot = F.col(left_key).isin(hot) | F.col(left_key).isNull()
     hot_part = left.where(is_hot).join(F.broadcast(right.where(F.col(right_key).isin(hot))), cond, how)
-    cold_part = left.where(~is_hot | F.col(left_key).isNull()).join(
-        right.where(~F.col(right_key).isin(hot) | F.col(right_key).isNull()), cond, how
+    cold_part = left.where(~is_hot).join(
+        right.where(~F.col(right_key).isin(hot)), cond, how
     )
     return hot_part.unionByName(cold_part)

@@ -156,7 +156,7 @@ def build_unkeyed_fact(
     Every observed date and type has a key, so a grade resolves to both exactly
     when they are non-NULL: the two dimension joins become two filters, saving
     the scans and aggregations that build those dimensions.  Rows are the same
-    as in :func:`build_fait_notes`.
+    as in :func:`build_fait_notes`; the date and the type come as last columns.
     """
     joined = _with_subject_and_student(
         _resolvable_grades(note), etudiant, classe, matiere, note, split_hot_students
@@ -168,6 +168,8 @@ def build_unkeyed_fact(
         F.col("_e_id").alias("id_DimEtudiant_FK"),
         F.col("_m_id").alias("id_DimMatiere_FK"),
         F.col("_e_classe").alias("id_DimClasse_FK"),
+        "date_evaluation",
+        "type_evaluation",
     )
 
 

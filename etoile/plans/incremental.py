@@ -5,7 +5,8 @@ The refresh keeps one table set in the store, published atomically as a whole:
 * ``decisions`` -- the deciding event of every grade the feed has touched;
 * ``counts`` -- graded fact rows per (subject, grade value), a table bounded by
   the number of subjects times the number of distinct grade values;
-* ``hwm`` -- the highest ``recu_le`` consumed (the high-water mark);
+* ``hwm`` -- the highest ``recu_le`` consumed (the high-water mark) and the version
+  of the source tables;
 * ``indicators`` -- the per-subject indicators derived from ``counts``.
 
 A run reads only the events received after the mark and reduces them to
@@ -19,8 +20,8 @@ because the whole set is swapped in at once a stopped run leaves the previous
 state intact and is simply redone.
 
 The first run (or ``rebuild=True``) builds the state from the whole feed.
-The state assumes the source grade, student, class and subject tables stay as
-they were when it was built; rebuild after reloading them.
+The state holds for the source grade, student, class and subject tables it was
+built from; a new ``source_version`` makes the next run build it anew.
 """
 
 from __future__ import annotations
@@ -30,7 +31,6 @@ from pyspark.sql import functions as F
 
 from etoile.functions.expressions import PASS_MARK, cents, mean_of_cents, percentage
 from etoile.operators import changes, star
-from etoile.operators.indicators import graded
 from etoile.sinks.store import TableStore
 from etoile.sources.tables import Sources
 
@@ -39,12 +39,13 @@ REFRESHED_PART = "indicators"
 _VERSION_COLUMNS = ["id_note", "type_evaluation", "date_evaluation", "valeur", "id_etudiant", "id_matiere"]
 
 
-def fact_contributions(versions: DataFrame, sources: Sources) -> DataFrame:
-    """(id_DimMatiere_FK, note) of the grade versions that are graded fact rows.
+def fact_counts(versions: DataFrame, sources: Sources, sign: int = 1) -> DataFrame:
+    """Signed counts ``n`` of the grade versions that are graded fact rows, per subject and grade.
 
     A version is in the fact when its date and type are set and its subject,
     student (exact id) and that student's class exist; it counts for the
-    indicators when its grade is not NULL.
+    indicators when its grade is not NULL.  Versions are counted per student
+    before the student lookup, so a very frequent student reaches it as few rows.
     """
     kept = versions.where(
         F.col("date_evaluation").isNotNull()
@@ -53,19 +54,17 @@ def fact_contributions(versions: DataFrame, sources: Sources) -> DataFrame:
         & F.col("id_matiere").isNotNull()
         & F.col("id_etudiant").isNotNull()
     )
-    subjects = sources.matiere.select("id_matiere")
     students = star.graded_students(sources.etudiant, sources.classe).select("id_etudiant")
     return (
-        kept.join(subjects, "id_matiere", "left_semi")
+        kept.groupBy("id_etudiant", "id_matiere", "valeur")
+        .agg(F.count(F.lit(1)).alias("n"))
         .join(students, "id_etudiant", "left_semi")
-        .select(F.col("id_matiere").alias("id_DimMatiere_FK"), F.col("valeur").alias("note"))
+        .join(sources.matiere.select("id_matiere"), "id_matiere", "left_semi")
+        .groupBy(F.col("id_matiere").alias("id_DimMatiere_FK"), F.col("valeur").alias("note"))
+        .agg((F.sum("n") * sign).alias("n"))
     )
 
 
-def counts_of(contributions: DataFrame, sign: int = 1) -> DataFrame:
-    return contributions.groupBy("id_DimMatiere_FK", "note").agg((F.count(F.lit(1)) * sign).alias("n"))
-
-
 def indicators_from_counts(counts: DataFrame, mark: float = PASS_MARK) -> DataFrame:
     """Per-subject indicators from (subject, grade value, rows) counts."""
     rows = counts.where(F.col("n") > 0)
@@ -87,29 +86,28 @@ def indicators_from_counts(counts: DataFrame, mark: float = PASS_MARK) -> DataFr
     )
 
 
-def _publish_state(store: TableStore, decisions: DataFrame, counts: DataFrame, hwm, mark: float) -> None:
-    spark = store.spark
+def _publish_state(store: TableStore, decisions: DataFrame, counts, hwm, source_version: str, mark: float) -> None:
     store.publish_set(
         STATE,
         {
             "decisions": decisions,
             "counts": counts,
-            "hwm": spark.createDataFrame([(hwm,)], "recu_le timestamp"),
-            REFRESHED_PART: indicators_from_counts(counts, mark),
+            "hwm": store.spark.createDataFrame([(hwm, source_version)], "recu_le timestamp, source_version string"),
+            REFRESHED_PART: lambda written: indicators_from_counts(written("counts"), mark),
         },
     )
 
 
-def _build_state(sources: Sources, store: TableStore, feed: DataFrame, mark: float) -> None:
+def _build_state(sources: Sources, store: TableStore, feed: DataFrame, source_version: str, mark: float) -> None:
     hwm = feed.agg(F.max("recu_le")).first()[0]
-    decided = changes.deciding_events(feed)
-    grades = changes.apply_decisions(sources.note, decided)
-    fact = star.build_fait_notes(grades, sources.etudiant, sources.classe, sources.matiere)
-    counts = graded(fact).groupBy("id_DimMatiere_FK", "note").agg(F.count(F.lit(1)).alias("n"))
-    _publish_state(store, decided, counts, hwm, mark)
 
+    def counts(written) -> DataFrame:
+        return fact_counts(changes.apply_decisions(sources.note, written("decisions")), sources)
+
+    _publish_state(store, changes.deciding_events(feed), counts, hwm, source_version, mark)
 
-def _apply_new_events(sources: Sources, store: TableStore, new: DataFrame, hwm, mark: float) -> None:
+
+def _apply_new_events(sources: Sources, store: TableStore, new: DataFrame, hwm, source_version: str, mark: float) -> None:
     previous = store.read_part(STATE, "decisions")
     arriving = changes.deciding_events(new)
     touched = arriving.select("id_note")
@@ -136,8 +134,8 @@ def _apply_new_events(sources: Sources, store: TableStore, new: DataFrame, hwm,
     old_from_source = (
         sources.note.select(*_VERSION_COLUMNS).join(first_touch, "id_note", "left_semi").distinct()
     )
-    delta = counts_of(fact_contributions(new_versions, sources), 1).unionByName(
-        counts_of(fact_contributions(old_from_events.unionByName(old_from_source), sources), -1)
+    delta = fact_counts(new_versions, sources).unionByName(
+        fact_counts(old_from_events.unionByName(old_from_source), sources, -1)
     )
     counts = (
         store.read_part(STATE, "counts")
@@ -147,7 +145,7 @@ def _apply_new_events(sources: Sources, store: TableStore, new: DataFrame, hwm,
         .where(F.col("n") != 0)
     )
     decisions = previous.join(changed_ids, "id_note", "left_anti").unionByName(changed)
-    _publish_state(store, decisions, counts, hwm, mark)
+    _publish_state(store, decisions, counts, hwm, source_version, mark)
 
 
 def refresh_indicators(
@@ -156,15 +154,21 @@ def refresh_indicators(
     feed: DataFrame | None = None,
     mark: float = PASS_MARK,
     rebuild: bool = False,
+    source_version: str = "",
 ) -> DataFrame:
-    """Apply the feed events received since the last run; return the per-subject indicators."""
+    """Apply the feed events received since the last run; return the per-subject indicators.
+
+    A ``source_version`` other than the stored one means that the source tables
+    have changed: the state is then built anew, as with ``rebuild``.
+    """
     feed = sources.saisie_note if feed is None else feed
-    if rebuild or not store.exists(STATE):
-        _build_state(sources, store, feed, mark)
+    state = store.read_part(STATE, "hwm").first() if store.exists(STATE) else None
+    if rebuild or state is None or state["source_version"] != source_version:
+        _build_state(sources, store, feed, source_version, mark)
         return store.read_part(STATE, REFRESHED_PART)
-    since = store.read_part(STATE, "hwm").first()["recu_le"]
+    since = state["recu_le"]
     new = feed if since is None else feed.where(F.col("recu_le") > F.lit(since))
     newest = new.agg(F.max("recu_le")).first()[0]
     if newest is not None:
-        _apply_new_events(sources, store, new, newest, mark)
+        _apply_new_events(sources, store, new, newest, source_version, mark)
     return store.read_part(STATE, REFRESHED_PART)

@@ -33,6 +33,7 @@ from etoile.operators import (
 from etoile.plans import incremental, warehouse
 from etoile.plans.warehouse import DIMENSIONS, FACT_SIDE, REPORT_TABLE, SchoolWarehouse
 from etoile.session import dataset_tag, work_dir
+from etoile.sinks.files import Files
 from etoile.sinks.store import TableStore
 from etoile.sources.conform import conform_types
 from etoile.sources.ranges import read_in_ranges
@@ -152,14 +153,12 @@ def weighted_student_average(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_grade_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows and graded fact rows per calendar month."""
-    wh = _wh(spark, source_dir)
-    return indicators.monthly_volume(wh.fait_notes, wh.dim_temps)
+    return indicators.monthly_volume(_wh(spark, source_dir).dated_fact_rows)
 
 
 def student_semester_means(spark: SparkSession, source_dir: str) -> DataFrame:
     """Grade count and mean per student, calendar year and half-year."""
-    wh = _wh(spark, source_dir)
-    return breakdowns.student_semester_means(wh.fait_notes, wh.dim_temps)
+    return breakdowns.student_semester_means(_wh(spark, source_dir).dated_fact_rows)
 
 
 def student_progress_between_semesters(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -169,14 +168,18 @@ def student_progress_between_semesters(spark: SparkSession, source_dir: str) ->
 
 def subject_mean_by_school_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Grade count and mean per subject and school year."""
-    wh = _wh(spark, source_dir)
-    return breakdowns.subject_mean_by_school_year(wh.fait_notes, wh.dim_temps)
+    return breakdowns.subject_mean_by_school_year(_wh(spark, source_dir).dated_fact_rows)
 
 
 def subject_type_means(spark: SparkSession, source_dir: str) -> DataFrame:
     """Grade count, mean and pass rate per subject and assessment type."""
+    return breakdowns.subject_type_means(_wh(spark, source_dir).dated_fact_rows)
+
+
+def dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Grade indicators by school year, study level, track and subject, with all subtotals."""
     wh = _wh(spark, source_dir)
-    return breakdowns.subject_type_means(wh.fait_notes, wh.dim_type_evaluation)
+    return breakdowns.dashboard_cube(wh.dated_fact_rows, wh.sources.classe)
 
 
 def subject_means_by_sex(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -222,7 +225,7 @@ def class_student_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_k_students_per_class(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
     """The best ``k`` students of each class, ties at the cut kept."""
-    return ranking.top_k_per_group(class_student_ranking(spark, source_dir), k)
+    return ranking.top_k_students_per_class(_wh(spark, source_dir).fact_rows, k)
 
 
 def students_below(spark: SparkSession, source_dir: str, threshold: float = 8.0) -> DataFrame:
@@ -297,9 +300,10 @@ def quarantine_invalid_grades(spark: SparkSession, source_dir: str) -> DataFrame
     """Publish clean grades and the quarantine; return the quarantined rows."""
     s = Sources(spark, source_dir)
     store = warehouse_store(spark, source_dir)
-    clean, quarantined = quality.quarantine_split(s.note, s.etudiant, s.classe, s.matiere)
-    store.publish("note_quarantaine", quarantined)
+    store.publish("note_classee", quality.classify_grades(s.note, s.etudiant, s.classe, s.matiere))
+    clean, quarantined = quality.quarantine_split(store.read("note_classee"))
     store.publish("note_propre", clean)
+    store.publish("note_quarantaine", quarantined)
     return store.read("note_quarantaine")
 
 
@@ -393,14 +397,22 @@ def apply_grade_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_refresh_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-subject indicators with the whole feed applied, from a fresh refresh state.
+    """Per-subject indicators with the whole feed applied.
 
-    A scheduled refresh keeps its state between runs instead: call
-    :func:`etoile.plans.incremental.refresh_indicators` with a persistent store,
-    and each run applies only the events received since the previous one.
+    The extract's store keeps the state between calls: each applies only the
+    events received since the one before, and starts anew when files of the
+    grade, student, class or subject tables have changed.
     """
-    store = TableStore(spark, work_dir(spark, "incremental", uuid.uuid4().hex))
-    return incremental.refresh_indicators(Sources(spark, source_dir), store)
+    files = Files(spark, source_dir)
+    version = " ".join(files.fingerprint(table_path(source_dir, name)) for name in ("note", "etudiant", "classe", "matiere"))
+    store = warehouse_store(spark, source_dir)
+    return incremental.refresh_indicators(Sources(spark, source_dir), store, source_version=version)
+
+
+def grade_audit_trail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every grade entry and correction with the grade before and after it."""
+    s = Sources(spark, source_dir)
+    return changes.audit_trail(s.note, s.saisie_note)
 
 
 def grade_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -461,8 +473,7 @@ def dim_etudiant_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_class_at_grade_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each fact row with the student's class on the assessment date."""
     wh = _wh(spark, source_dir)
-    t = F.broadcast(wh.dim_temps.select("id_DimTemps", "date_evaluation"))
-    rows = wh.fait_notes.join(t, F.col("id_DimTemps_Fk") == F.col("id_DimTemps")).select(
+    rows = wh.dated_fact_rows.select(
         "id_fait", "id_DimEtudiant_FK", "date_evaluation", F.col("id_DimClasse_FK").alias("id_classe_actuelle")
     )
     return history.class_at_date(
@@ -474,10 +485,8 @@ def agg_moyenne_par_classe_a_date(spark: SparkSession, source_dir: str) -> DataF
     """Per-class indicators where each grade counts for the class the student was in
     on the assessment date (NULL class when no enrolment period covers it)."""
     wh = _wh(spark, source_dir)
-    t = F.broadcast(wh.dim_temps.select("id_DimTemps", "date_evaluation"))
-    rows = wh.fait_notes.join(t, F.col("id_DimTemps_Fk") == F.col("id_DimTemps"))
     dated = history.class_at_date(
-        rows, wh.student_history, "id_DimEtudiant_FK", "date_evaluation", student_keys=_student_keys(wh)
+        wh.dated_fact_rows, wh.student_history, "id_DimEtudiant_FK", "date_evaluation", student_keys=_student_keys(wh)
     )
     return indicators.grade_stats(dated, "id_classe_a_date")
 
@@ -509,4 +518,5 @@ def predict_student_failure(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def impute_missing_grades(spark: SparkSession, source_dir: str) -> DataFrame:
     """An estimate for every NULL fact grade from its student's and subject's grades."""
-    return modeling.impute_missing_grades(_wh(spark, source_dir).fact_rows)
+    wh = _wh(spark, source_dir)
+    return modeling.impute_missing_grades(wh.fact_rows, _student_keys(wh))

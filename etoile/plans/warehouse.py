@@ -88,11 +88,16 @@ class SchoolWarehouse:
         return self.fact_with(self.dim_temps, self.dim_type_evaluation)
 
     @cached_property
-    def fact_rows(self) -> DataFrame:
-        """The fact rows without date and type keys (cheaper when the keys are not used)."""
+    def dated_fact_rows(self) -> DataFrame:
+        """The fact rows with their date and type themselves in place of keys."""
         s = self.sources
         return star.build_unkeyed_fact(s.note, s.etudiant, s.classe, s.matiere)
 
+    @cached_property
+    def fact_rows(self) -> DataFrame:
+        """The fact rows without date and type (cheaper when the keys are not used)."""
+        return self.dated_fact_rows.drop("date_evaluation", "type_evaluation")
+
     def fact_with(self, dim_temps: DataFrame, dim_type_evaluation: DataFrame) -> DataFrame:
         """The fact keyed against given (for example, published) date and type dimensions."""
         s = self.sources

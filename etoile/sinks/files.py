@@ -8,6 +8,7 @@ back to the local file system, which only suits local paths.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from urllib.parse import urlparse
 
@@ -53,6 +54,20 @@ class Files:
         local = self._local(path)
         return [n for n in os.listdir(local) if os.path.isdir(os.path.join(local, n))]
 
+    def fingerprint(self, path: str) -> str:
+        """A digest of the names, sizes and modification times of all files under ``path``."""
+        found = []
+        if self._jvm is not None:
+            statuses = self._fs.listFiles(self._Path(path), True)
+            while statuses.hasNext():
+                s = statuses.next()
+                found.append((s.getPath().toString(), s.getLen(), s.getModificationTime()))
+        else:
+            local = self._local(path)
+            names = [local] if os.path.isfile(local) else [os.path.join(d, f) for d, _, files in os.walk(local) for f in files]
+            found = [(n, os.path.getsize(n), os.stat(n).st_mtime_ns) for n in names]
+        return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()
+
     def rename(self, src: str, dst: str) -> bool:
         """Atomically move folder ``src`` to a new name ``dst``; False if ``dst`` exists."""
         if self._jvm is not None:

@@ -88,17 +88,23 @@ class TableStore:
     def publish_set(
         self,
         name: str,
-        parts: dict[str, DataFrame],
+        parts: dict[str, DataFrame | Callable[[Callable[[str], DataFrame]], DataFrame]],
         before_swap: Callable[[str], None] | None = None,
     ) -> str:
         """Publish several DataFrames as one version of ``name``, all or nothing.
 
         Each part is written under the same staging folder, which is then
-        swapped in with one rename; read a part with :meth:`read_part`.
+        swapped in with one rename; read a part with :meth:`read_part`.  A part may
+        also be a function: it is given a reader of the parts written before it.
         """
         table_dir = self._table_dir(name)
         staging = f"{table_dir}/{_STAGING}{uuid.uuid4().hex}"
+
+        def written(part: str) -> DataFrame:
+            return self.spark.read.parquet(f"{staging}/{part}")
+
         for part, df in parts.items():
+            df = df if isinstance(df, DataFrame) else df(written)
             df.write.mode("errorifexists").parquet(f"{staging}/{part}")
         if before_swap is not None:
             before_swap(name)

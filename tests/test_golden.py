@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from etoile.operators import quality, ranking
+from etoile.operators import indicators, quality, ranking
 from etoile.plans.warehouse import SchoolWarehouse
 from etoile.sources.tables import SOURCE_SCHEMAS, FrameSources, Sources
 
@@ -109,6 +109,19 @@ def test_fractional_credit_is_truncated_in_the_fact(spark):
     assert wh.dim_matiere.first().credit == 2.7
 
 
+def test_calendar_reports_scan_the_grades_once_per_split(spark, small_dir):
+    wh = SchoolWarehouse(Sources(spark, small_dir))
+    plan = indicators.monthly_volume(wh.dated_fact_rows)._jdf.queryExecution().optimizedPlan().toString()
+    # One scan for the grades of frequent students and one for the others.
+    assert 1 <= plan.count("Relation [id_note") <= 2
+
+
+def test_quality_check_reads_two_columns(spark, small_dir):
+    report = SchoolWarehouse(Sources(spark, small_dir)).qc_report()
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<id_note:bigint,valeur:double>" in plan
+
+
 def test_unkeyed_fact_has_the_same_rows(spark, odd_dir):
     wh = SchoolWarehouse(Sources(spark, odd_dir))
     keyed = wh.fait_notes.drop("id_DimTemps_Fk", "id_DimTypeEvaluation_FK")

@@ -84,6 +84,43 @@ def test_failure_model_beats_majority_on_held_out_half_year(spark, medium_dir):
     assert accuracy >= majority - 0.02
 
 
+def test_failure_model_finds_a_real_signal(spark):
+    # Made-up grades for the test: each student has a level that lasts over four half-years.
+    rnd = random.Random(9)
+    level = {f"S{i}": rnd.gauss(10, 3) for i in range(200)}
+    rows = [(round(level[s] + rnd.gauss(0, 2), 2), half, 1, s) for s in level for half in range(4) for _ in range(6)]
+    fact = spark.createDataFrame(rows, "note double, id_DimTemps_Fk int, id_DimTypeEvaluation_FK int, id_DimEtudiant_FK string")
+    halves = [(h, date(2023 + h // 2, 1 + 6 * (h % 2), 1), 2023 + h // 2, 1 + h % 2) for h in range(4)]
+    dim_temps = spark.createDataFrame(halves, "id_DimTemps int, date_evaluation date, annee int, semestre int")
+    types = spark.createDataFrame([(1, "examen")], "id_DimTypeEvaluation int, type_evaluation string")
+    labelled = modeling.failure_training_set(modeling.half_year_features(fact, dim_temps, types, date(2025, 1, 1))).cache()
+    last = labelled.agg(F.max("periode")).first()[0]
+    model = modeling.train_failure_model(labelled.where(F.col("periode") < last))
+    predicted = (modeling.failure_probability(model) > modeling.failure_threshold(model)).cast("double")
+    right, failing = labelled.where(F.col("periode") == last).agg(F.avg((predicted == F.col("label")).cast("double")), F.avg("label")).first()
+    assert right > max(failing, 1 - failing) + 0.15
+
+
+def test_approximate_quartiles_stay_within_their_rank_error(spark, medium_dir):
+    fact = SchoolWarehouse(Sources(spark, medium_dir)).fact_rows.where(F.col("note").isNotNull()).select("id_DimMatiere_FK", "note").toPandas()
+    estimates = school.approx_grade_quantiles_per_subject(spark, medium_dir).toPandas().set_index("id_DimMatiere_FK")
+    assert set(estimates.index) == set(fact.id_DimMatiere_FK)
+    for subject, notes in fact.groupby("id_DimMatiere_FK").note:
+        for share, column in zip((0.25, 0.5, 0.75), ("q1", "q2", "q3"), strict=True):
+            estimate = estimates.loc[subject, column]
+            below, upto = (notes < estimate).mean(), (notes <= estimate).mean()
+            assert below - 0.01 - 1 / len(notes) <= share <= upto + 0.01 + 1 / len(notes), (subject, column)
+
+
+def test_clean_and_quarantined_grades_are_all_grades(spark, odd_dir):
+    quarantined = school.quarantine_invalid_grades(spark, odd_dir)
+    clean = school.warehouse_store(spark, odd_dir).read("note_propre")
+    both = clean.unionByName(quarantined.drop("motif"))
+    grades = Sources(spark, odd_dir).note.distinct()
+    assert both.count() == grades.count() and grades.exceptAll(both).isEmpty()
+    assert clean.where("type_evaluation is null or date_evaluation is null or valeur not between 0 and 20").isEmpty()
+
+
 def _held_out_rmse(fact):
     """RMSE of the imputation and of the overall mean on a tenth of the grades, hidden."""
     held = F.abs(F.hash("id_fait")) % 10 == 0

@@ -63,6 +63,13 @@ def test_conform_quarantines_overflow_and_loss(spark):
     assert sorted((r.a, r.colonne_en_echec) for r in quarantine.collect()) == [(2, "b"), (3, "c")]
 
 
+def test_conform_reads_numbers_written_as_text(spark):
+    df = spark.createDataFrame([("012", "12.50"), ("2.7", "1"), ("3", "1.234"), ("x", "1"), (None, None)], "a string, b string")
+    clean, quarantine = conform_types(df, StructType.fromDDL("a int, b decimal(4,2)"))
+    assert sorted(clean.selectExpr("a", "cast(b as double) b").collect(), key=str) == [(12, 12.5), (None, None)]
+    assert sorted((r.a, r.colonne_en_echec) for r in quarantine.collect()) == [("2.7", "a"), ("3", "b"), ("x", "a")]
+
+
 def test_documents_keep_null_fields_and_round_trip(spark):
     df = spark.createDataFrame([(1, None, "é"), (2, 3.5, None)], "id long, x double, s string")
     docs = to_documents(df, key="id")

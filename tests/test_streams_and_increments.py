@@ -3,12 +3,13 @@ different splits of the feed, against DuckDB over the whole feed."""
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from etoile.plans import incremental
+from etoile.plans import incremental, school
 from etoile.plans.oracles import ORACLE_SQL
 from etoile.sinks.store import TableStore
 from etoile.sources.tables import Sources, source_schema
@@ -103,6 +104,35 @@ def test_incremental_refresh_on_odd_rows_in_three_runs(spark, odd_dir):
     assert_same_rows(result, expected)
 
 
+def test_named_refresh_keeps_its_state_until_the_sources_change(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="extract-")
+    for table in ("note", "etudiant", "classe", "matiere"):
+        shutil.copy(f"{small_dir}/{table}.parquet", folder)
+    feed = spark.read.parquet(f"{small_dir}/saisie_note.parquet")
+    middle = feed.selectExpr("timestamp_micros(cast(avg(unix_micros(recu_le)) as bigint))").first()[0]
+    feed.where(F.col("recu_le") <= F.lit(middle)).write.parquet(f"{folder}/saisie_note.parquet")
+    current = school.warehouse_store(spark, folder).current_path
+
+    school.incremental_refresh_indicators(spark, folder)
+    first = current(incremental.STATE)
+    feed.where(F.col("recu_le") > F.lit(middle)).write.mode("append").parquet(f"{folder}/saisie_note.parquet")
+    rebuilt = []
+    build = incremental._build_state
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(incremental, "_build_state", lambda *args: (rebuilt.append(args), build(*args)))
+        result = school.incremental_refresh_indicators(spark, folder)
+        second = current(incremental.STATE)
+        expected = duck_for(small_dir).execute(ORACLE_SQL["incremental_refresh_indicators"]).df()
+        assert_same_rows(result, expected)
+        assert first != second and not rebuilt
+        school.incremental_refresh_indicators(spark, folder)
+        assert current(incremental.STATE) == second and not rebuilt
+        fewer = spark.read.parquet(f"{small_dir}/matiere.parquet").limit(3)
+        fewer.write.mode("overwrite").parquet(f"{folder}/matiere.parquet")
+        assert school.incremental_refresh_indicators(spark, folder).count() <= 3
+        assert len(rebuilt) == 1
+
+
 def test_stopped_incremental_run_is_redone(spark, small_dir):
     sources = Sources(spark, small_dir)
     feed = sources.saisie_note
