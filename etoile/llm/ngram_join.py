@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from etoile.llm.id_filter import maybe_listed, not_listed
 from etoile.llm.spans import TextSlice, map_texts, mixed, ragged, text_slices, words
 from etoile.operators.graph import connected_components
 from etoile.session import stored
@@ -238,7 +239,7 @@ def similar_components(docs: DataFrame) -> DataFrame:
     firsts = narrow.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     members = stored(narrow.join(firsts, same, "left").select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")))
     copies = members.filter("doc_id <> first_id").select("doc_id")
-    sets = found.filter("n_shingles > 0").select("doc_id", "n_shingles", "prefix").join(copies, "doc_id", "left_anti")
+    sets = not_listed(found.filter("n_shingles > 0").select("doc_id", "n_shingles", "prefix"), copies, "doc_id")
 
     groups = _candidate_groups(sets).join(members.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     blocks = groups.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
@@ -248,7 +249,7 @@ def similar_components(docs: DataFrame) -> DataFrame:
         lambda other: F.struct("component", F.least("block", other).alias("one"), F.greatest("block", other).alias("two")),
     )
     placed = stored(placed.select(F.col("node").alias("doc_id"), pairs.alias("units")))
-    texts = docs.select("doc_id", "text").join(placed, "doc_id")
+    texts = maybe_listed(docs.select("doc_id", "text"), placed, "doc_id").join(placed, "doc_id")
     unit = "struct<component:bigint,one:bigint,two:bigint>"
     whole = map_texts(texts, _whole_sets, f"doc_id bigint, units array<{unit}>, shingles binary")
     units = whole.select("doc_id", "shingles", F.explode("units").alias("unit")).select("doc_id", "shingles", F.concat_ws(" ", "unit.component", "unit.one", "unit.two").alias("unit"))
@@ -261,4 +262,4 @@ def similar_components(docs: DataFrame) -> DataFrame:
 def drop_similar(docs: DataFrame) -> DataFrame:
     """``docs`` with the smallest id of each component only, with all its columns."""
     dropped = stored(similar_components(docs).filter("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return not_listed(docs, dropped, "doc_id")

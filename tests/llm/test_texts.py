@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 import regex
 
-from etoile.llm import exact_dedup, license_scan, ngram_join, source_mix, spans, token_files, word_shuffle_bpe
+from etoile.llm import exact_dedup, id_filter, license_scan, ngram_join, source_mix, spans, token_files, word_shuffle_bpe
 
 SCHEMA = "doc_id long, text string, source string, digest string, size long, word string"
 
@@ -74,6 +74,18 @@ def test_salted_copies_still_meet(docs, rows, monkeypatch):
     assert kept == len({re.sub(r"[\x20\x09-\x0D]+", " ", text or "") for _, text, *_ in rows})
 
 
+def test_rows_are_found_and_dropped_by_ids(spark, monkeypatch):
+    rows = spark.createDataFrame([(i if i % 7 else None, f"t{i}", i) for i in range(400)], "doc_id long, text string, bits long")
+    ids = spark.createDataFrame([(i,) for i in range(0, 900, 3)] + [(None,)], "doc_id long")
+    listed = {i for i in range(400) if i % 7 and i % 3 == 0}
+    for places in (1 << 26, 128):  # the small table sets almost every bit
+        monkeypatch.setattr(id_filter, "PLACES", places)
+        kept = id_filter.not_listed(rows, ids, "doc_id")
+        assert kept.columns == rows.columns
+        assert sorted(r.bits for r in kept.collect()) == sorted(set(range(400)) - listed)
+        assert listed <= {r.bits for r in id_filter.maybe_listed(rows, ids, "doc_id").collect()}
+
+
 @pytest.mark.parametrize("block", [1_000_000, 400])
 def test_similar_documents_equal_all_pairs(docs, rows, monkeypatch, block):
     monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", block)
