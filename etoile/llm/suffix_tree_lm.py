@@ -1,20 +1,23 @@
 """A probabilistic suffix tree over words that scores texts.
 
 The tree predicts a word from the longest known suffix of the words before it.
-Word counts cover the whole training corpus.  A context of one or two words is
-kept if a likelihood test finds its next-word distribution different enough from
-that of the shorter context.  A kept context has own probabilities for the words
-that often follow it and passes the rest on to the shorter context.
-
-Only sequences that make up ``LEAST_SHARE`` of the training tokens can enter the
-tree, so a tree has at most ``1 / LEAST_SHARE`` entries per context length and
-every task can hold it.  The counts of rare words stay in a table: texts meet
-them in a join.
+Counts cover the whole training corpus.  Every sequence seen ``LEAST_COUNT`` times
+is considered: a likelihood test finds whether its last word follows the words
+before it more or less often than the shorter context predicts.  Contexts with such
+words are kept, have own probabilities for them and pass the rest on to the shorter
+context.
+
+A text's score is a sum over all word sequences in it: each adds what it changes as
+a prediction, and as the context of the next word.  So the tree is a table of
+sequences that grows with the corpus.  Tasks hold its most frequent entries; texts
+meet the others in a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -26,16 +29,19 @@ from pyspark.sql import functions as F
 from etoile.llm.spans import HashIndex, TextSlice, batched, map_texts, mixed, text_slices, words
 from etoile.session import stored
 
-#: Share of all tokens that a sequence needs to enter the tree.
-LEAST_SHARE = 2e-5
-#: Most words whose counts every task holds; the others are joined.
-COMMON_WORDS = 1 << 18
-LONGEST_CONTEXT = 2
+#: Occurrences from which a sequence can enter the tree.
+LEAST_COUNT = 5
+#: Most entries that every task holds; the others are joined.
+COMMON_ENTRIES = 1 << 19
+LONGEST_CONTEXT = 4
 #: Weight of the shorter context's prediction, in occurrences.
 SMOOTHING = 10.0
 #: Text slices counted together before their counts leave a task; about 16 MB.
 COUNTED_SLICES = 64
-_RADIX = 1 << 20
+#: Bits of a table that leaves out most sequences which are not frequent.
+PLACES = 1 << 26
+#: Most places in which pairs are counted before their exact counts.
+PAIR_PLACES = 1 << 28
 _END = mixed(np.array([20], np.uint64))
 
 
@@ -45,139 +51,198 @@ def tokens(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, firsts[1:], _END), firsts + np.arange(len(firsts))
 
 
-def _sorted_find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Places of ``wanted`` in sorted ``keys``, -1 where absent."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
-
-
-class Level(NamedTuple):
-    """Contexts of one length with their share for other words, and their own predictions."""
-
-    contexts: np.ndarray
-    passed_on: np.ndarray
-    sequences: np.ndarray
-    log_probabilities: np.ndarray
-
-
-class SuffixTree:
-    """Counts of common words, the words that the tree knows, and its levels."""
-
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, total: int, distinct: int, least: float):
-        self.index, self.counts = HashIndex(hashes), counts
-        self.total, self.distinct = total, distinct
-        self.base = np.log10((self.counts + 1) / self.ground)
-        #: Numbers of the words in the tree, -1 for others.
-        self.number = np.full(len(hashes) + 1, -1)
-        known = np.flatnonzero(self.counts >= least)
-        self.number[known] = np.arange(len(known))
-        self.known_counts, self.known_base = self.counts[known], self.base[known]
-        self.levels: list[Level] = []
-
-    @property
-    def ground(self) -> float:
-        return self.total + self.distinct + 1.0
-
-    def sequences(self, numbers: np.ndarray, row: np.ndarray, length: int) -> np.ndarray:
-        """The ``length`` words before each place as one number, -1 where unknown or cut by a row's start."""
-        out = np.zeros(len(numbers), np.int64)
-        bad = np.zeros(len(numbers), bool)
-        for back in range(length, 0, -1):
-            earlier = np.concatenate((np.full(min(back, len(numbers)), -1), numbers[:-back]))
-            same = np.concatenate((np.zeros(min(back, len(numbers)), bool), row[back:] == row[:-back]))
-            bad |= (earlier < 0) | ~same
-            out = out * _RADIX + earlier
-        return np.where(bad, -1, out)
-
-    def gains(self, numbers: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
-        """Log10 probability of each word in its longest context, over that without context."""
-        gain = np.zeros(len(numbers))
-        for level, context in zip(self.levels, contexts, strict=False):
-            at = _sorted_find(level.contexts, context)
-            inside = np.flatnonzero((at >= 0) & (context >= 0))
-            word = numbers[inside]
-            entry = np.where(word >= 0, _sorted_find(level.sequences, context[inside] * _RADIX + word), -1)
-            own = level.log_probabilities[entry] - self.known_base[word] if len(level.sequences) else 0.0
-            gain[inside] = np.where(entry >= 0, own, gain[inside] + level.passed_on[at[inside]])
-        return gain
-
-    def grow(self, sequences: np.ndarray, counts: np.ndarray, context_counts: dict[int, int]) -> None:
-        """Add a level from frequent sequences (context and next word) and their counts."""
-        order = np.argsort(sequences)
-        sequences, counts = sequences[order], counts[order].astype(float)
-        contexts, word = sequences // _RADIX, sequences % _RADIX
-        shorter = [contexts % _RADIX ** (length + 1) for length in range(len(self.levels))]
-        before = 10 ** (self.known_base[word] + self.gains(word, shorter))
-        firsts = np.flatnonzero(np.diff(contexts, prepend=-1))
-        if not len(firsts):
-            self.levels.append(Level(*(np.zeros(0, kind) for kind in (np.int64, float, np.int64, float))))
-            return
-        seen = np.array([context_counts[c] for c in contexts[firsts].tolist()], float)
-        sizes = np.diff(np.append(firsts, len(contexts)))
-        own = (counts + SMOOTHING * before) / (np.repeat(seen, sizes) + SMOOTHING)
-        left = np.maximum(1 - np.add.reduceat(own, firsts), 1e-12)
-        left_before = np.maximum(1 - np.add.reduceat(before, firsts), 1e-12)
-        rest = np.maximum(seen - np.add.reduceat(counts, firsts), 0)
-        # Log-likelihood that the context adds, against the cost of its parameters.
-        gain = np.add.reduceat(counts * np.log(own / before), firsts) + rest * np.log(left / left_before)
-        kept = gain > sizes / 2 * np.log(self.total)
-        entries = np.repeat(kept, sizes)
-        self.levels.append(Level(contexts[firsts][kept], np.log10(left / left_before)[kept], sequences[entries], np.log10(own[entries])))
-
-
-def _summed(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.sum("n").alias("n"))
-
-
-def _counted(values: np.ndarray, name: str) -> pa.RecordBatch:
-    distinct, counts = np.unique(values, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(counts)], [name, "n"])
+def sequence_keys(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Keys of sequences from those of all but their last and all but their first word."""
+    return mixed(context * np.uint64(0x9E3779B97F4A7C15) + mixed(shorter))
+
+
+def _marks(keys: DataFrame) -> np.ndarray:
+    """A bit table of fixed size in which the bit of every ``key`` is set."""
+    place = F.col("key").bitwiseAND(F.lit(PLACES - 1))
+    bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
+    found = keys.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(PLACES // 64, np.int64)
+    table[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return table.view(np.uint8)
+
+
+def _marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys & np.uint64(8 * len(table) - 1)
+    return (table[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def _sequences(hashes: np.ndarray, firsts: np.ndarray, marks: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For two words and more: last places, contexts and shorter sequences, both marked as frequent."""
+    starts = np.zeros(len(hashes) + 1, bool)
+    starts[firsts] = True
+    at, keys = np.arange(len(hashes)), hashes
+    for table in marks:
+        frequent = np.flatnonzero(_marked(table, keys))
+        at, keys = at[frequent], keys[frequent]
+        next_ones = np.flatnonzero((at[1:] == at[:-1] + 1) & ~starts[at[1:]])
+        at, context, shorter = at[next_ones + 1], keys[next_ones], keys[next_ones + 1]
+        yield at, context, shorter
+        keys = sequence_keys(context, shorter)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = (part for batch in batches for part in text_slices(batch.column("text")))
     for group in batched(parts, COUNTED_SLICES):
-        yield _counted(np.concatenate([tokens(part)[0] for part in group]), "word")
+        distinct, counts = np.unique(np.concatenate([tokens(part)[0] for part in group]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(counts)], ["key", "n"])
+
+
+def _add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        context, shorter = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "shorter"))
+        yield pa.RecordBatch.from_arrays([pa.array(sequence_keys(context, shorter).view(np.int64)), *batch.columns], ["key", *batch.schema.names])
+
+
+def _maybe_frequent_pairs(docs: DataFrame, marks: list[np.ndarray], total: int) -> np.ndarray:
+    """A bit table in which all frequent pairs of words are marked, and few others.
+
+    Most pairs are rare.  Two bytes for each are enough to count how often the
+    places of a table are hit; only pairs of places that are hit often need more.
+    """
+    places = min(max(1 << 16, 1 << int(total).bit_length()), PAIR_PLACES)
+    known = docs.sparkSession.sparkContext.broadcast(marks)
+
+    def hit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in text_slices(batch.column("text")))
+        for group in batched(parts, COUNTED_SLICES):
+            keys = np.concatenate([sequence_keys(*pairs) for part in group for _, *pairs in _sequences(*tokens(part), known.value)])
+            hits = np.sort((keys & np.uint64(places - 1)).astype(np.uint32))
+            # More than LEAST_COUNT hits of one place say no more than these.
+            hits = np.concatenate((hits[:LEAST_COUNT], hits[LEAST_COUNT:][hits[LEAST_COUNT:] != hits[:-LEAST_COUNT]]))
+            cuts = np.searchsorted(hits, np.arange(0, places + 1, 1 << 16))
+            low = hits.astype(np.uint16)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(len(cuts) - 1)), pa.array([low[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())], ["part", "hits"]
+            )
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch.column("part").to_pylist(), batch.column("hits").to_pylist(), strict=True))
+        for part, found in groupby(rows, key=lambda row: row[0]):
+            counts = np.zeros(1 << 16, np.int64)
+            for _, hits in found:
+                counts += np.bincount(np.frombuffer(hits, np.uint16), minlength=1 << 16)
+            bits = np.packbits(counts >= LEAST_COUNT, bitorder="little").tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([bits], pa.binary())], ["part", "bits"])
+
+    hits = map_texts(docs.select("text"), hit, "part bigint, hits binary").repartition("part").sortWithinPartitions("part")
+    table = np.zeros((places >> 16, 1 << 13), np.uint8)
+    found = hits.mapInArrow(add, "part bigint, bits binary").toArrow()
+    for part, bits in zip(found["part"].to_pylist(), found["bits"], strict=True):
+        table[part] = np.frombuffer(bits.as_buffer(), np.uint8)
+    return table.ravel()
+
+
+def _frequent_sequences(docs: DataFrame, marks: list[np.ndarray], total: int) -> DataFrame:
+    """Exact counts of the frequent sequences of one word more than ``marks`` has tables."""
+    maybe = _maybe_frequent_pairs(docs, marks, total) if len(marks) == 1 else None
+    known = docs.sparkSession.sparkContext.broadcast((marks, maybe))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks, maybe = known.value
+        parts = (part for batch in batches for part in text_slices(batch.column("text")))
+        for group in batched(parts, COUNTED_SLICES):
+            found = []
+            for part in group:
+                *_, (_, context, shorter) = _sequences(*tokens(part), marks)
+                keys = sequence_keys(context, shorter)
+                if maybe is not None:
+                    wanted = np.flatnonzero(_marked(maybe, keys))
+                    context, shorter, keys = context[wanted], shorter[wanted], keys[wanted]
+                found.append((context, shorter, keys))
+            context, shorter, keys = (np.concatenate(side) for side in zip(*found, strict=True))
+            _, one, counts = np.unique(keys, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(context[one].view(np.int64)), pa.array(shorter[one].view(np.int64)), pa.array(counts)], ["context", "shorter", "n"]
+            )
+
+    counted = map_texts(docs.select("text"), count, "context bigint, shorter bigint, n bigint")
+    summed = counted.groupBy("context", "shorter").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT)
+    return stored(summed.mapInArrow(_add_keys, "key bigint, context bigint, shorter bigint, n bigint"))
+
+
+def _predictions(sequences: DataFrame, known: DataFrame, total: int) -> DataFrame:
+    """``sequences`` with the log10 probability (``likely``) of their last words.
+
+    ``known`` has the same for sequences of one word less.  ``own`` is set where
+    the context has a probability of its own, ``passed_on`` where it has any.
+    """
+    rows = sequences.join(known.select(F.col("key").alias("shorter"), F.col("likely").alias("before")), "shorter")
+    rows = rows.join(known.select(F.col("key").alias("context"), F.col("n").alias("seen")), "context")
+    before = F.pow(F.lit(10.0), "before")
+    rows = rows.withColumn("share", (F.col("n") + SMOOTHING * before) / (F.col("seen") + SMOOTHING))
+    others = F.greatest(1 - F.col("share"), F.lit(1e-12)) / F.greatest(1 - before, F.lit(1e-12))
+    # Log-likelihood that an own probability adds, against the cost of a parameter.
+    gain = F.col("n") * (F.log10("share") - F.col("before")) + (F.col("seen") - F.col("n")) * F.log10(others)
+    rows = stored(rows.select("key", "context", "n", "seen", "before", F.when(gain > np.log10(total) / 2, F.col("share")).alias("share")))
+    left = [F.greatest(1 - F.sum(share), F.lit(1e-12)) for share in (F.col("share"), before)]
+    contexts = rows.filter("share is not null").groupBy("context").agg(F.log10(left[0] / left[1]).alias("passed_on"))
+    own = F.log10("share")
+    return stored(
+        rows.join(contexts, "context", "left").select(
+            "key", "context", "n", "seen", "before", "passed_on", own.alias("own"), F.coalesce(own, F.col("before") + F.coalesce("passed_on", F.lit(0.0))).alias("likely")
+        )
+    )
+
+
+class SuffixTree(NamedTuple):
+    """What every task holds: the most frequent entries, and bit tables of all others."""
+
+    index: HashIndex
+    base: np.ndarray
+    seen: np.ndarray
+    gain: np.ndarray
+    #: Frequent sequences of one word, two words and so on.
+    marks: list[np.ndarray]
+    #: Entries that are not among the most frequent.
+    joined: np.ndarray
+    total: int
+    ground: float
 
 
 def fit(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
-    """The tree learned from ``docs`` (``text``) and the counts of all words (``word``, ``n``)."""
-    spark = docs.sparkSession
-    counts = stored(_summed(map_texts(docs.select("text"), _count_words, "word bigint, n bigint"), "word"))
+    """The tree learned from ``docs`` (``text``): what tasks hold of it, and all its entries.
+
+    An entry has its ``key``, the count ``n`` if it is a word, and ``gain``, which
+    each occurrence in a text adds to the log10 probability.
+    """
+    counts = map_texts(docs.select("text"), _count_words, "key bigint, n bigint")
+    counts = stored(counts.groupBy("key").agg(F.sum("n").alias("n")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
-    least = max(5.0, LEAST_SHARE * total)
-    tree = SuffixTree(common["word"].to_numpy().astype(np.int64).view(np.uint64), common["n"].to_numpy(), total, distinct, least)
-    frequent = dict(enumerate(tree.known_counts.tolist()))
-    for length in range(1, LONGEST_CONTEXT + 1):
-        known = spark.sparkContext.broadcast((tree, np.array(sorted(frequent), np.int64)))
-
-        def count_sequences(batches: Iterator[pa.RecordBatch], known=known, length=length) -> Iterator[pa.RecordBatch]:
-            tree, contexts = known.value
-            parts = (part for batch in batches for part in text_slices(batch.column("text")))
-            for group in batched(parts, COUNTED_SLICES):
-                found = []
-                for part in group:
-                    hashes, firsts = tokens(part)
-                    numbers = tree.number[tree.index.find(hashes)]
-                    context = tree.sequences(numbers, np.repeat(np.arange(len(firsts) - 1), np.diff(firsts)), length)
-                    good = np.flatnonzero((numbers >= 0) & (context >= 0))
-                    if length > 1:
-                        good = good[_sorted_find(contexts, context[good]) >= 0]
-                    found.append(context[good] * _RADIX + numbers[good])
-                yield _counted(np.concatenate(found), "sequence")
-
-        grown = _summed(map_texts(docs.select("text"), count_sequences, "sequence bigint, n bigint"), "sequence")
-        grown = grown.filter(F.col("n") >= least).toArrow()
-        sequences, numbers = grown["sequence"].to_numpy(), grown["n"].to_numpy()
-        tree.grow(sequences, numbers, frequent)
-        frequent = dict(zip(sequences.tolist(), numbers.tolist(), strict=True))
-    return tree, counts
-
-
-def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
+    ground = total + distinct + 1.0
+    known = counts.filter(F.col("n") >= LEAST_COUNT).withColumn("likely", F.log10((F.col("n") + 1) / F.lit(ground)))
+    entries = [counts.select("key", "n", F.col("n").alias("uses"), F.lit(0.0).alias("gain"))]
+    marks = []
+    while len(marks) < LONGEST_CONTEXT and not known.isEmpty():
+        marks.append(_marks(known))
+        known = _predictions(_frequent_sequences(docs, marks, total), known, total)
+        none = F.lit(0).cast("long").alias("n")
+        entries.append(known.filter("own is not null").select("key", none, F.col("n").alias("uses"), (F.col("own") - F.col("before") - F.col("passed_on")).alias("gain")))
+        contexts = known.filter("own is not null").groupBy("context").agg(F.max("seen").alias("uses"), F.max("passed_on").alias("gain"))
+        entries.append(contexts.select(F.col("context").alias("key"), none, "uses", "gain"))
+    table = reduce(DataFrame.unionByName, entries).groupBy("key").agg(F.sum("n").alias("n"), F.max("uses").alias("uses"), F.sum("gain").alias("gain"))
+    table = stored(table)
+    common = table.orderBy(F.desc("uses"), "key").limit(COMMON_ENTRIES).toArrow()
+    least = common["uses"][-1].as_py() if len(common) else 0
+    seen = common["n"].to_numpy()
+    tree = SuffixTree(
+        HashIndex(common["key"].to_numpy().astype(np.int64).view(np.uint64)),
+        np.log10((seen + 1) / ground),
+        seen > 0,
+        common["gain"].to_numpy(),
+        marks,
+        _marks(table.filter((F.col("uses") <= least) & (F.col("gain") != 0))),
+        total,
+        ground,
+    )
+    return tree, table.select("key", "n", "gain")
+
+
+def score(docs: DataFrame, tree: SuffixTree, entries: DataFrame) -> DataFrame:
     """Log10 probabilities of texts (``doc_id``, ``text``) without and with context.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
@@ -195,41 +260,50 @@ def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
                 rows = len(firsts) - 1
                 row = np.repeat(np.arange(rows), np.diff(firsts))
                 at = tree.index.find(hashes)
-                numbers = tree.number[at]
-                gain = tree.gains(numbers, [tree.sequences(numbers, row, i + 1) for i in range(len(tree.levels))])
-                common = at >= 0
-                base = np.zeros(len(at))
-                base[common] = tree.base[at[common]]
-                rare = np.flatnonzero(~common)
+                common = np.flatnonzero(at >= 0)
+                rare = np.flatnonzero(at < 0)
+                base = np.bincount(row[common], tree.base[at[common]], rows)
+                gain = np.bincount(row[common], tree.gain[at[common]], rows)
+                n_known = np.bincount(row[common], tree.seen[at[common]], rows).astype(np.int64)
+                far_rows, far_keys = [], []
+                for last, context, shorter in _sequences(hashes, firsts, tree.marks):
+                    keys = sequence_keys(context, shorter)
+                    at = tree.index.find(keys)
+                    held = np.flatnonzero(at >= 0)
+                    gain += np.bincount(row[last[held]], tree.gain[at[held]], rows)
+                    far = np.flatnonzero((at < 0) & _marked(tree.joined, keys))
+                    far_rows.append(row[last[far]])
+                    far_keys.append(keys[far])
+                far_row, far_key = (np.concatenate([np.zeros(0, kind), *found]) for found, kind in ((far_rows, np.int64), (far_keys, np.uint64)))
                 own = np.arange(rows) + row_number
                 row_number += rows
-                empty = pa.nulls(len(rare), pa.int64())
-                # A row for each text with what is known here, then one for each rare word.
-                # A text's key is spread like word hashes and meets no word's count.
+                others = len(rare) + len(far_row)
+                empty = pa.nulls(others, pa.int64())
+                # A row for each text with what is known here, then one for each rare word
+                # and each sequence that may be in the table.  Only words have no base yet.
+                # A text's key is spread like word hashes and meets no entry.
                 columns = {
-                    "row": [pa.array(own), pa.array(own[row[rare]])],
+                    "row": [pa.array(own), pa.array(own[np.concatenate((row[rare], far_row))])],
                     "doc_id": [batch.column("doc_id").slice(part.first, rows), empty],
-                    "word": [pa.array(mixed(own.astype(np.uint64)).view(np.int64)), pa.array(hashes[rare].view(np.int64))],
+                    "key": [pa.array(mixed(own.astype(np.uint64)).view(np.int64)), pa.array(np.concatenate((hashes[rare], far_key)).view(np.int64))],
                     "n_tokens": [pa.array(np.diff(firsts)), empty],
-                    "n_known": [pa.array(np.bincount(row, common, rows).astype(np.int64)), empty],
-                    "base": [pa.array(np.bincount(row, base, rows)), pa.nulls(len(rare), pa.float64())],
-                    "gain": [pa.array(np.bincount(row, gain, rows)), pa.array(gain[rare] * 0)],
+                    "n_known": [pa.array(n_known), empty],
+                    "base": [pa.array(base), pa.nulls(len(rare), pa.float64()), pa.array(np.zeros(len(far_row)))],
+                    "sum": [pa.array(gain), pa.array(np.zeros(others))],
                 }
                 yield pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in columns.values()], list(columns))
 
     rated = map_texts(
-        docs.select("doc_id", "text"), rate, "row bigint, doc_id bigint, word bigint, n_tokens bigint, n_known bigint, base double, gain double"
+        docs.select("doc_id", "text"), rate, "row bigint, doc_id bigint, key bigint, n_tokens bigint, n_known bigint, base double, sum double"
     )
-    joined = rated.join(counts, "word", "left")
+    joined = rated.join(entries, "key", "left")
     count = F.coalesce("n", F.lit(0))
-    whole = F.col("n_tokens").isNotNull()
-    rare_base = F.log10((count + 1) / F.lit(tree.ground))
     summed = joined.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),
         F.max("n_tokens").alias("n_tokens"),
-        F.sum(F.when(whole, F.col("n_known")).otherwise((count > 0).cast("long"))).alias("n_known"),
-        F.sum(F.when(whole, F.col("base")).otherwise(rare_base)).alias("base_score"),
-        F.sum("gain").alias("gain"),
+        F.sum(F.when(F.col("base").isNull(), (count > 0).cast("long")).otherwise(F.coalesce("n_known", F.lit(0)))).alias("n_known"),
+        F.sum(F.coalesce("base", F.log10((count + 1) / F.lit(tree.ground)))).alias("base_score"),
+        F.sum(F.col("sum") + F.coalesce("gain", F.lit(0.0))).alias("gain"),
     )
     return summed.select(
         "doc_id", "n_tokens", "n_known", F.lit(tree.total).cast("long").alias("train_tokens"), "base_score", (F.col("base_score") + F.col("gain")).alias("score")

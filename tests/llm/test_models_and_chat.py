@@ -43,6 +43,25 @@ def test_suffix_tree_scores(spark):
         assert r.doc_id >= 80 or r.score > r.base_score
 
 
+def test_suffix_tree_learns_what_is_rare_in_a_large_corpus(spark, monkeypatch):
+    # Made-up texts: fixed phrases of rare words in much unrelated text.
+    pick = random.Random(6)
+    texts = [" ".join(f"w{pick.randint(0, 999)}" for _ in range(9000)) for _ in range(60)]
+    texts = [f"{t} {'q r t u' if i % 2 else 's r t v'}{' x y' if i < 8 else ''}" for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(list(enumerate([*texts, "q r t u", "s r t u", "x y"])), "doc_id long, text string")
+    gains = []
+    for limit in (1 << 19, 100):  # all entries known to every task, and nearly none
+        monkeypatch.setattr(suffix_tree_lm, "COMMON_ENTRIES", limit)
+        model = suffix_tree_lm.fit(docs.filter("doc_id < 60"))
+        found = {r.doc_id: r.score - r.base_score for r in suffix_tree_lm.score(docs, *model).collect()}
+        # Only the word three places before tells "u" from "v": 35 / 40 against 5 / 40.
+        assert math.isclose(found[60] - found[61], math.log10(7), abs_tol=0.1)
+        # Eight occurrences among half a million words are enough to learn from.
+        assert found[62] > 3
+        gains.append(found)
+    assert all(math.isclose(gains[0][i], gains[1][i], abs_tol=1e-6) for i in gains[0])
+
+
 def test_quality_of_held_out_texts(spark):
     pick = random.Random(4)
     word = lambda: "".join(pick.choices("etaoinshr", k=pick.randint(1, 7)))
