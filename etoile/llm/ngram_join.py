@@ -130,7 +130,8 @@ class PrefixTree:
         while alive:
             firsts, owner, previous = [], {}, None
             for i in alive:
-                prefix = keys[i][: 4 * end]
+                # A set that ends here has a node of its own beside longer ones.
+                prefix = keys[i][: 4 * end], self.sizes[i] <= end
                 if prefix != previous:
                     firsts.append(i)
                     previous = prefix

@@ -105,6 +105,12 @@ def test_similar_documents_equal_all_pairs(docs, rows, monkeypatch, block):
     assert got == {i: (len(s), least[i]) for i, s in sets.items()}
 
 
+def test_set_that_ends_at_a_level_links_longer_ones():
+    sets = [np.arange(0, 9), np.arange(1, 9), np.arange(1, 11)]
+    links = ngram_join.similar_links([s.astype(np.uint64) for s in sets])
+    assert {frozenset(link) for link in links} == {frozenset((0, 1)), frozenset((1, 2))}
+
+
 def test_bpe_equals_the_library(docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     encode = word_shuffle_bpe._encoding(path).encode_ordinary
