@@ -4,10 +4,15 @@ Every line and every paragraph is compared with each template by the Dice
 coefficient of their sets of neighbouring word pairs.  The coefficient can only
 reach the threshold if the two sets are of similar size and the text consists
 mostly of pairs that templates have; both bounds are checked first.
+
+Notices also stand in the middle of longer lines or wrap over several.  So passages
+as long as a template are compared too, wherever the words of a text, line breaks
+ignored, hold enough of the template's pairs close together.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -40,24 +45,67 @@ NOTICES = [
 ]
 
 
-def word_pairs(text: Column) -> Column:
-    """The distinct pairs of neighbouring words, lower-cased, without punctuation."""
+def ordered_pairs(text: Column) -> Column:
+    """All pairs of neighbouring words in order, lower-cased, without punctuation."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(F.filter(pairs, lambda p: p.isNotNull()))
+    return F.filter(pairs, lambda p: p.isNotNull())
+
+
+def word_pairs(text: Column) -> Column:
+    """The distinct pairs of neighbouring words."""
+    return F.array_distinct(ordered_pairs(text))
+
+
+def _passages(docs: DataFrame, templates: Sequence[tuple[str, list[str], int]], threshold: float) -> DataFrame:
+    """The best matching passages (``doc_id``, ``best``), of which no two overlap.
+
+    A template has its licence, its distinct pairs and the number of all its pairs.
+    """
+    known = sorted({pair for _, pairs, _ in templates for pair in pairs})
+    texts = docs.select("doc_id", ordered_pairs(F.col("text")).alias("pairs"))
+    places = F.transform("pairs", lambda p, i: F.when(p.isin(known), F.struct(i.alias("at"), p.alias("pair"))))
+    texts = texts.withColumn("hits", F.filter(places, lambda h: h.isNotNull()))
+
+    def matches(name: str, pairs: list[str], length: int) -> Column:
+        # A passage has at least as many distinct pairs as it shares.
+        least = math.ceil(threshold * len(pairs) / (2 - threshold) - 1e-9)
+        own = F.filter("hits", lambda h: h["pair"].isin(pairs))
+
+        def compared(hit: Column) -> Column:
+            passage = F.array_distinct(F.slice("pairs", hit["at"] + 1, length))
+            common = F.size(F.array_intersect(passage, F.array(*map(F.lit, pairs))))
+            dice = 2 * common / (F.size(passage) + len(pairs))
+            return F.struct(dice.alias("dice"), common.alias("common"), F.lit(name).alias("license"), hit["at"].alias("at"), (hit["at"] + length).alias("end"))
+
+        # Each hit with the one that completes the least number, if that is near enough.
+        dense = F.filter(F.arrays_zip(own.alias("first"), F.slice(own, least, F.size("hits") + 1).alias("last")), lambda h: h["last"]["at"] < h["first"]["at"] + length)
+        return F.filter(F.transform(dense, lambda h: compared(h["first"])), lambda m: m["dice"] >= threshold)
+
+    found = F.sort_array(F.concat(*(matches(*template) for template in templates)), asc=False)
+    kind = "array<struct<dice:double,common:int,license:string,at:int,end:int>>"
+    apart = F.aggregate(
+        found.cast(kind),
+        F.array().cast(kind),
+        lambda kept, m: F.when(F.exists(kept, lambda k: (k["at"] < m["end"]) & (m["at"] < k["end"])), kept).otherwise(F.concat(kept, F.array(m))),
+    )
+    # The outer form keeps Spark from computing the matches twice to leave out empty ones.
+    rows = texts.select("doc_id", F.explode_outer(apart).alias("match")).filter("match is not null")
+    return rows.select("doc_id", F.struct("match.dice", "match.license").alias("best"))
 
 
 def find_notices(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, threshold: float = 0.8) -> DataFrame:
     """Licences named in documents (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``license``, ``dice`` (the best match) and ``matches``
-    (number of lines or paragraphs that match) for each licence found in a
-    document.  NULL, empty and one-word texts match nothing; rows that repeat an
+    (number of lines and paragraphs that match, or of passages if these are more)
+    for each licence found in a document.  NULL, empty and one-word texts match nothing; rows that repeat an
     id count as one document.  Other columns are ignored.
     """
     spark = docs.sparkSession
-    templates = spark.createDataFrame(list(notices), "license string, notice string").select("license", word_pairs(F.col("notice")).alias("pairs")).collect()
-    templates = [(t.license, t.pairs) for t in templates if t.pairs]
+    templates = spark.createDataFrame(list(notices), "license string, notice string").select("license", ordered_pairs(F.col("notice")).alias("pairs")).collect()
+    lengths = [len(t.pairs) for t in templates if t.pairs]
+    templates = [(t.license, list(dict.fromkeys(t.pairs))) for t in templates if t.pairs]
     known = sorted({pair for _, pairs in templates for pair in pairs})
     sizes = [len(pairs) for _, pairs in templates]
     # Dice = 2c / (a + t) >= threshold needs a and t within this factor of each other.
@@ -77,5 +125,7 @@ def find_notices(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
         dice = F.when(fits, 2 * common / (F.col("size") + len(pairs)))
         match = F.struct(F.coalesce(dice, F.lit(0.0)).alias("dice"), F.lit(name).alias("license"))
         best = match if best is None else F.greatest(best, match)
-    found = paired.select("doc_id", best.alias("best")).filter(F.col("best.dice") >= threshold)
-    return found.groupBy("doc_id", F.col("best.license").alias("license")).agg(F.max("best.dice").alias("dice"), F.count("*").alias("matches"))
+    found = paired.select("doc_id", best.alias("best")).filter(F.col("best.dice") >= threshold).withColumn("passage", F.lit(0))
+    found = found.unionByName(_passages(docs, [(*t, length) for t, length in zip(templates, lengths, strict=True)], threshold).withColumn("passage", F.lit(1)))
+    matches = F.greatest(F.sum("passage"), F.sum(1 - F.col("passage")))
+    return found.groupBy("doc_id", F.col("best.license").alias("license")).agg(F.max("best.dice").alias("dice"), matches.alias("matches"))

@@ -168,6 +168,18 @@ def test_notices_are_found_among_other_lines(spark):
     assert {(r.doc_id, r.license) for r in rows} == {(0, "CC-BY-NC-4.0"), (4, "MIT")}
 
 
+def test_notices_are_found_inside_longer_text(spark):
+    texts = [
+        "All content on this site is licensed under the MIT License unless stated otherwise.",
+        "A long paragraph about the site and its authors. This work is licensed under the GNU\nGeneral Public License, version 3. It goes on\nwith more words about other things.",
+        "Old parts are licensed under the Apache License, Version 1.1, as far as we know.",
+        "First, licensed under CC BY 4.0, then much other text, and again licensed under CC BY 4.0 at the end of it.",
+        f"Long notices repeat some words. {license_scan.NOTICES[3][1]} More words follow, " + "and more of them " * 40,
+    ]
+    rows = license_scan.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license, r.dice, r.matches) for r in rows} == {(0, "MIT", 1.0, 1), (1, "GPL-3.0", 1.0, 1), (3, "CC-BY-4.0", 1.0, 2), (4, "MIT", 1.0, 1)}
+
+
 def test_empty_tables_give_empty_results(nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     for result in (
