@@ -8,7 +8,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from etoile.llm import exact_dedup, license_scan, max_score, ngram_join, pu_quality, source_mix, suffix_tree_lm, token_files, word_shuffle_bpe
+from etoile.llm import (
+    cross_parsing,
+    exact_dedup,
+    license_scan,
+    max_score,
+    ngram_join,
+    pu_quality,
+    source_mix,
+    suffix_tree_lm,
+    token_files,
+    whitening,
+    word_shuffle_bpe,
+)
 from etoile.session import work_dir
 
 
@@ -78,3 +90,17 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     held_out = suffix_tree_lm.fold(7) == 2
     return suffix_tree_lm.score(docs, *suffix_tree_lm.fit(docs.filter(~held_out))).withColumn("held_out", held_out)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a quarter of them is held out from learning."""
+    docs = documents(spark, folder)
+    held_out = suffix_tree_lm.fold(4) == 2
+    predicted = cross_parsing.predict(docs, cross_parsing.fit(docs.filter(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight strongest whitened components of every embedding."""
+    whitened = whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return whitened.withColumn("deviation", F.col("deviation").cast("long"))
