@@ -26,6 +26,8 @@ built from; a new ``source_version`` makes the next run build it anew.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,9 +41,11 @@ REFRESHED_PART = "indicators"
 _VERSION_COLUMNS = ["id_note", "type_evaluation", "date_evaluation", "valeur", "id_etudiant", "id_matiere"]
 
 
-def fact_counts(versions: DataFrame, sources: Sources, sign: int = 1) -> DataFrame:
+def fact_counts(versions: DataFrame, sources: Sources, sign: int = 1, by: Sequence[str] = ()) -> DataFrame:
     """Signed counts ``n`` of the grade versions that are graded fact rows, per subject and grade.
 
+    Columns named in ``by`` are kept apart, too.
+
     A version is in the fact when its date and type are set and its subject,
     student (exact id) and that student's class exist; it counts for the
     indicators when its grade is not NULL.  Versions are counted per student
@@ -56,19 +60,19 @@ def fact_counts(versions: DataFrame, sources: Sources, sign: int = 1) -> DataFra
     )
     students = star.graded_students(sources.etudiant, sources.classe).select("id_etudiant")
     return (
-        kept.groupBy("id_etudiant", "id_matiere", "valeur")
+        kept.groupBy(*by, "id_etudiant", "id_matiere", "valeur")
         .agg(F.count(F.lit(1)).alias("n"))
         .join(students, "id_etudiant", "left_semi")
         .join(sources.matiere.select("id_matiere"), "id_matiere", "left_semi")
-        .groupBy(F.col("id_matiere").alias("id_DimMatiere_FK"), F.col("valeur").alias("note"))
+        .groupBy(*by, F.col("id_matiere").alias("id_DimMatiere_FK"), F.col("valeur").alias("note"))
         .agg((F.sum("n") * sign).alias("n"))
     )
 
 
-def indicators_from_counts(counts: DataFrame, mark: float = PASS_MARK) -> DataFrame:
-    """Per-subject indicators from (subject, grade value, rows) counts."""
+def indicators_from_counts(counts: DataFrame, mark: float = PASS_MARK, by: Sequence[str] = ()) -> DataFrame:
+    """Per-subject indicators from (subject, grade value, rows) counts, also apart by columns ``by``."""
     rows = counts.where(F.col("n") > 0)
-    sums = rows.groupBy("id_DimMatiere_FK").agg(
+    sums = rows.groupBy(*by, "id_DimMatiere_FK").agg(
         F.sum("n").alias("nb_notes"),
         F.sum(cents("note") * F.col("n")).alias("_s"),
         F.min("note").alias("note_min"),
@@ -76,6 +80,7 @@ def indicators_from_counts(counts: DataFrame, mark: float = PASS_MARK) -> DataFr
         F.sum(F.when(F.col("note") >= mark, F.col("n")).otherwise(0)).alias("nb_reussites"),
     )
     return sums.select(
+        *by,
         "id_DimMatiere_FK",
         F.col("nb_notes").cast("long"),
         mean_of_cents("_s", "nb_notes").alias("moyenne"),

@@ -22,22 +22,27 @@ from etoile.functions.expressions import MICROS_PER_DAY, micros_between, whole_d
 from etoile.operators import (
     breakdowns,
     changes,
+    drift,
     graph,
     history,
     indicators,
     modeling,
+    privacy,
     quality,
     ranking,
+    repair,
+    report_cards,
+    resampling,
     star,
 )
-from etoile.plans import incremental, warehouse
+from etoile.plans import collections, incremental, known_states, warehouse
 from etoile.plans.warehouse import DIMENSIONS, FACT_SIDE, REPORT_TABLE, SchoolWarehouse
-from etoile.session import dataset_tag, work_dir
+from etoile.session import dataset_tag, stored, work_dir
 from etoile.sinks.files import Files
 from etoile.sinks.store import TableStore
 from etoile.sources.conform import conform_types
 from etoile.sources.ranges import read_in_ranges
-from etoile.sources.tables import Sources, source_schema, table_path
+from etoile.sources.tables import FrameSources, Sources, source_schema, table_path
 from etoile.streaming import feed as stream
 
 SOURCE_TABLES = ["note", "etudiant", "professeur", "classe", "matiere"]
@@ -215,6 +220,23 @@ def wide_grade_view(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def subject_mean_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-subject means with 95% intervals from resampled grades."""
+    return resampling.subject_mean_intervals(_wh(spark, source_dir).fact_rows)
+
+
+def student_report_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly mean and rank of each student, with a line per subject."""
+    wh = _wh(spark, source_dir)
+    return report_cards.student_report_cards(wh.dated_fact_rows, wh.sources.matiere)
+
+
+def anonymised_grade_export(spark: SparkSession, source_dir: str, k: int = 5, secret: str | None = None) -> DataFrame:
+    """Graded facts with pseudonyms and traits that at least ``k`` students share."""
+    wh = _wh(spark, source_dir)
+    return privacy.anonymised_grades(wh.fact_rows, wh.sources.etudiant, k, secret, _student_keys(wh))
+
+
 # -- rankings and samples ----------------------------------------------------------
 
 
@@ -256,6 +278,11 @@ def documents_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     return from_documents(note_documents(spark, source_dir), StructType.fromDDL(star.FACT_SCHEMA_DDL))
 
 
+def reload_document_collections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the document collections, reload them from corrected grades and read them back."""
+    return collections.reload_after_corrections(Sources(spark, source_dir), work_dir(spark, "documents", dataset_tag(source_dir)))
+
+
 # -- quality -------------------------------------------------------------------------------
 
 
@@ -369,6 +396,18 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, max_null_rate: float
     return warehouse.refresh_warehouse(_wh(spark, source_dir), warehouse_store(spark, source_dir), max_null_rate)
 
 
+def recover_dropped_grades(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish facts and indicators with repaired student ids; the grades that the fact gains."""
+    s = Sources(spark, source_dir)
+    store = warehouse_store(spark, source_dir)
+    note = stored(repair.repair_student_ids(s.note, repair.id_repairs(s.note, s.etudiant)))
+    repaired = FrameSources(spark, note=note.drop("id_etudiant_brut"), etudiant=s.etudiant, classe=s.classe, matiere=s.matiere)
+    warehouse.run_fact_load(SchoolWarehouse(repaired), store)
+    written = note.filter("id_etudiant_brut is not null").select(F.col("id_note").alias("id_fait"), "id_etudiant_brut").distinct()
+    gained = store.read("fait_notes").join(written, "id_fait")
+    return gained.select("id_fait", "id_etudiant_brut", "id_DimEtudiant_FK", "id_DimMatiere_FK", "id_DimClasse_FK", "note")
+
+
 def migrate_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Migrate each source table as flat documents (a raw landing copy), one report row each."""
     s = Sources(spark, source_dir)
@@ -462,6 +501,17 @@ def stream_subject_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return sink.read_latest(stream.SUBJECT_STATS_SCHEMA, ["id_matiere"])
 
 
+def indicators_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-subject indicators at the end of each month, from the entries received by then."""
+    return known_states.indicators_as_known(Sources(spark, source_dir))
+
+
+def grade_drift_check(spark: SparkSession, source_dir: str, seuil: float = 1.95) -> DataFrame:
+    """Subjects and months whose new grades are distributed unlike all earlier ones."""
+    s = Sources(spark, source_dir)
+    return drift.grade_drift(s.note, s.saisie_note, seuil)
+
+
 # -- enrolment history ------------------------------------------------------------------
 
 
