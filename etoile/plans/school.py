@@ -35,7 +35,7 @@ from etoile.operators import (
     resampling,
     star,
 )
-from etoile.plans import collections, incremental, known_states, warehouse
+from etoile.plans import collections, incremental, key_register, known_states, warehouse
 from etoile.plans.warehouse import DIMENSIONS, FACT_SIDE, REPORT_TABLE, SchoolWarehouse
 from etoile.session import dataset_tag, stored, work_dir
 from etoile.sinks.files import Files
@@ -95,6 +95,17 @@ def dim_type_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
     return _wh(spark, source_dir).dim_type_evaluation
 
 
+def stable_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys of dates, types and students that later loads never change.
+
+    The register is kept in the extract's store: the first load is entered first, then all monthly ones.
+    """
+    store = warehouse_store(spark, source_dir)
+    values = key_register.loaded_values(Sources(spark, source_dir))
+    key_register.update_register(store, values.filter("mois is null"))
+    return key_register.update_register(store, values.filter("mois is not null"))
+
+
 def fait_notes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The grade fact table."""
     return _wh(spark, source_dir).fait_notes
