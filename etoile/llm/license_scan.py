@@ -1,24 +1,25 @@
 """Find licence notices in documents by comparing word pairs with templates.
 
-Every line and every paragraph is compared with each template by the Dice
-coefficient of their sets of neighbouring word pairs.  The coefficient can only
-reach the threshold if the two sets are of similar size and the text consists
-mostly of pairs that templates have; both bounds are checked first.
-
-Notices also stand in the middle of longer lines or wrap over several.  So passages
-as long as a template are compared too, wherever the words of a text, line breaks
-ignored, hold enough of the template's pairs close together.
+Notices stand on lines of their own, in the middle of longer ones, or wrap over several.
+So passages are compared wherever the words of a text, line breaks ignored, hold pairs of
+neighbouring words from a template close together.  The Dice coefficient of the
+passage's and the template's pairs can only reach the threshold if enough pairs are
+shared within a certain length; this is checked first.
+
+Notices of related licences differ in a word or two, which hardly lower the coefficient.
+These telling words, and all version numbers, must agree exactly.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Usual notices of common licences, by SPDX identifier.
+#: Usual notices of common licences, by SPDX identifier; a family's name where no version is given.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -29,7 +30,11 @@ NOTICES = [
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("GPL", "This work is licensed under the GNU General Public License."),
+    ("LGPL", "This work is licensed under the GNU Lesser General Public License."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("AGPL", "This work is licensed under the GNU Affero General Public License."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
@@ -40,92 +45,127 @@ NOTICES = [
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
 
-def ordered_pairs(text: Column) -> Column:
-    """All pairs of neighbouring words in order, lower-cased, without punctuation."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.filter(pairs, lambda p: p.isNotNull())
+#: Templates with at least this Dice coefficient are told apart by the words that only one has.
+RELATED = 0.5
 
 
-def word_pairs(text: Column) -> Column:
-    """The distinct pairs of neighbouring words."""
-    return F.array_distinct(ordered_pairs(text))
+class Template(NamedTuple):
+    """A notice: its words, and those that a passage must have and must not have."""
 
+    license: str
+    words: list[str]
+    needed: list[str]
+    barred: list[str]
 
-def _passages(docs: DataFrame, templates: Sequence[tuple[str, list[str], int]], threshold: float) -> DataFrame:
-    """The best matching passages (``doc_id``, ``best``), of which no two overlap.
+    @property
+    def pairs(self) -> list[str]:
+        return list(dict.fromkeys(f"{a} {b}" for a, b in zip(self.words[:-1], self.words[1:], strict=True)))
+
+
+def words(text: Column | str) -> Column:
+    """The words of a text in order, lower-cased, without punctuation."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def dice(a: Sequence[str], b: Sequence[str]) -> float:
+    return 2 * len({*a} & {*b}) / max(1, len({*a}) + len({*b}))
+
+
+def templates_of(notices: Sequence[tuple[str, list[str]]]) -> list[Template]:
+    """Templates from licences and the words of their notices; those of a single word are left out."""
+    found = [Template(name, found, [], []) for name, found in notices if len(found) > 1]
+    told = []
+    for own in found:
+        related = [other for other in found if other.license != own.license and dice(own.pairs, other.pairs) >= RELATED]
+        others = {word for other in related for word in other.words}
+        common = {word for word in own.words if all(word in other.words for other in related)}
+        needed = {word for word in own.words if word not in common or word.isdigit()}
+        told.append(own._replace(needed=sorted(needed), barred=sorted(others - {*own.words})))
+    return told
 
-    A template has its licence, its distinct pairs and the number of all its pairs.
-    """
-    known = sorted({pair for _, pairs, _ in templates for pair in pairs})
-    texts = docs.select("doc_id", ordered_pairs(F.col("text")).alias("pairs"))
-    places = F.transform("pairs", lambda p, i: F.when(p.isin(known), F.struct(i.alias("at"), p.alias("pair"))))
-    texts = texts.withColumn("hits", F.filter(places, lambda h: h.isNotNull()))
-
-    def matches(name: str, pairs: list[str], length: int) -> Column:
-        # A passage has at least as many distinct pairs as it shares.
-        least = math.ceil(threshold * len(pairs) / (2 - threshold) - 1e-9)
-        own = F.filter("hits", lambda h: h["pair"].isin(pairs))
-
-        def compared(hit: Column) -> Column:
-            passage = F.array_distinct(F.slice("pairs", hit["at"] + 1, length))
-            common = F.size(F.array_intersect(passage, F.array(*map(F.lit, pairs))))
-            dice = 2 * common / (F.size(passage) + len(pairs))
-            return F.struct(dice.alias("dice"), common.alias("common"), F.lit(name).alias("license"), hit["at"].alias("at"), (hit["at"] + length).alias("end"))
-
-        # Each hit with the one that completes the least number, if that is near enough.
-        dense = F.filter(F.arrays_zip(own.alias("first"), F.slice(own, least, F.size("hits") + 1).alias("last")), lambda h: h["last"]["at"] < h["first"]["at"] + length)
-        return F.filter(F.transform(dense, lambda h: compared(h["first"])), lambda m: m["dice"] >= threshold)
-
-    found = F.sort_array(F.concat(*(matches(*template) for template in templates)), asc=False)
-    kind = "array<struct<dice:double,common:int,license:string,at:int,end:int>>"
-    apart = F.aggregate(
-        found.cast(kind),
-        F.array().cast(kind),
-        lambda kept, m: F.when(F.exists(kept, lambda k: (k["at"] < m["end"]) & (m["at"] < k["end"])), kept).otherwise(F.concat(kept, F.array(m))),
-    )
-    # The outer form keeps Spark from computing the matches twice to leave out empty ones.
-    rows = texts.select("doc_id", F.explode_outer(apart).alias("match")).filter("match is not null")
-    return rows.select("doc_id", F.struct("match.dice", "match.license").alias("best"))
+
+def _passages(number: int, template: Template, threshold: float) -> Column:
+    """Passages (``at`` to ``end``, places of pairs) that may match a template, from its pairs among all ``hits``."""
+    pairs = template.pairs
+    # A passage has at least as many distinct pairs as it shares, and at most so many others.
+    least = math.ceil(threshold * len(pairs) / (2 - threshold) - 1e-9)
+    longest = math.floor((len(template.words) - 1) * (2 - threshold) / threshold + 1e-9)
+
+    def from_each(own: Column) -> Column:
+        # The best passages begin and end with shared pairs: other words around only lower the
+        # coefficient.  Of those that begin here, the best is taken, and the longest, which has
+        # the most telling words.
+        def ends(first: Column, i: Column) -> Column:
+            later = F.filter(F.slice(own, i + least, longest), lambda at: at < first + longest)
+            rated = F.transform(later, lambda at, more: F.struct((2 * (more + least) / (at - first + 1 + len(pairs))).alias("dice"), at.alias("end")))
+            close = F.filter(rated, lambda r: r["dice"] >= threshold)
+            return F.array(F.array_max(close)["end"], F.array_max(F.transform(close, lambda r: r["end"])))
+
+        return F.flatten(
+            F.transform(own, lambda first, i: F.transform(ends(first, i), lambda end: F.struct(F.lit(number).alias("template"), first.alias("at"), end.alias("end"))))
+        )
+
+    own = F.transform(F.filter("hits", lambda h: h["pair"].isin(pairs)), lambda h: h["at"])
+    return F.filter(F.flatten(F.transform(F.array(own), from_each)), lambda c: c["end"].isNotNull())
+
+
+def _matches(passages: DataFrame, templates: Sequence[Template], threshold: float) -> DataFrame:
+    """Those ``passages`` (with their words ``inside`` and two more) that match their template."""
+    rows = [(i, t.license, t.pairs, t.needed, t.barred) for i, t in enumerate(templates)]
+    schema = "template int, license string, pairs array<string>, needed array<string>, barred array<string>"
+    known = F.broadcast(passages.sparkSession.createDataFrame(rows, schema))
+    length = F.col("end") - F.col("at") + 1
+    found = F.array_distinct(F.zip_with(F.slice("inside", 1, length), F.slice("inside", 2, length), lambda a, b: F.concat(a, F.lit(" "), b)))
+    rated = passages.join(known, "template").withColumn("found", found).withColumn("common", F.size(F.array_intersect("found", "pairs")))
+    rated = rated.withColumn("dice", 2 * F.col("common") / (F.size("found") + F.size("pairs"))).filter(F.col("dice") >= threshold)
+    # Telling words also count right after the passage, where versions stand.
+    return rated.filter((F.size(F.array_except("needed", "inside")) == 0) & ~F.arrays_overlap("inside", "barred"))
 
 
 def find_notices(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, threshold: float = 0.8) -> DataFrame:
     """Licences named in documents (``doc_id``, ``text``).
 
-    Returns ``doc_id``, ``license``, ``dice`` (the best match) and ``matches``
-    (number of lines and paragraphs that match, or of passages if these are more)
-    for each licence found in a document.  NULL, empty and one-word texts match nothing; rows that repeat an
-    id count as one document.  Other columns are ignored.
+    Returns ``doc_id``, ``license``, ``dice`` (of the best match) and ``matches`` (number of
+    passages, of which no two overlap) for each licence found in a document.  NULL,
+    empty and one-word texts match nothing; rows that repeat an id count as one
+    document.  Other columns are ignored.
     """
     spark = docs.sparkSession
-    templates = spark.createDataFrame(list(notices), "license string, notice string").select("license", ordered_pairs(F.col("notice")).alias("pairs")).collect()
-    lengths = [len(t.pairs) for t in templates if t.pairs]
-    templates = [(t.license, list(dict.fromkeys(t.pairs))) for t in templates if t.pairs]
-    known = sorted({pair for _, pairs in templates for pair in pairs})
-    sizes = [len(pairs) for _, pairs in templates]
-    # Dice = 2c / (a + t) >= threshold needs a and t within this factor of each other.
-    factor = (2 - threshold) / threshold
-    lines = F.split("text", r"\r?\n")
-    # A text without blank lines is one paragraph, and a single line is no other paragraph.
-    paragraphs = F.when(F.col("text").contains("\n"), F.split("text", r"\r?\n[ \t]*\r?\n"))
-    units = docs.select("doc_id", F.explode(F.concat(lines, F.coalesce(paragraphs, F.array()))).alias("unit"))
-    paired = units.select("doc_id", word_pairs(F.col("unit")).alias("pairs")).withColumn("size", F.size("pairs"))
-    paired = paired.filter(F.col("size").between(min(sizes) / factor, max(sizes) * factor))
-    shared = F.filter("pairs", lambda p: p.isin(known))
-    paired = paired.withColumn("shared", shared).filter(F.size("shared") * factor >= F.col("size"))
-    best = None
-    for name, pairs in templates:
-        common = F.size(F.array_intersect("shared", F.array(*map(F.lit, pairs))))
-        fits = F.col("size").between(len(pairs) / factor, len(pairs) * factor)
-        dice = F.when(fits, 2 * common / (F.col("size") + len(pairs)))
-        match = F.struct(F.coalesce(dice, F.lit(0.0)).alias("dice"), F.lit(name).alias("license"))
-        best = match if best is None else F.greatest(best, match)
-    found = paired.select("doc_id", best.alias("best")).filter(F.col("best.dice") >= threshold).withColumn("passage", F.lit(0))
-    found = found.unionByName(_passages(docs, [(*t, length) for t, length in zip(templates, lengths, strict=True)], threshold).withColumn("passage", F.lit(1)))
-    matches = F.greatest(F.sum("passage"), F.sum(1 - F.col("passage")))
-    return found.groupBy("doc_id", F.col("best.license").alias("license")).agg(F.max("best.dice").alias("dice"), matches.alias("matches"))
+    named = spark.createDataFrame(list(notices), "license string, notice string").select("license", words("notice").alias("words")).collect()
+    templates = templates_of([(r.license, r.words) for r in named])
+    known = sorted({pair for template in templates for pair in template.pairs})
+    firsts, seconds = (sorted({pair.split(" ")[side] for pair in known}) for side in (0, 1))
+    texts = docs.select("doc_id", words("text").alias("words"))
+
+    def hit(word: Column, i: Column) -> Column:
+        following = F.get("words", i + 1)
+        return F.when(word.isin(firsts) & following.isin(seconds), F.struct(i.alias("at"), F.concat(word, F.lit(" "), following).alias("pair")))
+
+    hits = F.filter(F.transform("words", hit), lambda h: h.isNotNull() & h["pair"].isin(known))
+    texts = texts.withColumn("hits", hits)
+    found = F.concat(*(_passages(i, template, threshold) for i, template in enumerate(templates)))
+    cut = F.transform(found, lambda c: F.struct(c["template"], c["at"], c["end"], F.slice("words", c["at"] + 1, c["end"] - c["at"] + 4).alias("inside")))
+    # The outer form keeps Spark from computing the passages twice to leave out empty ones.
+    passages = texts.select("doc_id", F.explode_outer(cut).alias("passage")).filter("passage is not null").select("doc_id", "passage.*")
+    # The best matches stay; those that overlap a better one go.
+    best = F.sort_array(F.collect_set(F.struct("dice", "common", "license", "at", "end")), asc=False)
+    matched = _matches(passages, templates, threshold).groupBy("doc_id").agg(best.alias("found"))
+    kind = matched.schema["found"].dataType
+    apart = F.aggregate(
+        "found",
+        F.array().cast(kind),
+        lambda kept, m: F.when(F.exists(kept, lambda k: (k["at"] <= m["end"]) & (m["at"] <= k["end"])), kept).otherwise(F.concat(kept, F.array(m))),
+    )
+    rows = matched.select("doc_id", F.explode(apart).alias("match"))
+    return rows.groupBy("doc_id", "match.license").agg(F.max("match.dice").alias("dice"), F.count("*").alias("matches"))

@@ -180,6 +180,59 @@ def test_notices_are_found_inside_longer_text(spark):
     assert {(r.doc_id, r.license, r.dice, r.matches) for r in rows} == {(0, "MIT", 1.0, 1), (1, "GPL-3.0", 1.0, 1), (3, "CC-BY-4.0", 1.0, 2), (4, "MIT", 1.0, 1)}
 
 
+def test_related_licences_are_told_apart(spark):
+    texts = {
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": {"CC-BY-ND-4.0"},
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": {"CC-BY-4.0"},
+        "This work is licensed under a Creative Commons Attribution 3.0 International License.": set(),
+        "Licensed under CC BY-NC-SA 4.0. Other parts are licensed under CC BY-SA 4.0.": {"CC-BY-NC-SA-4.0", "CC-BY-SA-4.0"},
+        "Licensed under CC BY-SA 3.0.": set(),
+        "This work is licensed under the GNU General Public License.": {"GPL"},
+        "This work is licensed under the GNU General Public License, version 2, or later.": {"GPL-2.0"},
+        "This work is licensed under the GNU General Public License, version 7.": set(),
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.": {"LGPL-2.1"},
+        "This work is licensed under the GNU Lesser General Public License.\nVersion numbers follow.": set(),
+        "This fine work is licensed under the GNU Affero General Public License, version 3": {"AGPL-3.0"},
+    }
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] * 2, "doc_id long, text string")
+    found = defaultdict(set)
+    for r in license_scan.find_notices(docs).collect():
+        found[r.doc_id].add(r.license)
+    assert {text: found[i] for i, text in enumerate(texts)} == texts
+
+
+def test_notices_equal_all_passages(spark):
+    """Every passage of a text against every template, by plain sets."""
+    templates = license_scan.templates_of([(name, re.findall(r"[^\W_]+", notice.lower())) for name, notice in license_scan.NOTICES])
+    pick = random.Random(8)
+    texts = []
+    for _ in range(60):
+        words = pick.choice(templates).words
+        changed = [w for w in words if pick.random() > 0.04 for w in ([w, "very"] if pick.random() < 0.04 else [w])]
+        around = [" ".join(pick.choices(["a", "page", "of", "the", "license", "under"], k=pick.randint(0, 12))) for _ in range(2)]
+        texts.append(f"{around[0]} {' '.join(changed)} {around[1]}".strip())
+
+    def fits(template, passage, after):
+        pairs = [f"{a} {b}" for a, b in zip(passage[:-1], passage[1:], strict=True)]
+        right = {*template.needed} <= {*passage, *after} and not {*template.barred} & {*passage, *after}
+        return right and license_scan.dice(pairs, template.pairs) >= 0.8
+
+    found = defaultdict(set)
+    for r in license_scan.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        found[r.doc_id].add(r.license)
+    for i, text in enumerate(texts):
+        words = text.split()
+        want = {
+            t.license
+            for t in templates
+            for a in range(len(words))
+            for b in range(a + 2, min(len(words), a + 2 * len(t.words)) + 1)
+            if fits(t, words[a:b], words[b : b + 2])
+        }
+        assert found[i] <= want
+        assert bool(found[i]) == bool(want), (text, want)
+
+
 def test_empty_tables_give_empty_results(nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     for result in (
