@@ -207,8 +207,8 @@ def test_notices_equal_all_passages(spark):
     pick = random.Random(8)
     texts = []
     for _ in range(60):
-        words = pick.choice(templates).words
-        changed = [w for w in words if pick.random() > 0.04 for w in ([w, "very"] if pick.random() < 0.04 else [w])]
+        template = pick.choice(templates)
+        changed = [w for w in template.words if w in template.needed or pick.random() > 0.04 for w in ([w, "very"] if pick.random() < 0.04 else [w])]
         around = [" ".join(pick.choices(["a", "page", "of", "the", "license", "under"], k=pick.randint(0, 12))) for _ in range(2)]
         texts.append(f"{around[0]} {' '.join(changed)} {around[1]}".strip())
 
