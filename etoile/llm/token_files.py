@@ -18,6 +18,7 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from etoile.llm.spans import map_texts, text_slices
+from etoile.llm.spans import batched, map_texts, ragged, text_slices
 from etoile.llm.word_encoder import WordEncoder
 
 BLOCK_SCHEMA = "part int, block int, doc_ids array<bigint>, n_tokens array<bigint>, n_ids bigint, bits int, payload binary"
@@ -56,7 +57,29 @@ def _library_encoder(path: str) -> WordEncoder:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return WordEncoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    # Byte-level vocabularies write a space as this letter.
+    after_space = np.zeros(tokenizer.get_vocab_size(), bool)
+    after_space[[i for token, i in tokenizer.get_vocab().items() if token[0] == "\u0120"]] = True
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # A space and letters stay one word between others of the kind, so these are encoded
+        # together, which is faster; their ids begin anew at each space.
+        plain = np.fromiter((w[0] == " " and w[1:].isalpha() for w in words), bool, len(words))
+        joined = ["".join(group) for group in batched(compress(words, plain), 1000)]
+        found = tokenizer.encode_batch_fast(joined + list(compress(words, ~plain)), add_special_tokens=False)
+        flat = np.concatenate([np.array(e.ids, np.int64) for e in found])
+        cut = sum(len(e) for e in found[: len(joined)])
+        starts = np.append(np.flatnonzero(after_space[flat[:cut]]), cut)
+        lengths = np.zeros(len(words), np.int64)
+        lengths[plain] = np.diff(starts)
+        lengths[~plain] = [len(e) for e in found[len(joined) :]]
+        # Back to the order of the words.
+        begin = np.zeros(len(words), np.int64)
+        begin[plain] = starts[:-1]
+        begin[~plain] = cut + np.cumsum(lengths[~plain]) - lengths[~plain]
+        return flat[ragged(begin, lengths)], lengths
+
+    return WordEncoder(encode)
 
 
 def _block_writer(tokenizer_path: str, bits: int, end_id: int, block_ids: int) -> Callable:
