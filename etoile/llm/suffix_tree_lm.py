@@ -32,7 +32,7 @@ from etoile.session import stored
 #: Occurrences from which a sequence can enter the tree.
 LEAST_COUNT = 5
 #: Most entries that every task holds; the others are joined.
-COMMON_ENTRIES = 1 << 19
+COMMON_ENTRIES = 1 << 17
 LONGEST_CONTEXT = 4
 #: Weight of the shorter context's prediction, in occurrences.
 SMOOTHING = 10.0
@@ -40,8 +40,8 @@ SMOOTHING = 10.0
 COUNTED_SLICES = 64
 #: Bits of a table that leaves out most sequences which are not frequent.
 PLACES = 1 << 26
-#: Most places in which pairs are counted before their exact counts.
-PAIR_PLACES = 1 << 28
+#: Most places in which sequences are counted before their exact counts.
+COUNTED_PLACES = 1 << 28
 _END = mixed(np.array([20], np.uint64))
 
 
@@ -57,27 +57,33 @@ def sequence_keys(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
 
 
 def _marks(keys: DataFrame) -> np.ndarray:
-    """A bit table of fixed size in which the bit of every ``key`` is set."""
-    place = F.col("key").bitwiseAND(F.lit(PLACES - 1))
+    """A bit table of fixed size in which two bits of every ``key`` are set."""
+    places = F.array(*(F.shiftrightunsigned("key", shift).bitwiseAND(F.lit(PLACES - 1)) for shift in (0, 32)))
     bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
-    found = keys.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    found = keys.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
     table = np.zeros(PLACES // 64, np.int64)
     table[found["at"].to_numpy()] = found["bits"].to_numpy()
     return table.view(np.uint8)
 
 
-def _marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def _bits(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     place = keys & np.uint64(8 * len(table) - 1)
     return (table[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
+def _marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The places of ``keys`` that have both bits set."""
+    found = np.flatnonzero(_bits(table, keys))
+    return found[_bits(table, keys[found] >> np.uint64(32))]
+
+
 def _sequences(hashes: np.ndarray, firsts: np.ndarray, marks: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For two words and more: last places, contexts and shorter sequences, both marked as frequent."""
     starts = np.zeros(len(hashes) + 1, bool)
     starts[firsts] = True
     at, keys = np.arange(len(hashes)), hashes
     for table in marks:
-        frequent = np.flatnonzero(_marked(table, keys))
+        frequent = _marked(table, keys)
         at, keys = at[frequent], keys[frequent]
         next_ones = np.flatnonzero((at[1:] == at[:-1] + 1) & ~starts[at[1:]])
         at, context, shorter = at[next_ones + 1], keys[next_ones], keys[next_ones + 1]
@@ -85,6 +91,12 @@ def _sequences(hashes: np.ndarray, firsts: np.ndarray, marks: list[np.ndarray])
         keys = sequence_keys(context, shorter)
 
 
+def _longest(part: TextSlice, marks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Contexts and shorter sequences of the longest sequences that ``marks`` lead to."""
+    *_, (_, context, shorter) = _sequences(*tokens(part), marks)
+    return context, shorter
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = (part for batch in batches for part in text_slices(batch.column("text")))
     for group in batched(parts, COUNTED_SLICES):
@@ -98,19 +110,19 @@ def _add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(sequence_keys(context, shorter).view(np.int64)), *batch.columns], ["key", *batch.schema.names])
 
 
-def _maybe_frequent_pairs(docs: DataFrame, marks: list[np.ndarray], total: int) -> np.ndarray:
-    """A bit table in which all frequent pairs of words are marked, and few others.
+def _maybe_frequent(docs: DataFrame, marks: list[np.ndarray], total: int) -> np.ndarray:
+    """A bit table in which all frequent sequences of one word more than ``marks`` has tables are marked, and few others.
 
-    Most pairs are rare.  Two bytes for each are enough to count how often the
-    places of a table are hit; only pairs of places that are hit often need more.
+    Most sequences are rare.  Two bytes for each are enough to count how often the
+    places of a table are hit; only sequences of places that are hit often need more.
     """
-    places = min(max(1 << 16, 1 << int(total).bit_length()), PAIR_PLACES)
+    places = min(max(1 << 16, 1 << int(total).bit_length()), COUNTED_PLACES)
     known = docs.sparkSession.sparkContext.broadcast(marks)
 
     def hit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in text_slices(batch.column("text")))
         for group in batched(parts, COUNTED_SLICES):
-            keys = np.concatenate([sequence_keys(*pairs) for part in group for _, *pairs in _sequences(*tokens(part), known.value)])
+            keys = np.concatenate([sequence_keys(*_longest(part, known.value)) for part in group])
             hits = np.sort((keys & np.uint64(places - 1)).astype(np.uint32))
             # More than LEAST_COUNT hits of one place say no more than these.
             hits = np.concatenate((hits[:LEAST_COUNT], hits[LEAST_COUNT:][hits[LEAST_COUNT:] != hits[:-LEAST_COUNT]]))
@@ -139,7 +151,7 @@ def _maybe_frequent_pairs(docs: DataFrame, marks: list[np.ndarray], total: int)
 
 def _frequent_sequences(docs: DataFrame, marks: list[np.ndarray], total: int) -> DataFrame:
     """Exact counts of the frequent sequences of one word more than ``marks`` has tables."""
-    maybe = _maybe_frequent_pairs(docs, marks, total) if len(marks) == 1 else None
+    maybe = _maybe_frequent(docs, marks, total)
     known = docs.sparkSession.sparkContext.broadcast((marks, maybe))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,12 +160,10 @@ def _frequent_sequences(docs: DataFrame, marks: list[np.ndarray], total: int) ->
         for group in batched(parts, COUNTED_SLICES):
             found = []
             for part in group:
-                *_, (_, context, shorter) = _sequences(*tokens(part), marks)
+                context, shorter = _longest(part, marks)
                 keys = sequence_keys(context, shorter)
-                if maybe is not None:
-                    wanted = np.flatnonzero(_marked(maybe, keys))
-                    context, shorter, keys = context[wanted], shorter[wanted], keys[wanted]
-                found.append((context, shorter, keys))
+                wanted = np.flatnonzero(_bits(maybe, keys))
+                found.append((context[wanted], shorter[wanted], keys[wanted]))
             context, shorter, keys = (np.concatenate(side) for side in zip(*found, strict=True))
             _, one, counts = np.unique(keys, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
@@ -262,8 +272,9 @@ def score(docs: DataFrame, tree: SuffixTree, entries: DataFrame) -> DataFrame:
                 at = tree.index.find(hashes)
                 common = np.flatnonzero(at >= 0)
                 rare = np.flatnonzero(at < 0)
-                base = np.bincount(row[common], tree.base[at[common]], rows)
-                gain = np.bincount(row[common], tree.gain[at[common]], rows)
+                # Without any row to count, numpy returns whole numbers.
+                base = np.bincount(row[common], tree.base[at[common]], rows).astype(np.float64)
+                gain = np.bincount(row[common], tree.gain[at[common]], rows).astype(np.float64)
                 n_known = np.bincount(row[common], tree.seen[at[common]], rows).astype(np.int64)
                 far_rows, far_keys = [], []
                 for last, context, shorter in _sequences(hashes, firsts, tree.marks):
@@ -271,7 +282,8 @@ def score(docs: DataFrame, tree: SuffixTree, entries: DataFrame) -> DataFrame:
                     at = tree.index.find(keys)
                     held = np.flatnonzero(at >= 0)
                     gain += np.bincount(row[last[held]], tree.gain[at[held]], rows)
-                    far = np.flatnonzero((at < 0) & _marked(tree.joined, keys))
+                    far = np.flatnonzero(at < 0)
+                    far = far[_marked(tree.joined, keys[far])]
                     far_rows.append(row[last[far]])
                     far_keys.append(keys[far])
                 far_row, far_key = (np.concatenate([np.zeros(0, kind), *found]) for found, kind in ((far_rows, np.int64), (far_keys, np.uint64)))

@@ -43,6 +43,14 @@ def test_suffix_tree_scores(spark):
         assert r.doc_id >= 80 or r.score > r.base_score
 
 
+def test_scores_without_any_training_text(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    model = suffix_tree_lm.fit(docs.limit(0))
+    found = {r.doc_id: r for r in suffix_tree_lm.score(docs, *model).collect()}
+    assert {(r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in found.values()} == {(3, 0, 0, 0.0, 0.0), (1, 0, 0, 0.0, 0.0)}
+    assert suffix_tree_lm.score(docs.limit(0), *suffix_tree_lm.fit(docs)).count() == 0
+
+
 def test_suffix_tree_learns_what_is_rare_in_a_large_corpus(spark, monkeypatch):
     # Made-up texts: fixed phrases of rare words in much unrelated text.
     pick = random.Random(6)
