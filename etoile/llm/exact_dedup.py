@@ -2,12 +2,13 @@
 
 Copies are combined three times, each time by comparing whole texts: within a
 task, within a salted digest group, and between the winners of the salts.  Only
-texts that are very frequent get more than one salt.
+texts that are very frequent get more than one salt.  Of these, a salt's smallest id and
+number of rows meet those of the others; its list of ids stays where it is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: A digest is salted beyond this many rows, or beyond this share of all rows.
@@ -27,8 +28,8 @@ def text_groups(docs: DataFrame) -> DataFrame:
     Takes ``doc_id`` and ``text`` and returns a row for every row: ``doc_id``,
     ``keep_id`` (smallest id of the group), ``group_size``, ``kept`` and
     ``text_sha256`` of the normalised text.  NULL and empty texts form one group.
-    Of rows that repeat an id within a group, one is kept.  Other columns are
-    ignored.
+    Of rows that repeat an id within a group, one is kept.  Rows without an id are
+    kept only in groups without any id, one in each.  Other columns are ignored.
     """
     texts = docs.select("doc_id", normal_text().alias("text")).withColumn("digest", F.sha2("text", 256))
     crowded_rows = max(CROWDED_ROWS, docs.count() * CROWDED_SHARE)
@@ -39,32 +40,26 @@ def text_groups(docs: DataFrame) -> DataFrame:
     salted = salted.withColumn("salt", F.pmod(F.xxhash64("doc_id"), "salts"))
     # Spark combines equal keys within each task before the shuffle.  The whole
     # text is part of the key, and a salt holds about crowded_rows ids at most.
-    merged = salted.groupBy("digest", "salts", "salt", "text").agg(F.array_sort(F.collect_list("doc_id")).alias("ids"))
-    # Only the winners of several salts have to meet again with their texts.
-    alone = F.col("salts") == 1
-    winners = merged.select(
-        "digest",
-        "ids",
-        F.when(~alone, F.col("text")).alias("shared_text"),
-        F.when(alone, F.col("ids")[0]).alias("own_group"),
-    )
-    group = Window.partitionBy("digest", "shared_text", "own_group")
-    combined = winners.select(
-        "digest", "ids", F.min(F.col("ids")[0]).over(group).alias("keep_id"), F.sum(F.size("ids")).over(group).alias("group_size")
-    )
-    rows = combined.select("*", F.posexplode("ids").alias("place", "doc_id"))
-    return rows.select(
-        "doc_id",
-        "keep_id",
-        F.col("group_size").cast("long").alias("group_size"),
-        ((F.col("doc_id") == F.col("keep_id")) & (F.col("place") == 0)).alias("kept"),
+    ids = F.array_sort(F.collect_list(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id")))
+    merged = salted.groupBy("digest", "salts", "salt", "text").agg(ids.alias("ids"), F.min("doc_id").alias("first_id"), F.count("*").alias("rows"))
+    # Only the winners of several salts have to meet, again with their texts.
+    merged = merged.withColumn("shared_text", F.when(F.col("salts") > 1, F.col("text"))).drop("text")
+    winners = merged.filter("salts > 1").groupBy("digest", "shared_text", "salts").agg(F.min("first_id").alias("least_id"), F.sum("rows").alias("all_rows"))
+    winners = winners.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1))).drop("salts")
+    combined = merged.join(winners, ["digest", "salt", "shared_text"], "left").select(
         F.col("digest").alias("text_sha256"),
+        F.when(F.col("all_rows").isNull(), F.col("first_id")).otherwise(F.col("least_id")).alias("keep_id"),
+        F.coalesce("all_rows", "rows").alias("group_size"),
+        F.posexplode("ids").alias("place", "row"),
     )
+    kept = F.col("row.doc_id").eqNullSafe(F.col("keep_id")) & (F.col("place") == 0)
+    return combined.select(F.col("row.doc_id").alias("doc_id"), "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, with all its columns."""
-    kept = text_groups(docs).filter("kept").select("doc_id", "text_sha256")
+    kept = text_groups(docs).filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_digest"))
     digest = F.sha2(normal_text(), 256)
     keyed = docs.select(F.struct("*").alias("row"), "doc_id", digest.alias("text_sha256"))
-    return keyed.dropDuplicates(["doc_id", "text_sha256"]).join(kept, ["doc_id", "text_sha256"], "left_semi").select("row.*")
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_sha256") == F.col("kept_digest"))
+    return keyed.dropDuplicates(["doc_id", "text_sha256"]).join(kept, same, "left_semi").select("row.*")

@@ -68,10 +68,18 @@ def test_equal_texts_form_groups(docs, rows):
     assert exact_dedup.drop_copies(docs.unionByName(docs)).count() == len(groups)
 
 
-def test_salted_copies_still_meet(docs, rows, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "CROWDED_ROWS", 1)
-    kept = exact_dedup.text_groups(docs).filter("kept").count()
-    assert kept == len({re.sub(r"[\x20\x09-\x0D]+", " ", text or "") for _, text, *_ in rows})
+def test_a_text_in_most_rows_is_grouped_alike_with_salts(spark, monkeypatch):
+    rows = [(i if i % 50 else None, "the same  text" if i % 3 else f"text {i % 20}") for i in range(600)] + [(7, "the same text"), (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    found = []
+    for limit in (1_000_000, 5):
+        monkeypatch.setattr(exact_dedup, "CROWDED_ROWS", limit)
+        found.append(Counter(tuple(r) for r in exact_dedup.text_groups(docs).collect()))
+        texts = [r.text for r in exact_dedup.drop_copies(docs).collect()]
+        assert len(texts) == len({" ".join(t.split()) for t in texts}) == len({" ".join(t.split()) for _, t in rows})
+    assert found[0] == found[1] and sum(found[0].values()) == len(rows)
+    digest = hashlib.sha256(b"no id").hexdigest()
+    assert {r: n for r, n in found[0].items() if r[4] == digest} == {(None, None, 2, True, digest): 1, (None, None, 2, False, digest): 1}
 
 
 def test_rows_are_found_and_dropped_by_ids(spark, monkeypatch):
