@@ -22,7 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,13 +77,13 @@ def _marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return found[_bits(table, keys[found] >> np.uint64(32))]
 
 
-def _sequences(hashes: np.ndarray, firsts: np.ndarray, marks: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _sequences(hashes: np.ndarray, firsts: np.ndarray, marks: list[Broadcast]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For two words and more: last places, contexts and shorter sequences, both marked as frequent."""
     starts = np.zeros(len(hashes) + 1, bool)
     starts[firsts] = True
     at, keys = np.arange(len(hashes)), hashes
     for table in marks:
-        frequent = _marked(table, keys)
+        frequent = _marked(table.value, keys)
         at, keys = at[frequent], keys[frequent]
         next_ones = np.flatnonzero((at[1:] == at[:-1] + 1) & ~starts[at[1:]])
         at, context, shorter = at[next_ones + 1], keys[next_ones], keys[next_ones + 1]
@@ -91,7 +91,7 @@ def _sequences(hashes: np.ndarray, firsts: np.ndarray, marks: list[np.ndarray])
         keys = sequence_keys(context, shorter)
 
 
-def _longest(part: TextSlice, marks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _longest(part: TextSlice, marks: list[Broadcast]) -> tuple[np.ndarray, np.ndarray]:
     """Contexts and shorter sequences of the longest sequences that ``marks`` lead to."""
     *_, (_, context, shorter) = _sequences(*tokens(part), marks)
     return context, shorter
@@ -110,19 +110,17 @@ def _add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(sequence_keys(context, shorter).view(np.int64)), *batch.columns], ["key", *batch.schema.names])
 
 
-def _maybe_frequent(docs: DataFrame, marks: list[np.ndarray], total: int) -> np.ndarray:
+def _maybe_frequent(docs: DataFrame, marks: list[Broadcast], total: int) -> np.ndarray:
     """A bit table in which all frequent sequences of one word more than ``marks`` has tables are marked, and few others.
 
     Most sequences are rare.  Two bytes for each are enough to count how often the
     places of a table are hit; only sequences of places that are hit often need more.
     """
     places = min(max(1 << 16, 1 << int(total).bit_length()), COUNTED_PLACES)
-    known = docs.sparkSession.sparkContext.broadcast(marks)
-
     def hit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in text_slices(batch.column("text")))
         for group in batched(parts, COUNTED_SLICES):
-            keys = np.concatenate([sequence_keys(*_longest(part, known.value)) for part in group])
+            keys = np.concatenate([sequence_keys(*_longest(part, marks)) for part in group])
             hits = np.sort((keys & np.uint64(places - 1)).astype(np.uint32))
             # More than LEAST_COUNT hits of one place say no more than these.
             hits = np.concatenate((hits[:LEAST_COUNT], hits[LEAST_COUNT:][hits[LEAST_COUNT:] != hits[:-LEAST_COUNT]]))
@@ -149,20 +147,18 @@ def _maybe_frequent(docs: DataFrame, marks: list[np.ndarray], total: int) -> np.
     return table.ravel()
 
 
-def _frequent_sequences(docs: DataFrame, marks: list[np.ndarray], total: int) -> DataFrame:
+def _frequent_sequences(docs: DataFrame, marks: list[Broadcast], total: int) -> DataFrame:
     """Exact counts of the frequent sequences of one word more than ``marks`` has tables."""
-    maybe = _maybe_frequent(docs, marks, total)
-    known = docs.sparkSession.sparkContext.broadcast((marks, maybe))
+    maybe = docs.sparkSession.sparkContext.broadcast(_maybe_frequent(docs, marks, total))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks, maybe = known.value
         parts = (part for batch in batches for part in text_slices(batch.column("text")))
         for group in batched(parts, COUNTED_SLICES):
             found = []
             for part in group:
                 context, shorter = _longest(part, marks)
                 keys = sequence_keys(context, shorter)
-                wanted = np.flatnonzero(_bits(maybe, keys))
+                wanted = np.flatnonzero(_bits(maybe.value, keys))
                 found.append((context[wanted], shorter[wanted], keys[wanted]))
             context, shorter, keys = (np.concatenate(side) for side in zip(*found, strict=True))
             _, one, counts = np.unique(keys, return_index=True, return_counts=True)
@@ -172,7 +168,9 @@ def _frequent_sequences(docs: DataFrame, marks: list[np.ndarray], total: int) ->
 
     counted = map_texts(docs.select("text"), count, "context bigint, shorter bigint, n bigint")
     summed = counted.groupBy("context", "shorter").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT)
-    return stored(summed.mapInArrow(_add_keys, "key bigint, context bigint, shorter bigint, n bigint"))
+    counts = stored(summed.mapInArrow(_add_keys, "key bigint, context bigint, shorter bigint, n bigint"))
+    maybe.destroy()
+    return counts
 
 
 def _predictions(sequences: DataFrame, known: DataFrame, total: int) -> DataFrame:
@@ -206,8 +204,8 @@ class SuffixTree(NamedTuple):
     base: np.ndarray
     seen: np.ndarray
     gain: np.ndarray
-    #: Frequent sequences of one word, two words and so on.
-    marks: list[np.ndarray]
+    #: Bit tables of the frequent sequences of one word, two words and so on, each sent to tasks once.
+    marks: list[Broadcast]
     #: Entries that are not among the most frequent.
     joined: np.ndarray
     total: int
@@ -226,9 +224,9 @@ def fit(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
     ground = total + distinct + 1.0
     known = counts.filter(F.col("n") >= LEAST_COUNT).withColumn("likely", F.log10((F.col("n") + 1) / F.lit(ground)))
     entries = [counts.select("key", "n", F.col("n").alias("uses"), F.lit(0.0).alias("gain"))]
-    marks = []
+    marks: list[Broadcast] = []
     while len(marks) < LONGEST_CONTEXT and not known.isEmpty():
-        marks.append(_marks(known))
+        marks = [*marks, docs.sparkSession.sparkContext.broadcast(_marks(known))]
         known = _predictions(_frequent_sequences(docs, marks, total), known, total)
         none = F.lit(0).cast("long").alias("n")
         entries.append(known.filter("own is not null").select("key", none, F.col("n").alias("uses"), (F.col("own") - F.col("before") - F.col("passed_on")).alias("gain")))
@@ -260,7 +258,7 @@ def score(docs: DataFrame, tree: SuffixTree, entries: DataFrame) -> DataFrame:
     probability is its count plus one over all training tokens plus the number of
     distinct ones plus one.  NULL texts count as empty and hold the end token.
     """
-    known = docs.sparkSession.sparkContext.broadcast(tree)
+    known, marks = docs.sparkSession.sparkContext.broadcast(tree._replace(marks=[])), tree.marks
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, row_number = known.value, TaskContext.get().partitionId() << 40
@@ -277,7 +275,7 @@ def score(docs: DataFrame, tree: SuffixTree, entries: DataFrame) -> DataFrame:
                 gain = np.bincount(row[common], tree.gain[at[common]], rows).astype(np.float64)
                 n_known = np.bincount(row[common], tree.seen[at[common]], rows).astype(np.int64)
                 far_rows, far_keys = [], []
-                for last, context, shorter in _sequences(hashes, firsts, tree.marks):
+                for last, context, shorter in _sequences(hashes, firsts, marks):
                     keys = sequence_keys(context, shorter)
                     at = tree.index.find(keys)
                     held = np.flatnonzero(at >= 0)
