@@ -24,6 +24,21 @@ from etoile.session import reliable_checkpoint
 FEATURES = ["nb_notes", "moyenne_exacte", "note_min", "note_max", "part_reussite", "ecart_type", "part_examens"]
 
 
+def latest_assessment(note: DataFrame, longest_break: int = 366) -> date | None:
+    """The last real assessment date, without junk future ones; None if there is no date.
+
+    Real dates follow each other closely, so it is the last one, once half of the grades
+    are passed, before a break of more than ``longest_break`` days.
+    """
+    days = note.filter("date_evaluation is not null").groupBy("date_evaluation").count().orderBy("date_evaluation").collect()
+    half, passed, last = sum(r["count"] for r in days) / 2, 0, None
+    for day, count in days:  # one for each calendar date
+        if last and passed >= half and (day - last).days > longest_break:
+            break
+        passed, last = passed + count, day
+    return last
+
+
 def half_year_features(
     fact: DataFrame, dim_temps: DataFrame, dim_type_evaluation: DataFrame, as_of: date, mark: float = PASS_MARK
 ) -> DataFrame:

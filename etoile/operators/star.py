@@ -20,6 +20,8 @@ Join strategy for the fact:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,12 +92,12 @@ def build_dim_type_evaluation(note: DataFrame) -> DataFrame:
     return dense_key(note, "type_evaluation", "id_DimTypeEvaluation")
 
 
-def graded_students(etudiant: DataFrame, classe: DataFrame) -> DataFrame:
-    """Students whose current class exists: (id_etudiant, id_classe)."""
+def graded_students(etudiant: DataFrame, classe: DataFrame, *others: str) -> DataFrame:
+    """Students whose current class exists: (id_etudiant, id_classe) and ``others`` of their columns."""
     classes = classe.select(F.col("id_classe").alias("_known_classe"))
     return etudiant.join(
         classes, F.col("id_classe") == F.col("_known_classe"), "left_semi"
-    ).select("id_etudiant", "id_classe")
+    ).select("id_etudiant", "id_classe", *others)
 
 
 def build_fait_notes(
@@ -190,13 +192,16 @@ def _with_subject_and_student(
     matiere: DataFrame,
     note: DataFrame,
     split_hot_students: bool,
+    subject_columns: Sequence[str] = (),
+    student_columns: Sequence[str] = (),
 ) -> DataFrame:
     subjects = matiere.select(
         F.col("id_matiere").alias("_m_id"),
         F.col("coefficient").try_cast("int").alias("credit"),
+        *subject_columns,
     )
-    students = graded_students(etudiant, classe).select(
-        F.col("id_etudiant").alias("_e_id"), F.col("id_classe").alias("_e_classe")
+    students = graded_students(etudiant, classe, *student_columns).select(
+        F.col("id_etudiant").alias("_e_id"), F.col("id_classe").alias("_e_classe"), *student_columns
     )
     with_subject = grades.join(subjects, F.col("id_matiere") == F.col("_m_id"))
     if split_hot_students:
@@ -206,53 +211,28 @@ def _with_subject_and_student(
     return with_subject.join(students, F.col("id_etudiant") == F.col("_e_id"))
 
 
-def wide_fact(
-    fact: DataFrame,
-    dim_temps: DataFrame,
-    dim_type_evaluation: DataFrame,
-    dim_etudiant: DataFrame,
-    dim_matiere: DataFrame,
-    dim_classe: DataFrame,
-    student_keys: DataFrame | None = None,
-) -> DataFrame:
+def build_wide_grades(note: DataFrame, etudiant: DataFrame, classe: DataFrame, matiere: DataFrame) -> DataFrame:
     """Each fact row with the attributes of its date, type, student, subject and class.
 
-    ``student_keys`` (one ``id_DimEtudiant_FK`` column with the grades' key
-    distribution, such as the raw grade column) enables the hot-key split of
-    the student join.
+    The joins that decide which grades are facts bring the attributes along, so no
+    table is joined twice.
     """
-    t = F.broadcast(dim_temps.select("id_DimTemps", "date_evaluation", "annee", "semestre"))
-    ty = F.broadcast(dim_type_evaluation)
-    s = dim_etudiant.select(F.col("id_etudiant").alias("_s_id"), "nom", "prenom")
-    m = dim_matiere.select(F.col("id_matiere").alias("_m_id"), "libelle")
-    c = dim_classe.select(F.col("id_classe").alias("_c_id"), "niveau", "filiere")
-    keyed = fact.join(t, F.col("id_DimTemps_Fk") == F.col("id_DimTemps"), "left").join(
-        ty, F.col("id_DimTypeEvaluation_FK") == F.col("id_DimTypeEvaluation"), "left"
-    )
-    if student_keys is not None:
-        with_student = join_splitting_hot_keys(
-            keyed, s, "id_DimEtudiant_FK", "_s_id", "left", detect_on=student_keys
-        )
-    else:
-        with_student = keyed.join(s, F.col("id_DimEtudiant_FK") == F.col("_s_id"), "left")
-    return (
-        with_student.join(m, F.col("id_DimMatiere_FK") == F.col("_m_id"), "left")
-        .join(c, F.col("id_DimClasse_FK") == F.col("_c_id"), "left")
-        .select(
-            "id_fait",
-            "note",
-            "date_evaluation",
-            "annee",
-            "semestre",
-            "type_evaluation",
-            F.col("id_DimEtudiant_FK").alias("id_etudiant"),
-            "nom",
-            "prenom",
-            F.col("id_DimMatiere_FK").alias("id_matiere"),
-            "libelle",
-            "credit",
-            F.col("id_DimClasse_FK").alias("id_classe"),
-            "niveau",
-            "filiere",
-        )
+    joined = _with_subject_and_student(_resolvable_grades(note), etudiant, classe, matiere, note, True, ["libelle"], ["nom", "prenom"])
+    classes = classe.select(F.col("id_classe").alias("_c_id"), "niveau", "filiere")
+    return joined.join(classes, F.col("_e_classe") == F.col("_c_id")).select(
+        F.col("id_note").alias("id_fait"),
+        F.col("valeur").alias("note"),
+        "date_evaluation",
+        F.year("date_evaluation").alias("annee"),
+        semester("date_evaluation").alias("semestre"),
+        "type_evaluation",
+        F.col("_e_id").alias("id_etudiant"),
+        "nom",
+        "prenom",
+        F.col("_m_id").alias("id_matiere"),
+        "libelle",
+        "credit",
+        F.col("_e_classe").alias("id_classe"),
+        "niveau",
+        "filiere",
     )

@@ -36,7 +36,7 @@ from etoile.operators import (
     star,
 )
 from etoile.plans import collections, incremental, key_register, known_states, warehouse
-from etoile.plans.warehouse import DIMENSIONS, FACT_SIDE, REPORT_TABLE, SchoolWarehouse
+from etoile.plans.warehouse import DIMENSIONS, REPORT_TABLE, SchoolWarehouse
 from etoile.session import dataset_tag, stored, work_dir
 from etoile.sinks.files import Files
 from etoile.sinks.store import TableStore
@@ -219,16 +219,8 @@ def class_subject_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def wide_grade_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each fact row with the attributes of all its dimensions."""
-    wh = _wh(spark, source_dir)
-    return star.wide_fact(
-        wh.fait_notes,
-        wh.dim_temps,
-        wh.dim_type_evaluation,
-        wh.sources.etudiant,
-        wh.dim_matiere,
-        wh.dim_classe,
-        student_keys=_student_keys(wh),
-    )
+    s = Sources(spark, source_dir)
+    return star.build_wide_grades(s.note, s.etudiant, s.classe, s.matiere)
 
 
 def subject_mean_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -366,8 +358,12 @@ def table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of the five sources and of the ten warehouse tables."""
     wh = _wh(spark, source_dir)
     frames = {name: wh.sources.table(name) for name in SOURCE_TABLES}
-    for name in [*DIMENSIONS, *FACT_SIDE, REPORT_TABLE]:
+    for name in [*DIMENSIONS, REPORT_TABLE]:
         frames[name] = wh.table(name)
+    # The fact is built once for its own count and those of both indicator tables.
+    frames["fait_notes"] = stored(wh.fact_rows)
+    frames["agg_moyenne_par_matiere"] = wh.agg_moyenne_par_matiere(frames["fait_notes"])
+    frames["agg_moyenne_par_etudiant"] = wh.agg_moyenne_par_etudiant(frames["fait_notes"])
     parts = [
         df.agg(F.count(F.lit(1)).alias("nb_lignes")).select(F.lit(name).alias("table_cible"), "nb_lignes")
         for name, df in frames.items()
@@ -566,14 +562,13 @@ def teaching_network_components(spark: SparkSession, source_dir: str) -> DataFra
     return graph.teaching_network_components(s.professeur, s.matiere, s.classe, s.enseigner, s.concerner)
 
 
-def predict_student_failure(spark: SparkSession, source_dir: str) -> DataFrame:
+def predict_student_failure(spark: SparkSession, source_dir: str, as_of: date | None = None) -> DataFrame:
     """Risk that each student averages below 10 in the half-year after their latest one.
 
-    Grades count up to the day of the feed's last arrival, the date of the extract.
+    Grades count up to ``as_of``, by default the last assessment date that is not a junk one.
     """
     wh = _wh(spark, source_dir)
-    last_arrival = Sources(spark, source_dir).saisie_note.agg(F.max("recu_le")).first()[0]
-    as_of = last_arrival.date() if last_arrival else date.max
+    as_of = as_of or modeling.latest_assessment(wh.sources.note) or date.max
     return modeling.predict_student_failure(wh.fait_notes, wh.dim_temps, wh.dim_type_evaluation, wh.dim_etudiant, as_of)
 
 

@@ -7,7 +7,8 @@ import random
 
 import numpy as np
 
-from etoile.operators import drift, privacy, repair, report_cards, resampling
+from etoile.operators import drift, modeling, privacy, repair, report_cards, resampling
+from etoile.plans import school
 
 
 def test_report_card_with_ties_and_a_missing_subject(spark):
@@ -77,3 +78,15 @@ def test_a_shifted_subject_is_reported(spark):
     feed = spark.createDataFrame(feed, "id_evenement long, operation string, id_matiere long, valeur double, recu_le timestamp")
     found = {r.id_matiere: (r.nb_nouvelles, r.nb_anciennes, r.statut) for r in drift.grade_drift(note, feed.unionByName(feed)).collect()}
     assert found == {0: (100, 1000, "OK"), 1: (100, 1000, "ANOMALIE")}
+
+
+def test_junk_dates_are_not_the_latest_assessment(spark):
+    days = [datetime.date(1970, 1, 1), *(datetime.date(2023, m, 3) for m in range(1, 10)), datetime.date(2099, 12, 31), None]
+    note = spark.createDataFrame([(d,) for d in days for _ in range(2)], "date_evaluation date")
+    assert modeling.latest_assessment(note) == datetime.date(2023, 9, 3)
+    assert modeling.latest_assessment(note.limit(0)) is None
+
+
+def test_wide_view_reads_no_more_than_the_fact(spark, small_dir):
+    scans = [str(report(spark, small_dir)._jdf.queryExecution().optimizedPlan()).count("Relation [id_note") for report in (school.wide_grade_view, school.fait_notes)]
+    assert 0 < scans[0] <= scans[1]
