@@ -12,8 +12,12 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from etoile.sinks.files import Files
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -84,12 +88,64 @@ def reliable_checkpoint(df, eager: bool = True):
     return df.checkpoint(eager=eager)
 
 
-def stored(df):
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of each query in the block as soon as it ends.
+
+    Otherwise they fill the executors' disks until the driver collects garbage.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
+def _stored_at(df: DataFrame, path: str) -> DataFrame:
+    with shuffles_freed(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a table in the shared work folder and read it back.
 
     Cuts the lineage like a checkpoint, but computes ``df`` only once and tells
     the planner the table's true size.
     """
-    path = work_dir(df.sparkSession, "stored", uuid.uuid4().hex)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _stored_at(df, work_dir(df.sparkSession, "stored", uuid.uuid4().hex))
+
+
+class TemporaryTables:
+    """Tables that a job stores on its way and needs no more once it has its result.
+
+    ``store`` works like ``stored``.  ``remove`` deletes tables that it returned; the
+    end of the ``with`` block deletes all others.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._root = work_dir(spark, "temporary", uuid.uuid4().hex)
+        self._files = Files(spark, self._root)
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> TemporaryTables:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._files.remove_tree(self._root)
+
+    def store(self, df: DataFrame) -> DataFrame:
+        path = f"{self._root}/{len(self._tables)}"
+        table = _stored_at(df, path)
+        self._tables.append((table, path))
+        return table
+
+    def remove(self, *tables: DataFrame) -> None:
+        for table, path in self._tables:
+            if any(table is other for other in tables):
+                self._files.remove_tree(path)

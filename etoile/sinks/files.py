@@ -1,4 +1,4 @@
-"""The few file-system operations the publishers need: exists, list, rename.
+"""The few file-system operations the jobs need: exists, list, rename, remove.
 
 With a classic session they go through Hadoop's ``FileSystem`` for the path,
 so they work on HDFS, object-store connectors and local disks alike.  A
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import shutil
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
@@ -79,6 +80,13 @@ class Files:
         os.rename(self._local(src), self._local(dst))
         return True
 
+    def remove_tree(self, path: str) -> None:
+        """Delete folder ``path``, which the caller must have made itself in this run."""
+        if self._jvm is not None:
+            self._fs.delete(self._Path(path), True)
+        else:
+            shutil.rmtree(self._local(path), ignore_errors=True)
+
     def claim(self, path: str) -> bool:
         """Create the empty file ``path``; False if it exists, whoever made it."""
         if self._jvm is not None:
