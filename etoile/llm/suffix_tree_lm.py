@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from etoile.llm.spans import HashIndex, TextSlice, batched, map_texts, mixed, text_slices, words
-from etoile.session import stored
+from etoile.session import TemporaryTables, shuffles_freed, stored
 
 #: Occurrences from which a sequence can enter the tree.
 LEAST_COUNT = 5
@@ -42,6 +42,9 @@ COUNTED_SLICES = 64
 PLACES = 1 << 26
 #: Most places in which sequences are counted before their exact counts.
 COUNTED_PLACES = 1 << 28
+#: Texts are scored in so many parts, one after the other, so that the shuffles of
+#: one part at a time are on disk.
+SCORED_PARTS = 4
 _END = mixed(np.array([20], np.uint64))
 
 
@@ -141,13 +144,14 @@ def _maybe_frequent(docs: DataFrame, marks: list[Broadcast], total: int) -> np.n
 
     hits = map_texts(docs.select("text"), hit, "part bigint, hits binary").repartition("part").sortWithinPartitions("part")
     table = np.zeros((places >> 16, 1 << 13), np.uint8)
-    found = hits.mapInArrow(add, "part bigint, bits binary").toArrow()
+    with shuffles_freed(docs.sparkSession):
+        found = hits.mapInArrow(add, "part bigint, bits binary").toArrow()
     for part, bits in zip(found["part"].to_pylist(), found["bits"], strict=True):
         table[part] = np.frombuffer(bits.as_buffer(), np.uint8)
     return table.ravel()
 
 
-def _frequent_sequences(docs: DataFrame, marks: list[Broadcast], total: int) -> DataFrame:
+def _frequent_sequences(docs: DataFrame, marks: list[Broadcast], total: int, tables: TemporaryTables) -> DataFrame:
     """Exact counts of the frequent sequences of one word more than ``marks`` has tables."""
     maybe = docs.sparkSession.sparkContext.broadcast(_maybe_frequent(docs, marks, total))
 
@@ -168,16 +172,16 @@ def _frequent_sequences(docs: DataFrame, marks: list[Broadcast], total: int) ->
 
     counted = map_texts(docs.select("text"), count, "context bigint, shorter bigint, n bigint")
     summed = counted.groupBy("context", "shorter").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT)
-    counts = stored(summed.mapInArrow(_add_keys, "key bigint, context bigint, shorter bigint, n bigint"))
+    counts = tables.store(summed.mapInArrow(_add_keys, "key bigint, context bigint, shorter bigint, n bigint"))
     maybe.destroy()
     return counts
 
 
-def _predictions(sequences: DataFrame, known: DataFrame, total: int) -> DataFrame:
-    """``sequences`` with the log10 probability (``likely``) of their last words.
+def _predictions(sequences: DataFrame, known: DataFrame, total: int, tables: TemporaryTables) -> tuple[DataFrame, DataFrame]:
+    """What ``sequences`` predict, and the entries that they add to the tree.
 
-    ``known`` has the same for sequences of one word less.  ``own`` is set where
-    the context has a probability of its own, ``passed_on`` where it has any.
+    The first table has the count and the log10 probability (``likely``) of the last
+    word of every sequence; ``known`` has the same for sequences of one word less.
     """
     rows = sequences.join(known.select(F.col("key").alias("shorter"), F.col("likely").alias("before")), "shorter")
     rows = rows.join(known.select(F.col("key").alias("context"), F.col("n").alias("seen")), "context")
@@ -186,15 +190,19 @@ def _predictions(sequences: DataFrame, known: DataFrame, total: int) -> DataFram
     others = F.greatest(1 - F.col("share"), F.lit(1e-12)) / F.greatest(1 - before, F.lit(1e-12))
     # Log-likelihood that an own probability adds, against the cost of a parameter.
     gain = F.col("n") * (F.log10("share") - F.col("before")) + (F.col("seen") - F.col("n")) * F.log10(others)
-    rows = stored(rows.select("key", "context", "n", "seen", "before", F.when(gain > np.log10(total) / 2, F.col("share")).alias("share")))
+    rows = tables.store(rows.select("key", "context", "n", "seen", "before", F.when(gain > np.log10(total) / 2, F.col("share")).alias("share")))
     left = [F.greatest(1 - F.sum(share), F.lit(1e-12)) for share in (F.col("share"), before)]
-    contexts = rows.filter("share is not null").groupBy("context").agg(F.log10(left[0] / left[1]).alias("passed_on"))
-    own = F.log10("share")
-    return stored(
-        rows.join(contexts, "context", "left").select(
-            "key", "context", "n", "seen", "before", "passed_on", own.alias("own"), F.coalesce(own, F.col("before") + F.coalesce("passed_on", F.lit(0.0))).alias("likely")
-        )
-    )
+    # A context with own probabilities passes the rest on to the shorter context.
+    own = rows.filter("share is not null")
+    contexts = tables.store(own.groupBy("context").agg(F.log10(left[0] / left[1]).alias("passed_on"), F.max("seen").alias("uses")))
+    passed_on = contexts.select("context", "passed_on")
+    likely = F.coalesce(F.log10("share"), F.col("before") + F.coalesce("passed_on", F.lit(0.0)))
+    predicted = tables.store(rows.join(passed_on, "context", "left").select("key", "n", likely.alias("likely")))
+    none = F.lit(0).cast("long").alias("n")
+    added = own.join(passed_on, "context").select("key", none, F.col("n").alias("uses"), (F.log10("share") - F.col("before") - F.col("passed_on")).alias("gain"))
+    added = tables.store(added.unionByName(contexts.select(F.col("context").alias("key"), none, "uses", F.col("passed_on").alias("gain"))))
+    tables.remove(rows, contexts)
+    return predicted, added
 
 
 class SuffixTree(NamedTuple):
@@ -218,22 +226,23 @@ def fit(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
     An entry has its ``key``, the count ``n`` if it is a word, and ``gain``, which
     each occurrence in a text adds to the log10 probability.
     """
-    counts = map_texts(docs.select("text"), _count_words, "key bigint, n bigint")
-    counts = stored(counts.groupBy("key").agg(F.sum("n").alias("n")))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    ground = total + distinct + 1.0
-    known = counts.filter(F.col("n") >= LEAST_COUNT).withColumn("likely", F.log10((F.col("n") + 1) / F.lit(ground)))
-    entries = [counts.select("key", "n", F.col("n").alias("uses"), F.lit(0.0).alias("gain"))]
-    marks: list[Broadcast] = []
-    while len(marks) < LONGEST_CONTEXT and not known.isEmpty():
-        marks = [*marks, docs.sparkSession.sparkContext.broadcast(_marks(known))]
-        known = _predictions(_frequent_sequences(docs, marks, total), known, total)
-        none = F.lit(0).cast("long").alias("n")
-        entries.append(known.filter("own is not null").select("key", none, F.col("n").alias("uses"), (F.col("own") - F.col("before") - F.col("passed_on")).alias("gain")))
-        contexts = known.filter("own is not null").groupBy("context").agg(F.max("seen").alias("uses"), F.max("passed_on").alias("gain"))
-        entries.append(contexts.select(F.col("context").alias("key"), none, "uses", "gain"))
-    table = reduce(DataFrame.unionByName, entries).groupBy("key").agg(F.sum("n").alias("n"), F.max("uses").alias("uses"), F.sum("gain").alias("gain"))
-    table = stored(table)
+    with TemporaryTables(docs.sparkSession) as tables:
+        counts = map_texts(docs.select("text"), _count_words, "key bigint, n bigint")
+        counts = tables.store(counts.groupBy("key").agg(F.sum("n").alias("n")))
+        total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        ground = total + distinct + 1.0
+        known = counts.filter(F.col("n") >= LEAST_COUNT).withColumn("likely", F.log10((F.col("n") + 1) / F.lit(ground)))
+        entries = [counts.select("key", "n", F.col("n").alias("uses"), F.lit(0.0).alias("gain"))]
+        marks: list[Broadcast] = []
+        while len(marks) < LONGEST_CONTEXT and not known.isEmpty():
+            marks = [*marks, docs.sparkSession.sparkContext.broadcast(_marks(known))]
+            sequences = _frequent_sequences(docs, marks, total, tables)
+            predicted, added = _predictions(sequences, known, total, tables)
+            tables.remove(sequences, known)
+            known = predicted
+            entries.append(added)
+        table = reduce(DataFrame.unionByName, entries).groupBy("key").agg(F.sum("n").alias("n"), F.max("uses").alias("uses"), F.sum("gain").alias("gain"))
+        table = stored(table)
     common = table.orderBy(F.desc("uses"), "key").limit(COMMON_ENTRIES).toArrow()
     least = common["uses"][-1].as_py() if len(common) else 0
     seen = common["n"].to_numpy()
@@ -250,6 +259,25 @@ def fit(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
     return tree, table.select("key", "n", "gain")
 
 
+_RATED = "row bigint, doc_id bigint, key bigint, n_tokens bigint, n_known bigint, base double, sum double"
+
+
+def _summed(rated: DataFrame, entries: DataFrame, tree: SuffixTree) -> DataFrame:
+    """Scores of texts from what tasks found and the entries that they left open."""
+    joined = rated.join(entries, "key", "left")
+    count = F.coalesce("n", F.lit(0))
+    summed = joined.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"),
+        F.max("n_tokens").alias("n_tokens"),
+        F.sum(F.when(F.col("base").isNull(), (count > 0).cast("long")).otherwise(F.coalesce("n_known", F.lit(0)))).alias("n_known"),
+        F.sum(F.coalesce("base", F.log10((count + 1) / F.lit(tree.ground)))).alias("base_score"),
+        F.sum(F.col("sum") + F.coalesce("gain", F.lit(0.0))).alias("gain"),
+    )
+    return summed.select(
+        "doc_id", "n_tokens", "n_known", F.lit(tree.total).cast("long").alias("train_tokens"), "base_score", (F.col("base_score") + F.col("gain")).alias("score")
+    )
+
+
 def score(docs: DataFrame, tree: SuffixTree, entries: DataFrame) -> DataFrame:
     """Log10 probabilities of texts (``doc_id``, ``text``) without and with context.
 
@@ -303,21 +331,9 @@ def score(docs: DataFrame, tree: SuffixTree, entries: DataFrame) -> DataFrame:
                 }
                 yield pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in columns.values()], list(columns))
 
-    rated = map_texts(
-        docs.select("doc_id", "text"), rate, "row bigint, doc_id bigint, key bigint, n_tokens bigint, n_known bigint, base double, sum double"
-    )
-    joined = rated.join(entries, "key", "left")
-    count = F.coalesce("n", F.lit(0))
-    summed = joined.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"),
-        F.max("n_tokens").alias("n_tokens"),
-        F.sum(F.when(F.col("base").isNull(), (count > 0).cast("long")).otherwise(F.coalesce("n_known", F.lit(0)))).alias("n_known"),
-        F.sum(F.coalesce("base", F.log10((count + 1) / F.lit(tree.ground)))).alias("base_score"),
-        F.sum(F.col("sum") + F.coalesce("gain", F.lit(0.0))).alias("gain"),
-    )
-    return summed.select(
-        "doc_id", "n_tokens", "n_known", F.lit(tree.total).cast("long").alias("train_tokens"), "base_score", (F.col("base_score") + F.col("gain")).alias("score")
-    )
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(SCORED_PARTS))
+    parts = [_summed(map_texts(docs.filter(part == i).select("doc_id", "text"), rate, _RATED), entries, tree) for i in range(SCORED_PARTS)]
+    return reduce(DataFrame.unionByName, map(stored, parts))
 
 
 def fold(folds: int, column: str = "doc_id") -> Column:
