@@ -6,10 +6,12 @@ import json
 import tempfile
 import uuid
 from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql.types import StructType
 
 from etoile.functions.documents import from_documents, to_documents
+from etoile.session import TemporaryTables
 from etoile.sinks.documents import batches, write_documents
 from etoile.sources.conform import conform_types
 from etoile.sources.jdbc import jdbc_partitioned_scan, jdbc_query_scan, jdbc_table_scan
@@ -106,3 +108,16 @@ def test_document_sink_writes_each_row(spark):
     for path in Path(folder).glob("rows-*.jsonl"):
         ids += [json.loads(line)["_id"] for line in path.read_text().splitlines() if line]
     assert sorted(ids) == list(range(2500))
+
+
+def test_temporary_tables_go_when_the_job_ends(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    with TemporaryTables(spark) as tables:
+        first, second = (tables.store(spark.range(9).groupBy("id").count()) for _ in range(2))
+        folders = [Path(urlparse(table.inputFiles()[0]).path).parent for table in (first, second)]
+        tables.remove(first)
+        assert [folder.exists() for folder in folders] == [False, True]
+        assert second.count() == 9
+    assert not folders[1].parent.exists()
+    assert spark.conf.get(setting) == before
