@@ -77,10 +77,10 @@ def mix_sources(
     ``sources`` has a row for each source with its size and target.  ``slots``
     has the slots of the mix: ``slot``, ``source_no``, ``block`` (the block of
     the source's repeated stream) and ``words`` taken from it.  ``pieces`` has
-    the parts of documents in the slots: ``doc_id``, ``slot``, ``words`` and
+    the parts of documents in the slots: ``doc_id``, ``source_no``, ``slot``, ``words`` and
     ``opens``, true for the piece with the first word of a repetition.  Documents
-    without words have no pieces.  Rows that repeat an id count as one document
-    with all their words.  The same input gives the same mix.
+    without words have no pieces.  Rows that repeat an id within a source count as one
+    document with all their words.  The same input gives the same mix.
     """
     sized = docs.select("doc_id", "source", word_count().alias("size")).groupBy("doc_id", "source").agg(F.sum("size").alias("size"))
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most_repeats)
@@ -113,7 +113,7 @@ def mix_sources(
         "doc_id", "source_no", "block", (begin == F.col("start")).alias("opens"),
         (F.least("end", (F.col("block") + 1) * block_words) - begin).alias("words"),
     )
-    pieces = cut.join(slots.select("source_no", "block", "slot"), ["source_no", "block"]).select("doc_id", "slot", "words", "opens")
+    pieces = cut.join(slots.select("source_no", "block", "slot"), ["source_no", "block"]).select("doc_id", "source_no", "slot", "words", "opens")
     return Mix(sources, slots, pieces)
 
 
@@ -158,10 +158,10 @@ def mixed_words(docs: DataFrame, **options) -> DataFrame:
     mix_sources.
     """
     mix = mix_sources(docs, **options)
-    taken = mix.pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    taken = mix.pieces.groupBy("doc_id", "source_no").agg(F.sum("words").alias("taken"))
     sized = docs.select("doc_id", "source", word_count().alias("size")).groupBy("doc_id", "source").agg(F.sum("size").alias("size"))
-    sources = mix.sources.select(F.col("source").alias("name"), "source_size", "target")
-    rows = sized.join(sources, F.col("source").eqNullSafe(F.col("name"))).join(taken, "doc_id", "left")
+    sources = mix.sources.select(F.col("source").alias("name"), "source_no", "source_size", "target")
+    rows = sized.join(sources, F.col("source").eqNullSafe(F.col("name"))).join(taken, ["doc_id", "source_no"], "left")
     return rows.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
@@ -170,6 +170,9 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     Keeps all columns of ``docs``.  ``options`` are those of mix_sources.
     """
-    starts = mix_sources(docs, **options).pieces.filter("opens").select(F.col("doc_id").alias("mixed_id"), F.col("slot").alias("mixed_slot"))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id").join(starts, F.col("doc_id") == F.col("mixed_id"))
+    mix = mix_sources(docs, **options)
+    starts = mix.pieces.filter("opens").join(mix.sources.select("source_no", F.col("source").alias("mixed_source")), "source_no")
+    starts = starts.select(F.col("doc_id").alias("mixed_id"), "mixed_source", F.col("slot").alias("mixed_slot"))
+    same = (F.col("doc_id") == F.col("mixed_id")) & F.col("source").eqNullSafe(F.col("mixed_source"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source").join(starts, same)
     return rows.repartitionByRange("mixed_slot", "doc_id").sortWithinPartitions("mixed_slot", "doc_id").select("row.*")

@@ -170,6 +170,16 @@ def test_mix_meets_targets_and_repeats_no_document_too_often(docs, rows):
     assert abs(sum(target.values()) - 1.5 * sum(r.size for r in found)) < 1e-3
 
 
+def test_an_id_in_two_sources_is_two_documents(spark):
+    rows = [(1, "a", "one two"), (1, None, "one two three four five six"), (2, "a", "one")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = {(r.doc_id, r.size): r.taken for r in source_mix.mixed_words(docs).collect()}
+    # 13.5 words by weights 3 and 1: six, the most that "a" gives, and the rest.
+    assert (found[1, 2] + found[2, 1], found[1, 6]) == (6, 8)
+    mixed = Counter((r.doc_id, r.source) for r in source_mix.mixed_documents(docs).collect())
+    assert mixed == {(1, "a"): 2, (2, "a"): 2, (1, None): 2}
+
+
 def test_notices_are_found_among_other_lines(spark):
     texts = ["some words\nLicensed under CC  BY-NC 4.0\nmore", "the license of the work is under review", None, "", "released UNDER the mit license!"]
     rows = license_scan.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
