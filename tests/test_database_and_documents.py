@@ -107,3 +107,12 @@ def test_collections_follow_deleted_grades(spark, small_dir, tmp_path):
     keys = found.selectExpr("cast(cle as long) AS id_note")
     assert gone.count() > 0 and keys.join(gone, "id_note").isEmpty() and keys.count() == keys.distinct().count()
     assert set(json.loads(found.first().document)) == set(SchoolWarehouse(sources).fait_notes.columns)
+
+
+def test_only_the_last_load_takes_space(spark, small_dir, tmp_path):
+    found = collections.reload_after_corrections(Sources(spark, small_dir), str(tmp_path))
+    for name in collections.COLLECTIONS:
+        loads = {f.parent.name for f in (tmp_path / name).glob("*/*")}
+        assert loads == {(tmp_path / name / "_current").read_text()}
+    on_disk = sum(f.stat().st_size for f in tmp_path.glob("*/*/*"))
+    assert on_disk < found.selectExpr("sum(length(document))").first()[0] / 3
