@@ -9,7 +9,10 @@ join as one row per group, not as millions of raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from etoile.functions.expressions import PASS_MARK, cents, mean_of_cents, normalized_sex, percentage, school_year, semester
@@ -70,8 +73,11 @@ def dashboard_cube(dated_fact: DataFrame, classe: DataFrame, mark: float = PASS_
     """Grade indicators for every subset of school year, study level, track and subject.
 
     ``axes`` names the subset ('' for the grand total); the other axes are NULL.
-    Grades are first summed per student and full set of axes, so only those sums
-    are repeated for the subsets, and students are counted without sets of ids.
+    Grades are first summed per student and full set of axes.  A student is in one
+    class as a rule, so one of their rows a school year, one a subject and one in all
+    are marked, and adding up marks counts students at every level.  So only sums that
+    no longer depend on the number of students are repeated for the subsets.  Students
+    with several classes keep rows of their own until the end.
     """
     grades = graded(dated_fact).groupBy(
         school_year("date_evaluation").cast("int").alias("annee_rentree"),
@@ -79,9 +85,26 @@ def dashboard_cube(dated_fact: DataFrame, classe: DataFrame, mark: float = PASS_
         F.col("id_DimMatiere_FK").alias("id_matiere"),
         "id_DimEtudiant_FK",
     )
-    sums = grades.agg(
+    rows = grades.agg(
         F.count(F.lit(1)).alias("_n"), F.sum(cents("note")).alias("_s"), F.count_if(F.col("note") >= mark).alias("_p")
     ).join(classe.select(F.col("id_classe").alias("id_DimClasse_FK"), "niveau", "filiere"), "id_DimClasse_FK")
+    # Ids that start alike are slow to sort; their hashes are not.
+    rows = rows.withColumn("_hash", F.xxhash64("id_DimEtudiant_FK"))
+    student = Window.partitionBy("_hash", "id_DimEtudiant_FK")
+    by_year, by_subject = student.orderBy("annee_rentree"), student.orderBy("id_matiere", "annee_rentree")
+
+    def first_of(window: WindowSpec, *axes: str) -> Column:
+        """1 for the first of a student's rows with the same ``axes``, else 0."""
+        differs = [~F.col(a).eqNullSafe(F.lag(a).over(window)) for a in axes]
+        return reduce(or_, differs, F.row_number().over(window) == 1).cast("long")
+
+    rows = rows.withColumns({"_student": first_of(by_year), "_year": first_of(by_year, "annee_rentree")})
+    traits = F.struct("niveau", "filiere")
+    one_class = F.min(traits).over(student).eqNullSafe(F.max(traits).over(student))
+    rows = rows.withColumn("_who", F.when(~one_class, F.col("id_DimEtudiant_FK")))
+    rows = rows.withColumns({"_subject": first_of(by_subject, "id_matiere"), "_both": first_of(by_subject, "id_matiere", "annee_rentree")})
+    sums = rows.groupBy(*CUBE_AXES, "_who").agg(*[F.sum(c).alias(c) for c in ("_n", "_s", "_p", "_student", "_year", "_subject", "_both")])
+    marks = {(False, False): "_student", (True, False): "_year", (False, True): "_subject", (True, True): "_both"}
     subsets = [[a for i, a in enumerate(CUBE_AXES) if mask >> i & 1] for mask in range(2 ** len(CUBE_AXES))]
     types = dict(sums.dtypes)
     cells = F.array(
@@ -89,18 +112,16 @@ def dashboard_cube(dated_fact: DataFrame, classe: DataFrame, mark: float = PASS_
             F.struct(
                 F.lit(",".join(kept)).alias("axes"),
                 *[(F.col(a) if a in kept else F.lit(None).cast(types[a])).alias(a) for a in CUBE_AXES],
+                F.col(marks["annee_rentree" in kept, "id_matiere" in kept]).alias("_students"),
             )
             for kept in subsets
         ]
     )
     key = ["axes", *CUBE_AXES]
-    per_student = (
-        sums.select(F.inline(cells), "id_DimEtudiant_FK", "_n", "_s", "_p")
-        .groupBy(*key, "id_DimEtudiant_FK")
-        .agg(*[F.sum(c).alias(c) for c in ("_n", "_s", "_p")])
-    )
-    totals = per_student.groupBy(*key).agg(
-        F.sum("_n").alias("nb_notes"), F.count(F.lit(1)).alias("nb_etudiants"), F.sum("_s").alias("_s"), F.sum("_p").alias("_p")
+    parts = sums.select(F.inline(cells), "_who", "_n", "_s", "_p").groupBy(*key, "_who").agg(*[F.sum(c).alias(c) for c in ("_students", "_n", "_s", "_p")])
+    students = F.when(F.col("_who").isNull(), F.col("_students")).otherwise(1)
+    totals = parts.groupBy(*key).agg(
+        F.sum("_n").alias("nb_notes"), F.sum(students).alias("nb_etudiants"), F.sum("_s").alias("_s"), F.sum("_p").alias("_p")
     )
     return totals.select(
         *key, "nb_notes", "nb_etudiants", mean_of_cents("_s", "nb_notes").alias("moyenne"), percentage("_p", "nb_notes").alias("taux_reussite_pct")

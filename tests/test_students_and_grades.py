@@ -7,7 +7,7 @@ import random
 
 import numpy as np
 
-from etoile.operators import drift, modeling, privacy, repair, report_cards, resampling
+from etoile.operators import breakdowns, drift, modeling, privacy, repair, report_cards, resampling
 from etoile.plans import school
 
 
@@ -90,3 +90,34 @@ def test_junk_dates_are_not_the_latest_assessment(spark):
 def test_wide_view_reads_no_more_than_the_fact(spark, small_dir):
     scans = [str(report(spark, small_dir)._jdf.queryExecution().optimizedPlan()).count("Relation [id_note") for report in (school.wide_grade_view, school.fait_notes)]
     assert 0 < scans[0] <= scans[1]
+
+
+def _repeated_rows(plan) -> int:
+    """Rows that came out of the ``explode``-like steps of an executed plan."""
+    own = plan.metrics().apply("numOutputRows").value() if plan.nodeName() == "Generate" else 0
+    return own + sum(_repeated_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_cube_counts_students_without_repeating_their_rows(spark):
+    rng = random.Random(5)
+    classes = [(1, "L1", "A"), (2, "L1", None), (3, None, "A"), (4, "L1", "A")]
+    # Student s0 has grades in all classes, the others in one each.
+    students = [("s0", c) for c in range(1, 5)] + [(f"s{i}", rng.randint(1, 4)) for i in range(1, 400)]
+    rows = [(s, c, rng.randint(1, 3), float(rng.randint(0, 20)), datetime.date(rng.choice([2022, 2023]), 10, 1)) for s, c in students for _ in range(5)]
+    facts = spark.createDataFrame(rows, "id_DimEtudiant_FK string, id_DimClasse_FK long, id_DimMatiere_FK long, note double, date_evaluation date")
+    expected = {}
+    for student, c, subject, _, day in rows:
+        values = dict(zip(breakdowns.CUBE_AXES, (day.year, *classes[c - 1][1:], subject), strict=True))
+        for mask in range(16):
+            kept = [a for i, a in enumerate(values) if mask >> i & 1]
+            found = expected.setdefault((",".join(kept), *[v if a in kept else None for a, v in values.items()]), [])
+            found.append(student)
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then keeps its row counts
+    try:
+        cube = breakdowns.dashboard_cube(facts, spark.createDataFrame(classes, "id_classe long, niveau string, filiere string"))
+        assert {tuple(r[:5]): (r.nb_notes, r.nb_etudiants) for r in cube.collect()} == {k: (len(v), len(set(v))) for k, v in expected.items()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    # 18 full sets of values, and at most as many for the student with several classes.
+    assert 0 < _repeated_rows(cube._jdf.queryExecution().executedPlan()) <= 16 * 2 * 18
