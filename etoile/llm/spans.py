@@ -78,10 +78,10 @@ class TextSlice(NamedTuple):
 
 
 def text_slices(column: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[TextSlice]:
-    """Whole rows of a text column in slices of about ``size`` bytes; NULL reads as empty."""
+    """Whole rows of a column of texts or bytes in slices of about ``size`` bytes; NULL reads as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
+    column = column.cast(pa.large_binary()).fill_null(b"")
     if len(column) == 0:
         return
     _, offsets, data = column.buffers()

@@ -15,7 +15,7 @@ meet the others in a join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
@@ -36,7 +36,7 @@ COMMON_ENTRIES = 1 << 17
 LONGEST_CONTEXT = 4
 #: Weight of the shorter context's prediction, in occurrences.
 SMOOTHING = 10.0
-#: Text slices counted together before their counts leave a task; about 16 MB.
+#: Slices of texts or runs counted together before their counts leave a task; about 16 MB.
 COUNTED_SLICES = 64
 #: Bits of a table that leaves out most sequences which are not frequent.
 PLACES = 1 << 26
@@ -94,36 +94,91 @@ def _sequences(hashes: np.ndarray, firsts: np.ndarray, marks: list[Broadcast]) -
         keys = sequence_keys(context, shorter)
 
 
-def _longest(part: TextSlice, marks: list[Broadcast]) -> tuple[np.ndarray, np.ndarray]:
-    """Contexts and shorter sequences of the longest sequences that ``marks`` lead to."""
-    *_, (_, context, shorter) = _sequences(*tokens(part), marks)
-    return context, shorter
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """What ``tokens`` finds in texts."""
+    return (tokens(part) for batch in batches for part in text_slices(batch.column("text")))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (part for batch in batches for part in text_slices(batch.column("text")))
-    for group in batched(parts, COUNTED_SLICES):
-        distinct, counts = np.unique(np.concatenate([tokens(part)[0] for part in group]), return_counts=True)
+    for group in batched(_words(batches), COUNTED_SLICES):
+        distinct, counts = np.unique(np.concatenate([hashes for hashes, _ in group]), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(counts)], ["key", "n"])
 
 
+def _neighbours(runs: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Places in ``runs`` whose sequence and the one before them follow each other in a text."""
+    follows = runs != 0
+    follows[1:] &= runs[:-1] != 0
+    follows[firsts[firsts < len(runs)]] = False
+    return np.flatnonzero(follows)
+
+
+def _frequent_runs(keys: np.ndarray, firsts: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The marked ones of ``keys`` that have a marked neighbour, a zero after each run, and each text's first place."""
+    held = np.flatnonzero(keys)
+    marked = np.zeros_like(keys)
+    held = held[_marked(marks, keys[held])]
+    marked[held] = keys[held]
+    last = _neighbours(marked, firsts)
+    stay = np.zeros(len(keys) + 1, bool)
+    stay[last] = stay[last - 1] = True
+    marked[~stay[:-1]] = 0
+    stay[1:] |= stay[:-1]
+    return marked[stay[:-1]], np.concatenate(([0], np.cumsum(stay[:-1])))[firsts]
+
+
+def _run_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Stored runs of several texts at a time, and each text's first place."""
+    for batch in batches:
+        for part in text_slices(batch.column("runs")):
+            yield part.data.view(np.uint64), part.offsets // 8
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+    """Contexts and shorter sequences of all sequences of one word more than those in runs, in groups."""
+    found = ((runs, _neighbours(runs, firsts)) for runs, firsts in _run_slices(batches))
+    return batched(((runs[last - 1], runs[last]) for runs, last in found), COUNTED_SLICES)
+
+
+def _longer(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys of all sequences of one word more than those in runs, at the places of their last words."""
+    for runs, firsts in _run_slices(batches):
+        last, keys = _neighbours(runs, firsts), np.zeros_like(runs)
+        keys[last] = sequence_keys(runs[last - 1], runs[last])
+        yield keys, firsts
+
+
+def _store_runs(source: DataFrame, read: Callable, marks: Broadcast, tables: TemporaryTables) -> DataFrame:
+    """The marked sequences that follow each other in texts, among those that ``read`` finds in ``source``.
+
+    Later passes read these runs, which get shorter with each word more, and not the texts.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, firsts in read(batches):
+            runs, firsts = _frequent_runs(keys, firsts, marks.value)
+            buffers = [None, pa.py_buffer((8 * firsts).astype(np.int32)), pa.py_buffer(runs)]
+            yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), len(firsts) - 1, buffers)], ["runs"])
+
+    return tables.store(map_texts(source, find, "runs binary"))
+
+
 def _add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         context, shorter = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "shorter"))
         yield pa.RecordBatch.from_arrays([pa.array(sequence_keys(context, shorter).view(np.int64)), *batch.columns], ["key", *batch.schema.names])
 
 
-def _maybe_frequent(docs: DataFrame, marks: list[Broadcast], total: int) -> np.ndarray:
-    """A bit table in which all frequent sequences of one word more than ``marks`` has tables are marked, and few others.
+def _maybe_frequent(runs: DataFrame, total: int) -> np.ndarray:
+    """A bit table in which all frequent sequences of one word more than those in ``runs`` are marked, and few others.
 
     Most sequences are rare.  Two bytes for each are enough to count how often the
     places of a table are hit; only sequences of places that are hit often need more.
     """
     places = min(max(1 << 16, 1 << int(total).bit_length()), COUNTED_PLACES)
     def hit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in text_slices(batch.column("text")))
-        for group in batched(parts, COUNTED_SLICES):
-            keys = np.concatenate([sequence_keys(*_longest(part, marks)) for part in group])
+        for group in _pairs(batches):
+            keys = np.concatenate([sequence_keys(*pair) for pair in group])
             hits = np.sort((keys & np.uint64(places - 1)).astype(np.uint32))
             # More than LEAST_COUNT hits of one place say no more than these.
             hits = np.concatenate((hits[:LEAST_COUNT], hits[LEAST_COUNT:][hits[LEAST_COUNT:] != hits[:-LEAST_COUNT]]))
@@ -142,25 +197,23 @@ def _maybe_frequent(docs: DataFrame, marks: list[Broadcast], total: int) -> np.n
             bits = np.packbits(counts >= LEAST_COUNT, bitorder="little").tobytes()
             yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([bits], pa.binary())], ["part", "bits"])
 
-    hits = map_texts(docs.select("text"), hit, "part bigint, hits binary").repartition("part").sortWithinPartitions("part")
+    hits = map_texts(runs, hit, "part bigint, hits binary").repartition("part").sortWithinPartitions("part")
     table = np.zeros((places >> 16, 1 << 13), np.uint8)
-    with shuffles_freed(docs.sparkSession):
+    with shuffles_freed(runs.sparkSession):
         found = hits.mapInArrow(add, "part bigint, bits binary").toArrow()
     for part, bits in zip(found["part"].to_pylist(), found["bits"], strict=True):
         table[part] = np.frombuffer(bits.as_buffer(), np.uint8)
     return table.ravel()
 
 
-def _frequent_sequences(docs: DataFrame, marks: list[Broadcast], total: int, tables: TemporaryTables) -> DataFrame:
-    """Exact counts of the frequent sequences of one word more than ``marks`` has tables."""
-    maybe = docs.sparkSession.sparkContext.broadcast(_maybe_frequent(docs, marks, total))
+def _frequent_sequences(runs: DataFrame, total: int, tables: TemporaryTables) -> DataFrame:
+    """Exact counts of the frequent sequences of one word more than those in ``runs``."""
+    maybe = runs.sparkSession.sparkContext.broadcast(_maybe_frequent(runs, total))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in text_slices(batch.column("text")))
-        for group in batched(parts, COUNTED_SLICES):
+        for group in _pairs(batches):
             found = []
-            for part in group:
-                context, shorter = _longest(part, marks)
+            for context, shorter in group:
                 keys = sequence_keys(context, shorter)
                 wanted = np.flatnonzero(_bits(maybe.value, keys))
                 found.append((context[wanted], shorter[wanted], keys[wanted]))
@@ -170,7 +223,7 @@ def _frequent_sequences(docs: DataFrame, marks: list[Broadcast], total: int, tab
                 [pa.array(context[one].view(np.int64)), pa.array(shorter[one].view(np.int64)), pa.array(counts)], ["context", "shorter", "n"]
             )
 
-    counted = map_texts(docs.select("text"), count, "context bigint, shorter bigint, n bigint")
+    counted = map_texts(runs, count, "context bigint, shorter bigint, n bigint")
     summed = counted.groupBy("context", "shorter").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT)
     counts = tables.store(summed.mapInArrow(_add_keys, "key bigint, context bigint, shorter bigint, n bigint"))
     maybe.destroy()
@@ -227,22 +280,28 @@ def fit(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
     each occurrence in a text adds to the log10 probability.
     """
     with TemporaryTables(docs.sparkSession) as tables:
-        counts = map_texts(docs.select("text"), _count_words, "key bigint, n bigint")
+        runs, read = docs.select("text"), _words
+        counts = map_texts(runs, _count_words, "key bigint, n bigint")
         counts = tables.store(counts.groupBy("key").agg(F.sum("n").alias("n")))
         total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         ground = total + distinct + 1.0
         known = counts.filter(F.col("n") >= LEAST_COUNT).withColumn("likely", F.log10((F.col("n") + 1) / F.lit(ground)))
-        entries = [counts.select("key", "n", F.col("n").alias("uses"), F.lit(0.0).alias("gain"))]
+        word_entries = counts.select("key", "n", F.col("n").alias("uses"), F.lit(0.0).alias("gain"))
+        entries = [word_entries.filter(F.col("n") >= LEAST_COUNT)]
         marks: list[Broadcast] = []
         while len(marks) < LONGEST_CONTEXT and not known.isEmpty():
             marks = [*marks, docs.sparkSession.sparkContext.broadcast(_marks(known))]
-            sequences = _frequent_sequences(docs, marks, total, tables)
+            before, runs = runs, _store_runs(runs, read, marks[-1], tables)
+            tables.remove(before)
+            read = _longer
+            sequences = _frequent_sequences(runs, total, tables)
             predicted, added = _predictions(sequences, known, total, tables)
             tables.remove(sequences, known)
             known = predicted
             entries.append(added)
         table = reduce(DataFrame.unionByName, entries).groupBy("key").agg(F.sum("n").alias("n"), F.max("uses").alias("uses"), F.sum("gain").alias("gain"))
-        table = stored(table)
+        # Rarer words are no contexts, so that each has one entry.
+        table = stored(table.unionByName(word_entries.filter(F.col("n") < LEAST_COUNT)))
     common = table.orderBy(F.desc("uses"), "key").limit(COMMON_ENTRIES).toArrow()
     least = common["uses"][-1].as_py() if len(common) else 0
     seen = common["n"].to_numpy()

@@ -7,7 +7,10 @@ import math
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from etoile.llm import max_score, pu_quality, reply_trees, suffix_tree_lm
+from etoile.session import TemporaryTables
 
 
 def test_top_k_equals_all_products(spark):
@@ -70,6 +73,37 @@ def test_suffix_tree_learns_what_is_rare_in_a_large_corpus(spark, monkeypatch):
     assert all(math.isclose(gains[0][i], gains[1][i], abs_tol=1e-6) for i in gains[0])
 
 
+def test_suffix_tree_reads_texts_twice(spark):
+    # Made-up texts whose frequent sequences are as long as the tree considers.
+    docs = spark.createDataFrame([("a b c d e f g h",)] * 20, "text string")
+    rows = spark.sparkContext.accumulator(0)
+
+    def read(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    tree, _ = suffix_tree_lm.fit(docs.mapInArrow(read, docs.schema))
+    assert len(tree.marks) == suffix_tree_lm.LONGEST_CONTEXT
+    assert rows.value == 2 * 20
+
+
+def test_runs_lead_to_all_frequent_sequences(spark):
+    # Made-up texts, some shorter than the sequences; none may reach into the next text.
+    pick = random.Random(8)
+    texts = [" ".join(pick.choices("abcdefgh", [9, 8, 7, 6, 5, 1, 1, 1], k=pick.randint(0, 12))) for _ in range(150)]
+    counts = [Counter(tuple(t[i : i + size]) for t in ([*text.split(), None] for text in texts) for i in range(len(t) - size + 1)) for size in range(1, 6)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    with TemporaryTables(spark) as tables:
+        known = suffix_tree_lm.map_texts(docs, suffix_tree_lm._count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter("n >= 5")
+        runs, read = docs, suffix_tree_lm._words
+        for want in counts[1:]:
+            marks = spark.sparkContext.broadcast(suffix_tree_lm._marks(known))
+            runs, read = suffix_tree_lm._store_runs(runs, read, marks, tables), suffix_tree_lm._longer
+            known = suffix_tree_lm._frequent_sequences(runs, 1000, tables)
+            assert sorted(r.n for r in known.collect()) == sorted(n for n in want.values() if n >= 5)
+
+
 def test_quality_of_held_out_texts(spark):
     pick = random.Random(4)
     word = lambda: "".join(pick.choices("etaoinshr", k=pick.randint(1, 7)))
